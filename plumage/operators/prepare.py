@@ -53,15 +53,16 @@ def drop_header_rows(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Dat
     return lines.where(~is_header("line", spec.header_token)).select(*LINE_KEYS)
 
 
-def tokenize(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def tokenize(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:
     """Data lines with the target and feature fields pulled out by position.
 
     Adds ``sampling_event_id`` (field 0 as stored), ``n_fields`` (capped just
     past the last position read), ``target_raw`` and one raw column per
     feature, NULL when the line ends earlier.  Header and blank lines are left
-    out.
+    out.  ``extra_targets`` adds ``raw_t<p>`` for more target positions.
     """
-    fields = split_fields("line", spec.last_position + 2)
+    last = max([spec.last_position, *extra_targets])
+    fields = split_fields("line", last + 2)
     cols = [F.col(c) for c in lines.columns if c != "line"]
     return (
         lines.where(is_data_line("line", spec.header_token))
@@ -72,6 +73,7 @@ def tokenize(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
             F.size("_fields").alias("n_fields"),
             F.get("_fields", spec.target).alias("target_raw"),
             *[F.get("_fields", p).alias(f"raw_{name}") for p, name in spec.features],
+            *[F.get("_fields", t).alias(f"raw_t{t}") for t in extra_targets],
         )
     )
 
@@ -87,16 +89,26 @@ def _imputed(raw: Column, markers) -> tuple[Column, Column]:
     return value, ok
 
 
-def classify_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def classify_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:
     """One row per data line with everything the trainer decides about it.
 
     Columns: the line keys, ``sampling_event_id``, ``long_enough`` (the
     target position exists), ``target`` (trimmed target token),
     ``target_state`` ('question', 'x', 'integer' or 'invalid'), ``label``,
     the raw and imputed features with ``features_ok`` and the first bad
-    feature position with its raw text.
+    feature position with its raw text.  For each position in
+    ``extra_targets`` it adds ``ok_<p>`` (the line reaches it and it holds an
+    integer) and ``label_<p>``, so one pass serves many target species.
+    """
+    return classify_tokens(tokenize(lines, spec, extra_targets), spec, extra_targets)
+
+
+def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:
+    """``classify_lines`` for records already split into raw text columns.
+
+    ``tok`` holds ``sampling_event_id``, ``n_fields``, ``target_raw`` and one
+    ``raw_<feature>`` column per feature; any other columns pass through.
     """
-    tok = tokenize(lines, spec)
     target = trim_control(F.col("target_raw"))
     q, x = spec.markers
     state = (
@@ -120,7 +132,9 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
     features_ok = oks[0]
     for ok in oks[1:]:
         features_ok = features_ok & ok
-    keep = [c for c in lines.columns if c != "line"]
+    derived = {"sampling_event_id", "n_fields", "target_raw"} | {f"raw_{n}" for n in spec.names}
+    derived |= {f"raw_t{t}" for t in extra_targets}
+    keep = [c for c in tok.columns if c not in derived]
     return tok.select(
         *keep,
         "sampling_event_id",
@@ -134,9 +148,21 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
         features_ok.alias("features_ok"),
         first_bad.alias("bad_position"),
         first_bad_value.alias("bad_value"),
+        *_target_flags(extra_targets),
     )
 
 
+def _target_flags(targets):
+    cols = []
+    for t in targets:
+        tok = trim_control(F.col(f"raw_t{t}"))
+        cols.append(
+            ((F.col("n_fields") >= t + 1) & F.coalesce(is_integer(tok), F.lit(False))).alias(f"ok_{t}")
+        )
+        cols.append(F.when(is_positive_integer(tok), 1.0).otherwise(0.0).alias(f"label_{t}"))
+    return cols
+
+
 def drop_unlabeled_rows(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Data lines reaching the target whose trimmed target is not a missing marker."""
     c = classify_lines(lines, spec)

@@ -158,7 +158,12 @@ def _truth_table(presence: DataFrame) -> DataFrame:
 
 def score_all_submissions(submissions: DataFrame, presence: DataFrame) -> DataFrame:
     """Leaderboard of every submission, with violation counts instead of failures."""
-    rows = result_rows(submissions).where(~F.col("blank"))
+    return score_parsed_results(result_rows(submissions), presence)
+
+
+def score_parsed_results(parsed: DataFrame, presence: DataFrame) -> DataFrame:
+    """The leaderboard from result rows already parsed by ``result_rows``."""
+    rows = parsed.where(~F.col("blank"))
     per_sub_bad = rows.groupBy("submission").agg(F.count_if(F.col("n_fields") != 2).alias("bad_rows"))
     per_id = _two_field(rows).groupBy("submission", "id").agg(
         F.count(F.lit(1)).alias("n"), F.first("value").alias("value")

@@ -274,3 +274,35 @@ def load_models(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARG
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def single_tree_accuracy(
+    spark: SparkSession, records: DataFrame, spec: FeatureSpec = FeatureSpec(), folder: str | None = None
+) -> DataFrame:
+    """Smallest end-to-end slice: one decision tree on records already split into columns.
+
+    ``records`` has ``sampling_event_id``, ``target`` and one raw text
+    column per feature.  Unknown targets are dropped, features imputed, rows
+    split by id hash, and a tree with the trainer's parameters is fitted on
+    all training rows.  Returns validation rows, correct rows and accuracy.
+    """
+    tokens = records.select(
+        "sampling_event_id",
+        F.lit(spec.target + 1).alias("n_fields"),
+        F.col("target").alias("target_raw"),
+        *[F.col(n).alias(f"raw_{n}") for n in spec.names],
+    )
+    c = P.usable_examples(P.classify_tokens(tokens, spec), spec)
+    examples = S.with_split(
+        c.select(
+            F.xxhash64("sampling_event_id").alias("line_id"), "sampling_event_id", "label",
+            F.array(*[F.col(n) for n in spec.names]).alias("features"),
+        )
+    )
+    table = write_examples(spark, examples, folder)
+    with cached(_vectors(table.where("is_train"), spec)) as train_rows:
+        M.check_tree_sample(train_rows.count(), spec)
+        model = M.decision_tree().fit(train_rows)
+    scored = model.transform(validation_rows(table, spec))
+    row = V.accuracy(scored, prediction=M.prediction_col("decision_tree")).first()
+    return spark.createDataFrame([tuple(row)], "rows bigint, correct bigint, accuracy double")
