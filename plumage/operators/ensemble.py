@@ -7,6 +7,8 @@ majority vote where a two-two tie counts as present.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +69,16 @@ class Ensemble:
         return ensemble_vote(out, VOTE_COLS)
 
     def save(self, folder: str) -> None:
-        """One sub-folder per model; fails rather than overwrite an existing one."""
-        for name in M.MODEL_NAMES:
+        """One sub-folder per model; fails rather than overwrite an existing one.
+
+        The four writes are independent and run side by side.
+        """
+        def one(name):
             self.models[name].write().save(f"{folder.rstrip('/')}/{name}")
 
+        with ThreadPoolExecutor(max_workers=len(M.MODEL_NAMES)) as pool:
+            list(pool.map(one, M.MODEL_NAMES))
+
     @classmethod
     def load(cls, folder: str) -> "Ensemble":
         return cls(
@@ -78,19 +86,28 @@ class Ensemble:
         )
 
 
-def fit_ensemble(examples: DataFrame, spec: FeatureSpec = FeatureSpec(), models=M.MODEL_NAMES) -> dict:
+def fit_ensemble(
+    examples: DataFrame, spec: FeatureSpec = FeatureSpec(), models=M.MODEL_NAMES, parallel: bool = True
+) -> dict:
     """Fit each model on its leave-one-bucket-out sample.
 
     ``examples`` carries ``is_train``, ``bucket`` and both feature vectors,
-    and should be cached: each fit scans it several times.
+    and should be cached: each fit scans it several times.  The fits are
+    independent, so they are submitted from separate threads and Spark runs
+    their jobs side by side instead of leaving executors idle between the
+    many small jobs of each fit.
     """
-    fitted = {}
-    for name in models:
+
+    def one(name):
         sample = training_sample(examples, name)
         if name == "decision_tree":
             M.check_tree_sample(sample.count(), spec)
-        fitted[name] = M.fit(name, sample)
-    return fitted
+        return name, M.fit(name, sample)
+
+    if not parallel or len(models) < 2:
+        return dict(one(n) for n in models)
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        return dict(pool.map(one, models))
 
 
 __all__ = ["Ensemble", "fit_ensemble", "average_votes", "ensemble_vote", "MODEL_BUCKETS"]

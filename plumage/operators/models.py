@@ -113,7 +113,7 @@ def logistic_regression() -> LogisticRegression:
         regParam=0.0,
         elasticNetParam=0.0,
         maxIter=1000,
-        tol=1e-10,
+        tol=1e-12,
     )
     return _outputs(est, "logistic_regression")
 

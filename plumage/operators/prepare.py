@@ -60,21 +60,24 @@ def tokenize(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=
     past the last position read), ``target_raw`` and one raw column per
     feature, NULL when the line ends earlier.  Header and blank lines are left
     out.  ``extra_targets`` adds ``raw_t<p>`` for more target positions.
+
+    The split array comes out of a one-row generator.  Without that barrier
+    the optimizer would push later filters below the projection and inline
+    the split into every field they reference, splitting each line dozens
+    of times.
     """
     last = max([spec.last_position, *extra_targets])
-    fields = split_fields("line", last + 2)
-    cols = [F.col(c) for c in lines.columns if c != "line"]
-    return (
-        lines.where(is_data_line("line", spec.header_token))
-        .select(*cols, fields.alias("_fields"))
-        .select(
-            *cols,
-            F.get("_fields", 0).alias("sampling_event_id"),
-            F.size("_fields").alias("n_fields"),
-            F.get("_fields", spec.target).alias("target_raw"),
-            *[F.get("_fields", p).alias(f"raw_{name}") for p, name in spec.features],
-            *[F.get("_fields", t).alias(f"raw_t{t}") for t in extra_targets],
-        )
+    cols = [c for c in lines.columns if c != "line"]
+    split = lines.where(is_data_line("line", spec.header_token)).select(
+        *cols, F.inline(F.array(F.struct(split_fields("line", last + 2).alias("_fields"))))
+    )
+    return split.select(
+        *cols,
+        F.get("_fields", 0).alias("sampling_event_id"),
+        F.size("_fields").alias("n_fields"),
+        F.get("_fields", spec.target).alias("target_raw"),
+        *[F.get("_fields", p).alias(f"raw_{name}") for p, name in spec.features],
+        *[F.get("_fields", t).alias(f"raw_t{t}") for t in extra_targets],
     )
 
 

@@ -9,6 +9,7 @@ re-reading it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -198,12 +199,17 @@ def train(
     spec = FeatureSpec(target)
     folder = (folder or new_folder(spark, f"ensemble-t{target}")).rstrip("/")
     lines = checklist_lines(spark, tables_dir)
-    P.validate_lines(lines, spec).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    table = training_table(spark, tables_dir, spec, f"{folder}/examples")
-    ensemble = E.Ensemble(fit_models(table, spec))
-    trained = TrainedEnsemble(spec, table, ensemble, folder)
-    if save:
-        ensemble.save(trained.models_folder)
+    quarantine = P.validate_lines(lines, spec).write.mode("errorifexists")
+    # The quarantine report does not feed the models, so it is written
+    # while the examples are prepared and the models fitted.
+    with ThreadPoolExecutor(max_workers=1) as side:
+        pending = side.submit(quarantine.parquet, f"{folder}/quarantine")
+        table = training_table(spark, tables_dir, spec, f"{folder}/examples")
+        ensemble = E.Ensemble(fit_models(table, spec))
+        trained = TrainedEnsemble(spec, table, ensemble, folder)
+        if save:
+            ensemble.save(trained.models_folder)
+        pending.result()
     return trained
 
 
