@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.functions.text import field_count, is_decimal, split_fields, trim_control
-from plumage.operators.prepare import is_data_line
+from plumage.functions.text import field_count, is_decimal, trim_control
+from plumage.operators.prepare import is_data_line, with_fields
 from plumage.spec import COMPLETE_FIELD_COUNTS, FACT_FIELDS, HEADER_TOKEN
 
 FACT_COLUMNS = (
@@ -24,16 +24,13 @@ QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "received_at", "reaso
 
 def _parsed(lines: DataFrame) -> DataFrame:
     last = max(p for p, _ in FACT_FIELDS)
-    fields = split_fields("line", last + 2)
-    data = lines.where(is_data_line("line", HEADER_TOKEN))
-    out = data.select(
-        "line_id", "source_file", "line_no", "received_at",
-        field_count("line").alias("n_fields"),
-        fields.alias("_f"),
+    data = lines.where(is_data_line("line", HEADER_TOKEN)).select(
+        "line_id", "source_file", "line_no", "received_at", field_count("line").alias("n_fields"), "line"
     )
+    out = with_fields(data, last + 2)
     return out.select(
         "line_id", "source_file", "line_no", "received_at", "n_fields",
-        *[trim_control(F.get("_f", p)).alias(n) for p, n in FACT_FIELDS],
+        *[trim_control(F.get("_fields", p)).alias(n) for p, n in FACT_FIELDS],
     )
 
 

@@ -37,6 +37,18 @@ def is_data_line(line: str = "line", token: str = FeatureSpec.header_token) -> C
     return ~is_header(line, token) & ~is_blank(line)
 
 
+def with_fields(df: DataFrame, limit: int = -1, line: str = "line", keep=None) -> DataFrame:
+    """``df`` with ``_fields``, the line split once (see ``split_fields``).
+
+    The array comes out of a one-row generator.  Without that barrier the
+    optimizer may push later filters below the projection, or inline the
+    split into every field reference, splitting each line many times over.
+    ``keep`` lists the columns to carry (default: all but the line).
+    """
+    cols = keep if keep is not None else [c for c in df.columns if c != line]
+    return df.select(*cols, F.inline(F.array(F.struct(split_fields(line, limit).alias("_fields")))))
+
+
 def scan_delimited(lines: DataFrame) -> DataFrame:
     """Every stored line as its comma-separated fields, addressable by position.
 
@@ -60,17 +72,10 @@ def tokenize(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=
     past the last position read), ``target_raw`` and one raw column per
     feature, NULL when the line ends earlier.  Header and blank lines are left
     out.  ``extra_targets`` adds ``raw_t<p>`` for more target positions.
-
-    The split array comes out of a one-row generator.  Without that barrier
-    the optimizer would push later filters below the projection and inline
-    the split into every field they reference, splitting each line dozens
-    of times.
     """
     last = max([spec.last_position, *extra_targets])
     cols = [c for c in lines.columns if c != "line"]
-    split = lines.where(is_data_line("line", spec.header_token)).select(
-        *cols, F.inline(F.array(F.struct(split_fields("line", last + 2).alias("_fields"))))
-    )
+    split = with_fields(lines.where(is_data_line("line", spec.header_token)), last + 2)
     return split.select(
         *cols,
         F.get("_fields", 0).alias("sampling_event_id"),

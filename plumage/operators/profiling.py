@@ -19,7 +19,7 @@ from plumage.functions.text import (
     split_fields,
     trim_control,
 )
-from plumage.operators.prepare import is_data_line
+from plumage.operators.prepare import is_data_line, with_fields
 from plumage.spec import SPECIES_FIRST, SPECIES_LAST, FeatureSpec
 
 COUNT_CLASSES = ("short", "question", "x", "absent", "present", "invalid")
@@ -131,9 +131,8 @@ def approx_species_prevalence(
 def sentinel_profile(lines: DataFrame, dictionary: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Per feature and target position: numbers, markers, padded markers, absent fields, garbage."""
     positions = sorted(set(spec.positions + [spec.target]))
-    data = lines.where(is_data_line("line", spec.header_token))
-    fields = split_fields("line", max(positions) + 2)
-    pairs = F.array(*[F.struct(F.lit(p).alias("position"), F.get(fields, p).alias("raw")) for p in positions])
+    data = with_fields(lines.where(is_data_line("line", spec.header_token)), max(positions) + 2, keep=[])
+    pairs = F.array(*[F.struct(F.lit(p).alias("position"), F.get("_fields", p).alias("raw")) for p in positions])
     exploded = data.select(F.inline(pairs))
     tok = trim_control(F.col("raw"))
     q, x = spec.markers

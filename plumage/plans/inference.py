@@ -157,7 +157,7 @@ def train_predict_score(spark: SparkSession, tables_dir: str, target: int = DEFA
 def top_species(spark: SparkSession, tables_dir: str, n: int = 20) -> list[int]:
     """Positions of the ``n`` species with the most present counts."""
     prev = R.species_prevalence(
-        checklist_lines(spark, tables_dir, "line"), read_table(spark, tables_dir, FIELD_DICTIONARY)
+        checklist_lines(spark, tables_dir, "line_id", "line"), read_table(spark, tables_dir, FIELD_DICTIONARY)
     )
     rows = prev.orderBy(F.col("present").desc(), F.col("position")).limit(n).collect()
     return [r["position"] for r in rows]

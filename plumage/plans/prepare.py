@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plumage.operators import prepare as P
 from plumage.operators import sampling as S
 from plumage.plans import duck
-from plumage.sources.tables import checklist_lines
+from plumage.sources.tables import checklist_lines, read_compact
 from plumage.sources.workspace import new_folder
 from plumage.spec import DEFAULT_TARGET, FEATURES, FeatureSpec
 
@@ -91,7 +91,7 @@ def write_examples(spark: SparkSession, examples: DataFrame, folder: str | None
     """
     folder = folder or new_folder(spark, "examples")
     examples.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    return read_compact(spark, folder)
 
 
 def assemble_examples(

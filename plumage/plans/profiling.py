@@ -25,7 +25,7 @@ def _dictionary(spark, tables_dir):
 
 
 def label_balance(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
-    return R.label_balance(checklist_lines(spark, tables_dir, "line"), FeatureSpec(target))
+    return R.label_balance(checklist_lines(spark, tables_dir, "line_id", "line"), FeatureSpec(target))
 
 
 _DATA = f"""
@@ -53,7 +53,7 @@ FROM k LEFT JOIN c ON c.cls = k.class GROUP BY k.class
 
 
 def species_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.species_prevalence(checklist_lines(spark, tables_dir, "line"), _dictionary(spark, tables_dir))
+    return R.species_prevalence(checklist_lines(spark, tables_dir, "line_id", "line"), _dictionary(spark, tables_dir))
 
 
 SPECIES_PREVALENCE_SQL = f"""
@@ -89,7 +89,7 @@ def approx_species_prevalence(spark: SparkSession, tables_dir: str, sample_lines
 
 def sentinel_profile(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
     return R.sentinel_profile(
-        checklist_lines(spark, tables_dir, "line"), _dictionary(spark, tables_dir), FeatureSpec(target)
+        checklist_lines(spark, tables_dir, "line_id", "line"), _dictionary(spark, tables_dir), FeatureSpec(target)
     )
 
 
@@ -134,7 +134,7 @@ FROM examples
 
 
 def line_shape_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.line_shape_report(checklist_lines(spark, tables_dir, "source_file", "line"))
+    return R.line_shape_report(checklist_lines(spark, tables_dir, "line_id", "source_file", "line"))
 
 
 LINE_SHAPE_REPORT_SQL = f"""

@@ -27,9 +27,50 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
+def spread_small(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """Hash-partition ``df`` over the cluster's cores when the scan yields fewer splits.
+
+    Parsing a 5 KB record is CPU-bound, and a small table stored as one or
+    two Parquet row groups would otherwise be parsed by one or two tasks.  A
+    large table already has more splits than cores and is left untouched, so
+    no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if key in df.columns and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def checklist_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The raw checklist lines, spread over the cores when the table is small."""
     cols = columns or ("line_id", "source_file", "line_no", "line")
-    return read_table(spark, tables_dir, CHECKLIST_LINES, *cols)
+    df = read_table(spark, tables_dir, CHECKLIST_LINES, *cols)
+    return spread_small(df)
+
+
+# Bytes of compact rows (examples, features) per partition when a written
+# table is read back for iterative work such as model fitting.
+COMPACT_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def read_compact(spark: SparkSession, path: str, partition_bytes: int = COMPACT_PARTITION_BYTES) -> DataFrame:
+    """Read a written table with about ``partition_bytes`` per partition.
+
+    Iterative jobs (a regression runs one job per iteration) pay per task, so
+    a small table is read in few partitions; a large one keeps one partition
+    per ``partition_bytes``.
+    """
+    df = spark.read.parquet(path)
+    want = max(1, -(-folder_bytes(spark, path) // partition_bytes))
+    return df.coalesce(want) if df.rdd.getNumPartitions() > want else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
