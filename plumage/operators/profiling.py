@@ -115,7 +115,7 @@ def approx_species_prevalence(
     if not 0 < sample_fraction <= 1:
         raise ValueError("sample_fraction must be in (0, 1]")
     if sample_fraction < 1:
-        u = (F.xxhash64(F.lit(seed), "line_id") & F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
+        u = F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(2**31)) / F.lit(float(2**31))
         lines = lines.where(u < sample_fraction)
     counts = _species_counts(lines, first, last, markers)
     scaled = counts.select(

@@ -1,0 +1,32 @@
+"""The approximate species survey and scan pruning."""
+
+from plumage.operators import profiling as R
+from plumage.plans import profiling as plans
+from plumage.sources.tables import FIELD_DICTIONARY, checklist_lines, read_table
+from conftest import data_dir
+
+
+def test_full_fraction_is_exact(spark, tables):
+    exact = {r["position"]: tuple(r) for r in plans.species_prevalence(spark, tables).collect()}
+    approx = {r["position"]: tuple(r) for r in plans.approx_species_prevalence(spark, tables).collect()}
+    assert approx == exact
+
+
+def test_half_sample_stays_close(spark):
+    d = data_dir("sf0.1")
+    lines = checklist_lines(spark, d, "line_id", "line")
+    dictionary = read_table(spark, d, FIELD_DICTIONARY)
+    exact = {r["position"]: r for r in R.species_prevalence(lines, dictionary).collect()}
+    approx = {r["position"]: r for r in R.approx_species_prevalence(lines, dictionary, 0.5).collect()}
+    assert set(approx) == set(exact) and len(exact) == 934
+    for p, e in exact.items():
+        for c in ("present", "absent", "question"):
+            if e[c] >= 2000:
+                assert abs(approx[p][c] - e[c]) <= 0.1 * e[c], (p, c)
+    again = {r["position"]: tuple(r) for r in R.approx_species_prevalence(lines.repartition(5), dictionary, 0.5).collect()}
+    assert again == {p: tuple(r) for p, r in approx.items()}
+
+
+def test_reports_read_only_the_columns_they_need(spark, tables):
+    plan = plans.label_balance(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
