@@ -312,3 +312,28 @@ def single_tree_accuracy(
     scored = model.transform(validation_rows(table, spec))
     row = V.accuracy(scored, prediction=M.prediction_col("decision_tree")).first()
     return spark.createDataFrame([tuple(row)], "rows bigint, correct bigint, accuracy double")
+
+
+def feature_importances(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
+    """What each fitted model relies on: one row per (model, feature slot).
+
+    Tree models report Spark's normalised split-gain importances; the
+    regression reports the absolute coefficient times the feature's standard
+    deviation over its training rows, normalised to sum to one, so features
+    on different scales compare.
+    """
+    trained = train(spark, tables_dir, target, save=False)
+    spec = trained.spec
+    rows = []
+    for name in ("decision_tree", "random_forest", "gradient_boosting"):
+        imp = trained.ensemble.models[name].featureImportances.toArray()
+        rows += [(name, i, n, float(v)) for i, (n, v) in enumerate(zip(spec.names, imp))]
+    sample = S.training_sample(trained.table, "logistic_regression")
+    stds = sample.select(
+        [F.stddev_samp(F.col("features")[i]).alias(n) for i, n in enumerate(spec.names)]
+    ).first()
+    coef = trained.ensemble.models["logistic_regression"].coefficients.toArray()
+    scaled = [abs(float(c)) * float(stds[n] or 0.0) for c, n in zip(coef, spec.names)]
+    total = sum(scaled) or 1.0
+    rows += [("logistic_regression", i, n, v / total) for i, (n, v) in enumerate(zip(spec.names, scaled))]
+    return spark.createDataFrame(rows, "model string, slot int, feature string, importance double")

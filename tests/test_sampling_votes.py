@@ -54,3 +54,17 @@ def test_all_sixteen_vote_combinations(spark):
 def test_empty_vote_list_averages_to_zero(spark):
     df = spark.createDataFrame([(1,)], "x int")
     assert E.average_votes(df, [], "m").first()["m"] == 0.0
+
+
+def test_multi_target_table_matches_single_target_examples(spark, tables):
+    from plumage.operators import prepare as P
+    from plumage.plans.inference import multi_target_table
+    from plumage.sources.tables import checklist_lines
+    from plumage.spec import FeatureSpec
+
+    lines = checklist_lines(spark, tables)
+    multi = multi_target_table(lines, [26, 30], FeatureSpec(26))
+    for t in (26, 30):
+        single = {(r["line_id"], r["label"]) for r in P.assemble_examples(lines, FeatureSpec(t)).collect()}
+        many = {(r["line_id"], r[f"label_{t}"]) for r in multi.where(f"ok_{t}").collect()}
+        assert single == many
