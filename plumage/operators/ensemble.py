@@ -65,7 +65,7 @@ class Ensemble:
         """Adds ``pred_<model>`` per model, ``positive_votes`` and ``prediction``."""
         out = df
         for name in M.MODEL_NAMES:
-            out = self.models[name].transform(out)
+            out = M.apply(name, self.models[name], out)
         return ensemble_vote(out, VOTE_COLS)
 
     def save(self, folder: str) -> None:

@@ -17,11 +17,10 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassificationModel,
     GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ MODEL_CLASSES = {
     "decision_tree": DecisionTreeClassificationModel,
     "random_forest": RandomForestClassificationModel,
     "gradient_boosting": GBTClassificationModel,
-    "logistic_regression": LogisticRegressionModel,
+    "logistic_regression": GeneralizedLinearRegressionModel,
 }
 
 
@@ -103,19 +102,28 @@ def gradient_boosting() -> GBTClassifier:
     return _outputs(est, "gradient_boosting")
 
 
-def logistic_regression() -> LogisticRegression:
-    """Binary logistic regression, no intercept, no penalty, solved to convergence."""
-    est = LogisticRegression(
+def logistic_regression() -> GeneralizedLinearRegression:
+    """Binary logistic regression, no intercept, no penalty, solved exactly.
+
+    The binomial family with the logit link is logistic regression; iteratively
+    reweighted least squares reaches the unpenalised minimum in a handful of
+    passes over the data (each one aggregate of a 16 x 16 system), where a
+    quasi-Newton solver needs about a hundred.  The class is 1 when the linear
+    predictor ``w . x`` is above 0, i.e. the probability is above one half.
+    """
+    return GeneralizedLinearRegression(
         featuresCol=PLAIN,
         labelCol="label",
         family="binomial",
+        link="logit",
         fitIntercept=False,
         regParam=0.0,
-        elasticNetParam=0.0,
-        maxIter=1000,
+        solver="irls",
+        maxIter=100,
         tol=1e-12,
+        predictionCol="prob_logistic_regression",
+        linkPredictionCol="margin_logistic_regression",
     )
-    return _outputs(est, "logistic_regression")
 
 
 ESTIMATORS = {
@@ -143,6 +151,15 @@ def fit(name: str, training: DataFrame):
     return ESTIMATORS[name]().fit(training)
 
 
+def apply(name: str, model, df: DataFrame) -> DataFrame:
+    """Transform ``df`` with one fitted model, adding its 0/1 ``pred_<name>`` column."""
+    out = model.transform(df)
+    if name == "logistic_regression":
+        margin = F.col(model.getLinkPredictionCol())
+        out = out.withColumn(prediction_col(name), F.when(margin > 0, 1.0).otherwise(0.0))
+    return out
+
+
 def forest_hard_vote(forest: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
     """Adds ``votes``: how many trees of the forest predict class 1.
 
@@ -164,7 +181,7 @@ def forest_hard_vote(forest: RandomForestClassificationModel, df: DataFrame) ->
     return out.withColumn("votes", votes).drop(*cols)
 
 
-def logistic_coefficients(model: LogisticRegressionModel, spec: FeatureSpec = FeatureSpec()):
+def logistic_coefficients(model: GeneralizedLinearRegressionModel, spec: FeatureSpec = FeatureSpec()):
     """(slot, feature, coefficient) rows of a fitted regression."""
     coef = model.coefficients.toArray().tolist()
     return [(i, n, float(c)) for i, (n, c) in enumerate(zip(spec.names, coef))]

@@ -67,7 +67,7 @@ def _one_model(spark, tables_dir, name, target):
 
 
 def _validation_accuracy(model, name, table, spec) -> float | None:
-    scored = model.transform(validation_rows(table, spec))
+    scored = M.apply(name, model, validation_rows(table, spec))
     return V.accuracy(scored, prediction=M.prediction_col(name)).first()["accuracy"]
 
 
@@ -122,7 +122,7 @@ def train_logistic_regression(spark: SparkSession, tables_dir: str, target: int
 
 def _predict(spark, tables_dir, name, target):
     spec, table, model = _one_model(spark, tables_dir, name, target)
-    scored = model.transform(validation_rows(table, spec))
+    scored = M.apply(name, model, validation_rows(table, spec))
     return scored.select(
         "line_id", "label", F.col(M.prediction_col(name)).alias("prediction")
     )
@@ -309,7 +309,7 @@ def single_tree_accuracy(
     with cached(_vectors(table.where("is_train"), spec)) as train_rows:
         M.check_tree_sample(train_rows.count(), spec)
         model = M.decision_tree().fit(train_rows)
-    scored = model.transform(validation_rows(table, spec))
+    scored = M.apply("decision_tree", model, validation_rows(table, spec))
     row = V.accuracy(scored, prediction=M.prediction_col("decision_tree")).first()
     return spark.createDataFrame([tuple(row)], "rows bigint, correct bigint, accuracy double")
 

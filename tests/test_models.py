@@ -16,13 +16,13 @@ def trained(spark, tables):
     return T.train(spark, tables)
 
 
-def test_parameters_follow_the_trainer():
+def test_parameters_follow_the_trainer(spark):
     dt, rf, gbt, lr = M.decision_tree(), M.random_forest(), M.gradient_boosting(), M.logistic_regression()
     assert (dt.getImpurity(), dt.getMaxDepth(), dt.getMaxBins()) == ("gini", 9, 4000)
     assert (rf.getNumTrees(), rf.getMaxDepth(), rf.getMaxBins(), rf.getSeed()) == (10, 10, 32, 4000)
     assert rf.getFeatureSubsetStrategy() == "auto"
     assert (gbt.getMaxIter(), gbt.getMaxDepth(), gbt.getStepSize(), gbt.getLossType()) == (5, 9, 0.1, "logistic")
-    assert (lr.getFitIntercept(), lr.getRegParam()) == (False, 0.0)
+    assert (lr.getFitIntercept(), lr.getRegParam(), lr.getFamily(), lr.getLink()) == (False, 0.0, "binomial", "logit")
 
 
 def test_only_the_tree_sees_categories(spark, trained):
@@ -56,11 +56,12 @@ def test_regression_matches_newton_minimum(spark, trained):
         H = (X * (p * (1 - p))[:, None]).T @ X / len(y)
         w = w - np.linalg.solve(H, g)
     got = trained.ensemble.models["logistic_regression"].coefficients.toArray()
-    assert np.allclose(got, w, rtol=1e-2, atol=1e-6)
+    assert np.allclose(got, w, rtol=1e-6, atol=1e-9)
     val = T.validation_rows(trained.table, trained.spec).select("features").toPandas()
     Xv = np.array(val.features.tolist())
-    preds = trained.ensemble.models["logistic_regression"].transform(
-        T.validation_rows(trained.table, trained.spec)
+    preds = M.apply(
+        "logistic_regression", trained.ensemble.models["logistic_regression"],
+        T.validation_rows(trained.table, trained.spec),
     ).select(M.prediction_col("logistic_regression")).toPandas().iloc[:, 0].values
     assert np.array_equal(preds, (Xv @ got > 0).astype(float))
 
