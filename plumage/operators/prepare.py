@@ -65,17 +65,25 @@ def drop_header_rows(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Dat
     return lines.where(~is_header("line", spec.header_token)).select(*LINE_KEYS)
 
 
-def tokenize(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:
+def tokenize(
+    lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=(), keep_blank: bool = False
+) -> DataFrame:
     """Data lines with the target and feature fields pulled out by position.
 
     Adds ``sampling_event_id`` (field 0 as stored), ``n_fields`` (capped just
     past the last position read), ``target_raw`` and one raw column per
     feature, NULL when the line ends earlier.  Header and blank lines are left
     out.  ``extra_targets`` adds ``raw_t<p>`` for more target positions.
+    With ``keep_blank`` blank lines stay, flagged by ``blank``.
     """
     last = max([spec.last_position, *extra_targets])
     cols = [c for c in lines.columns if c != "line"]
-    split = with_fields(lines.where(is_data_line("line", spec.header_token)), last + 2)
+    if keep_blank:
+        kept = lines.where(~is_header("line", spec.header_token)).withColumn("blank", is_blank("line"))
+        cols = cols + ["blank"]
+    else:
+        kept = lines.where(is_data_line("line", spec.header_token))
+    split = with_fields(kept, last + 2, keep=cols)
     return split.select(
         *cols,
         F.get("_fields", 0).alias("sampling_event_id"),
@@ -97,7 +105,9 @@ def _imputed(raw: Column, markers) -> tuple[Column, Column]:
     return value, ok
 
 
-def classify_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=(), keep_blank: bool = False
+) -> DataFrame:
     """One row per data line with everything the trainer decides about it.
 
     Columns: the line keys, ``sampling_event_id``, ``long_enough`` (the
@@ -107,8 +117,10 @@ def classify_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_ta
     feature position with its raw text.  For each position in
     ``extra_targets`` it adds ``ok_<p>`` (the line reaches it and it holds an
     integer) and ``label_<p>``, so one pass serves many target species.
+    ``reason``, ``position`` and ``value`` give the first problem that keeps
+    the trainer from using the line (see ``validate_lines``).
     """
-    return classify_tokens(tokenize(lines, spec, extra_targets), spec, extra_targets)
+    return classify_tokens(tokenize(lines, spec, extra_targets, keep_blank), spec, extra_targets)
 
 
 def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:
@@ -143,10 +155,24 @@ def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_tar
     derived = {"sampling_event_id", "n_fields", "target_raw"} | {f"raw_{n}" for n in spec.names}
     derived |= {f"raw_t{t}" for t in extra_targets}
     keep = [c for c in tok.columns if c not in derived]
+    blank = F.col("blank") if "blank" in tok.columns else F.lit(False)
+    long_enough = F.col("n_fields") >= spec.target + 1
+    reason = (
+        F.when(blank, "blank")
+        .when(~long_enough, "short")
+        .when(state == "invalid", "bad_target")
+        .when(~features_ok, "bad_feature")
+    )
+    position = (
+        F.when(reason == "bad_target", F.lit(spec.target))
+        .when(reason == "bad_feature", first_bad)
+        .cast("int")
+    )
+    value = F.when(reason == "bad_target", F.col("target_raw")).when(reason == "bad_feature", first_bad_value)
     return tok.select(
         *keep,
         "sampling_event_id",
-        (F.col("n_fields") >= spec.target + 1).alias("long_enough"),
+        long_enough.alias("long_enough"),
         "target_raw",
         target.alias("target"),
         state.alias("target_state"),
@@ -156,6 +182,9 @@ def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_tar
         features_ok.alias("features_ok"),
         first_bad.alias("bad_position"),
         first_bad_value.alias("bad_value"),
+        reason.alias("reason"),
+        position.alias("position"),
+        value.alias("value"),
         *_target_flags(extra_targets),
     )
 
@@ -237,30 +266,8 @@ def validate_lines(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataF
     feature is not a marker and not a decimal number; ``position`` and
     ``value`` name the first one).
     """
-    blank = lines.where(is_blank("line")).select(
-        *LINE_KEYS,
-        F.lit("blank").alias("reason"),
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("value"),
-    )
-    c = classify_lines(lines.select(*LINE_KEYS, "line"), spec)
-    reason = (
-        F.when(~F.col("long_enough"), "short")
-        .when(F.col("target_state") == "invalid", "bad_target")
-        .when(~F.col("features_ok"), "bad_feature")
-    )
-    bad = c.select(
-        *LINE_KEYS,
-        reason.alias("reason"),
-        F.when(reason == "bad_target", F.lit(spec.target))
-        .when(reason == "bad_feature", F.col("bad_position"))
-        .cast("int")
-        .alias("position"),
-        F.when(reason == "bad_target", F.col("target_raw"))
-        .when(reason == "bad_feature", F.col("bad_value"))
-        .alias("value"),
-    )
-    return blank.unionByName(bad.where(F.col("reason").isNotNull()))
+    c = classify_lines(lines.select(*LINE_KEYS, "line"), spec, keep_blank=True)
+    return c.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "reason", "position", "value")
 
 
 def declare_categoricals(imputed: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:

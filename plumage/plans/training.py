@@ -36,6 +36,28 @@ def training_table(
     return write_examples(spark, examples, folder)
 
 
+EXAMPLE_COLUMNS = ("line_id", "sampling_event_id", "label", "features", "is_train", "bucket")
+
+
+def line_status_table(
+    spark: SparkSession, tables_dir: str, spec: FeatureSpec = FeatureSpec(), folder: str | None = None
+) -> DataFrame:
+    """Every non-header line with its verdict, written once and read back.
+
+    One scan of the raw text yields both the training examples (``usable``)
+    and the quarantine (``reason`` set), so the trainer never splits the
+    records twice.
+    """
+    c = P.classify_lines(checklist_lines(spark, tables_dir), spec, keep_blank=True)
+    usable = F.col("reason").isNull() & (F.col("target_state") == "integer")
+    status = c.select(
+        *P.LINE_KEYS, "reason", "position", "value", "sampling_event_id", "label",
+        usable.alias("usable"),
+        F.array(*[F.col(n) for n in spec.names]).alias("features"),
+    )
+    return write_examples(spark, S.with_bucket(S.with_split(status)), folder)
+
+
 @contextmanager
 def cached(df: DataFrame):
     """Keep ``df`` in memory (spilling to disk) for the duration of a block."""
@@ -198,13 +220,13 @@ def train(
     """
     spec = FeatureSpec(target)
     folder = (folder or new_folder(spark, f"ensemble-t{target}")).rstrip("/")
-    lines = checklist_lines(spark, tables_dir)
-    quarantine = P.validate_lines(lines, spec).write.mode("errorifexists")
+    status = line_status_table(spark, tables_dir, spec, f"{folder}/lines")
+    quarantine = status.where(F.col("reason").isNotNull()).select(*P.LINE_KEYS, "reason", "position", "value")
+    table = status.where(F.col("usable")).select(*EXAMPLE_COLUMNS)
     # The quarantine report does not feed the models, so it is written
-    # while the examples are prepared and the models fitted.
+    # while the models are fitted.
     with ThreadPoolExecutor(max_workers=1) as side:
-        pending = side.submit(quarantine.parquet, f"{folder}/quarantine")
-        table = training_table(spark, tables_dir, spec, f"{folder}/examples")
+        pending = side.submit(quarantine.write.mode("errorifexists").parquet, f"{folder}/quarantine")
         ensemble = E.Ensemble(fit_models(table, spec))
         trained = TrainedEnsemble(spec, table, ensemble, folder)
         if save:
