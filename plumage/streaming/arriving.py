@@ -47,12 +47,17 @@ def start_predictions(spark, landing, schema, ensemble, spec, out, checkpoint, f
 
 def stream_predict_arriving(
     spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET, folder: str | None = None,
-    windows: int = 4,
+    windows: int = 4, models_folder: str | None = None,
 ) -> DataFrame:
-    """Train and save the models, then replay the lines through the prediction stream with a restart."""
+    """Replay the lines through the prediction stream, stopping and restarting half way.
+
+    Uses the saved models in ``models_folder``; without one, the ensemble is
+    trained and saved first.
+    """
     spec = FeatureSpec(target)
-    trained = T.train(spark, tables_dir, target)
-    ensemble = E.Ensemble.load(trained.models_folder)
+    if models_folder is None:
+        models_folder = T.train(spark, tables_dir, target).models_folder
+    ensemble = E.Ensemble.load(models_folder)
     folder = (folder or new_folder(spark, "stream-predict")).rstrip("/")
     lines = read_table(spark, tables_dir, CHECKLIST_LINES, *LINE_COLUMNS)
     landing = f"{folder}/landing"

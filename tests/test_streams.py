@@ -25,3 +25,16 @@ def test_stream_ingest_equals_batch_ingest(spark, tables):
 def test_stream_leaderboard_equals_batch(spark, tables):
     board = leaderboard.stream_score_submissions(spark, tables)
     assert_same(board, tables, scoring_plans.SCORE_ALL_SUBMISSIONS_SQL)
+
+
+def test_stream_predictions_equal_batch_predictions(spark, tables):
+    from plumage.plans import inference, training
+    from plumage.streaming import arriving
+
+    trained = training.train(spark, tables)
+    batch = inference.predict_unlabeled_with(spark, tables, trained.models_folder)
+    stream = arriving.stream_predict_arriving(spark, tables, models_folder=trained.models_folder)
+    a = sorted(tuple(r) for r in batch.collect())
+    b = sorted(tuple(r) for r in stream.collect())
+    assert a == b
+    assert len({r[0] for r in b}) == len(b)
