@@ -81,10 +81,13 @@ def validation_rows(table: DataFrame, spec: FeatureSpec) -> DataFrame:
     return _vectors(table.where(~F.col("is_train")), spec)
 
 
-def _one_model(spark, tables_dir, name, target):
+def _one_model(spark, tables_dir, name, target, keep: bool = False):
+    """Fit one model on its sample; with ``keep`` the model is saved under a fresh folder."""
     spec = FeatureSpec(target)
     table = training_table(spark, tables_dir, spec)
     model = fit_models(table, spec, [name])[name]
+    if keep:
+        model.write().save(f"{new_folder(spark, 'model')}/{name}")
     return spec, table, model
 
 
@@ -99,7 +102,7 @@ def _training_rows(table: DataFrame, name: str) -> int:
 
 def train_decision_tree(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
     """One row describing the fitted tree: training rows, depth, nodes, validation accuracy."""
-    spec, table, model = _one_model(spark, tables_dir, "decision_tree", target)
+    spec, table, model = _one_model(spark, tables_dir, "decision_tree", target, keep=True)
     row = (
         _training_rows(table, "decision_tree"),
         int(model.depth),
@@ -112,7 +115,7 @@ def train_decision_tree(spark: SparkSession, tables_dir: str, target: int = DEFA
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
-    spec, table, model = _one_model(spark, tables_dir, "random_forest", target)
+    spec, table, model = _one_model(spark, tables_dir, "random_forest", target, keep=True)
     row = (
         _training_rows(table, "random_forest"),
         int(model.getNumTrees),
@@ -125,7 +128,7 @@ def train_random_forest(spark: SparkSession, tables_dir: str, target: int = DEFA
 
 
 def train_gradient_boosting(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
-    spec, table, model = _one_model(spark, tables_dir, "gradient_boosting", target)
+    spec, table, model = _one_model(spark, tables_dir, "gradient_boosting", target, keep=True)
     row = (
         _training_rows(table, "gradient_boosting"),
         int(model.getNumTrees),
@@ -136,7 +139,7 @@ def train_gradient_boosting(spark: SparkSession, tables_dir: str, target: int =
 
 def train_logistic_regression(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
     """One row per feature slot with its fitted coefficient."""
-    spec, _, model = _one_model(spark, tables_dir, "logistic_regression", target)
+    spec, _, model = _one_model(spark, tables_dir, "logistic_regression", target, keep=True)
     return spark.createDataFrame(
         M.logistic_coefficients(model, spec), "slot int, feature string, coefficient double"
     )
