@@ -62,6 +62,14 @@ def test_text_folder_gives_the_same_records(spark, tables):
     back = read_text_lines(spark, folder)
     got = {r["line_no"]: r["line"] for r in back.collect()}
     assert got == dict(enumerate(ordered))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        split_read = read_text_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 4
+        assert {r["line_no"]: r["line"] for r in split_read.collect()} == got
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     a = sorted((r["n_fields"], tuple(r["fields"])) for r in P.scan_delimited(back).collect())
     b = sorted((r["n_fields"], tuple(r["fields"])) for r in P.scan_delimited(lines).collect())
     assert a == b
