@@ -72,10 +72,14 @@ def _species_counts(lines: DataFrame, first: int, last: int, markers) -> DataFra
     tokens = data.select(
         F.posexplode(F.slice(fields, first + 1, last - first + 1)).alias("i", "tok")
     )
-    cls = count_class(trim_control(F.col("tok")), markers)
-    return tokens.groupBy((F.col("i") + first).cast("int").alias("position")).agg(
-        *[F.count_if(cls == c).alias(c) for c in ("present", "absent", "question", "x", "invalid")]
-    )
+    classes = ["present", "absent", "question", "x", "invalid"]
+    # Each token is classified once; the first aggregate counts (position,
+    # class) pairs map-side, the pivot then folds five rows into one.
+    counted = tokens.select(
+        (F.col("i") + first).cast("int").alias("position"),
+        count_class(trim_control(F.col("tok")), markers).alias("cls"),
+    ).groupBy("position").pivot("cls", classes).count()
+    return counted.select("position", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in classes])
 
 
 def _with_species_names(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
