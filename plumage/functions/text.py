@@ -94,3 +94,43 @@ def id_hash(prefix: str, c) -> Column:
     """
     digest = F.md5(F.concat(F.lit(prefix), _col(c)))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+# SQL-text forms of the same tests.  A job that builds many expressions at
+# once (sixteen features, each trimmed, tested and cast) passes them to Spark
+# as SQL text: one parse per expression instead of one call per operator.
+
+
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal, escaping backslashes, quotes and control characters."""
+    out = []
+    for ch in text:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ord(ch) < 0x21:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def sql_col(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_trim(x: str) -> str:
+    return f"trim(BOTH {sql_literal(TRIM_CHARS)} FROM {x})"
+
+
+def sql_is_decimal(x: str) -> str:
+    return f"({x} RLIKE {sql_literal(DECIMAL_PATTERN)})"
+
+
+def sql_is_integer(x: str) -> str:
+    return f"({x} RLIKE {sql_literal(INTEGER_PATTERN)})"
+
+
+def sql_is_positive_integer(x: str) -> str:
+    return f"({x} RLIKE {sql_literal(POSITIVE_INTEGER_PATTERN)})"

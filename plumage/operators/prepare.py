@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from plumage.functions.text import (
     first_field,
-    is_decimal,
-    is_integer,
-    is_positive_integer,
     split_fields,
-    trim_control,
+    sql_col,
+    sql_is_decimal,
+    sql_is_integer,
+    sql_is_positive_integer,
+    sql_literal,
+    sql_trim,
 )
 from plumage.spec import FeatureSpec
 
@@ -94,14 +96,12 @@ def tokenize(
     )
 
 
-def _imputed(raw: Column, markers) -> tuple[Column, Column]:
-    """(value, ok) for one raw feature token."""
-    tok = trim_control(raw)
-    value = (
-        F.when(raw.isNull() | tok.isin(*markers), F.lit(0.0))
-        .when(is_decimal(tok), tok.cast("double"))
-    )
-    ok = raw.isNull() | tok.isin(*markers) | is_decimal(tok)
+def _imputed(raw: str, markers) -> tuple[str, str]:
+    """(value, ok) SQL for one raw feature column."""
+    tok = sql_trim(sql_col(raw))
+    missing = f"({sql_col(raw)} IS NULL OR {tok} IN ({', '.join(sql_literal(m) for m in markers)}))"
+    value = f"CASE WHEN {missing} THEN CAST(0.0 AS DOUBLE) WHEN {sql_is_decimal(tok)} THEN CAST({tok} AS DOUBLE) END"
+    ok = f"({missing} OR coalesce({sql_is_decimal(tok)}, false))"
     return value, ok
 
 
@@ -128,63 +128,70 @@ def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_tar
 
     ``tok`` holds ``sampling_event_id``, ``n_fields``, ``target_raw`` and one
     ``raw_<feature>`` column per feature; any other columns pass through.
+    The sixteen features' tests are built as SQL text, so a job pays one
+    parse per expression rather than one call per operator.
     """
-    target = trim_control(F.col("target_raw"))
-    q, x = spec.markers
+    q, x = (sql_literal(m) for m in spec.markers)
+    target = sql_trim("target_raw")
     state = (
-        F.when(target == q, "question")
-        .when(target == x, "x")
-        .when(is_integer(target), "integer")
-        .otherwise("invalid")
+        f"CASE WHEN {target} = {q} THEN 'question' WHEN {target} = {x} THEN 'x' "
+        f"WHEN {sql_is_integer(target)} THEN 'integer' ELSE 'invalid' END"
     )
-    values, oks = [], []
+    values, oks = {}, {}
     for _, name in spec.features:
-        v, ok = _imputed(F.col(f"raw_{name}"), spec.markers)
-        values.append(v.alias(name))
-        oks.append(ok)
-    first_bad = F.coalesce(
-        *[F.when(~ok, F.lit(p)) for (p, _), ok in zip(spec.features, oks)], F.lit(None).cast("int")
-    )
-    first_bad_value = F.coalesce(
-        *[F.when(~ok, F.col(f"raw_{n}")) for (_, n), ok in zip(spec.features, oks)],
-        F.lit(None).cast("string"),
-    )
-    features_ok = oks[0]
-    for ok in oks[1:]:
-        features_ok = features_ok & ok
+        values[name], oks[name] = _imputed(f"raw_{name}", spec.markers)
+    first_bad = "CASE " + " ".join(f"WHEN NOT {oks[n]} THEN {p}" for p, n in spec.features) + " END"
+    first_bad_value = "CASE " + " ".join(
+        f"WHEN NOT {oks[n]} THEN {sql_col('raw_' + n)}" for _, n in spec.features
+    ) + " END"
+    features_ok = " AND ".join(oks[n] for n in spec.names)
     derived = {"sampling_event_id", "n_fields", "target_raw"} | {f"raw_{n}" for n in spec.names}
     derived |= {f"raw_t{t}" for t in extra_targets}
     keep = [c for c in tok.columns if c not in derived]
-    blank = F.col("blank") if "blank" in tok.columns else F.lit(False)
-    long_enough = F.col("n_fields") >= spec.target + 1
+    blank = "blank" if "blank" in tok.columns else "false"
+    long_enough = f"(n_fields >= {spec.target + 1})"
     reason = (
-        F.when(blank, "blank")
-        .when(~long_enough, "short")
-        .when(state == "invalid", "bad_target")
-        .when(~features_ok, "bad_feature")
+        f"CASE WHEN {blank} THEN 'blank' WHEN NOT {long_enough} THEN 'short' "
+        f"WHEN ({state}) = 'invalid' THEN 'bad_target' WHEN NOT ({features_ok}) THEN 'bad_feature' END"
+    )
+    exprs = {
+        "long_enough": long_enough,
+        "target": target,
+        "target_state": state,
+        "label": f"CASE WHEN {sql_is_positive_integer(target)} THEN 1.0D ELSE 0.0D END",
+        **values,
+        "features_ok": f"({features_ok})",
+        "bad_position": f"CAST({first_bad} AS INT)",
+        "bad_value": first_bad_value,
+    }
+    first = tok.select(
+        *keep, "sampling_event_id", "n_fields", "target_raw",
+        *[F.col(f"raw_{n}") for n in spec.names],
+        *[F.col(f"raw_t{t}") for t in extra_targets],
+        *[F.expr(e).alias(k) for k, e in exprs.items()],
+        F.expr(reason).alias("reason"),
     )
     position = (
-        F.when(reason == "bad_target", F.lit(spec.target))
-        .when(reason == "bad_feature", first_bad)
-        .cast("int")
+        "CAST(CASE WHEN reason = 'bad_target' THEN " + str(spec.target)
+        + " WHEN reason = 'bad_feature' THEN bad_position END AS INT)"
     )
-    value = F.when(reason == "bad_target", F.col("target_raw")).when(reason == "bad_feature", first_bad_value)
-    return tok.select(
+    value = "CASE WHEN reason = 'bad_target' THEN target_raw WHEN reason = 'bad_feature' THEN bad_value END"
+    return first.select(
         *keep,
         "sampling_event_id",
-        long_enough.alias("long_enough"),
+        "long_enough",
         "target_raw",
-        target.alias("target"),
-        state.alias("target_state"),
-        F.when(is_positive_integer(target), 1.0).otherwise(0.0).alias("label"),
+        "target",
+        "target_state",
+        "label",
         *[F.col(f"raw_{n}") for n in spec.names],
-        *values,
-        features_ok.alias("features_ok"),
-        first_bad.alias("bad_position"),
-        first_bad_value.alias("bad_value"),
-        reason.alias("reason"),
-        position.alias("position"),
-        value.alias("value"),
+        *spec.names,
+        "features_ok",
+        "bad_position",
+        "bad_value",
+        "reason",
+        F.expr(position).alias("position"),
+        F.expr(value).alias("value"),
         *_target_flags(extra_targets),
     )
 
@@ -192,11 +199,9 @@ def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_tar
 def _target_flags(targets):
     cols = []
     for t in targets:
-        tok = trim_control(F.col(f"raw_t{t}"))
-        cols.append(
-            ((F.col("n_fields") >= t + 1) & F.coalesce(is_integer(tok), F.lit(False))).alias(f"ok_{t}")
-        )
-        cols.append(F.when(is_positive_integer(tok), 1.0).otherwise(0.0).alias(f"label_{t}"))
+        tok = sql_trim(sql_col(f"raw_t{t}"))
+        cols.append(F.expr(f"(n_fields >= {t + 1}) AND coalesce({sql_is_integer(tok)}, false)").alias(f"ok_{t}"))
+        cols.append(F.expr(f"CASE WHEN {sql_is_positive_integer(tok)} THEN 1.0D ELSE 0.0D END").alias(f"label_{t}"))
     return cols
 
 
