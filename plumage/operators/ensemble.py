@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumage.operators import models as M
-from plumage.operators.sampling import MODEL_BUCKETS, training_sample
+from plumage.operators.sampling import training_sample
 from plumage.spec import FeatureSpec
 
 VOTE_COLS = tuple(M.prediction_col(n) for n in M.MODEL_NAMES)
@@ -109,5 +109,3 @@ def fit_ensemble(
     with ThreadPoolExecutor(max_workers=len(models)) as pool:
         return dict(pool.map(one, models))
 
-
-__all__ = ["Ensemble", "fit_ensemble", "average_votes", "ensemble_vote", "MODEL_BUCKETS"]

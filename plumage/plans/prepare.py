@@ -8,7 +8,6 @@ registered under their own names; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumage.operators import prepare as P
 from plumage.operators import sampling as S

@@ -1,7 +1,6 @@
 """Record edge cases: headers, markers, padding, truncation and garbage."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from plumage.operators import prepare as P
 from plumage.spec import FeatureSpec
