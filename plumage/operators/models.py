@@ -60,10 +60,18 @@ def _outputs(est, name: str):
     return est
 
 
+# Training settings, not model parameters: the trees are 9-10 levels deep, so
+# each row's current node is cached (and checkpointed every 10 iterations)
+# instead of shipping the growing trees to the executors at every level.
+DEEP_TREE_SETTINGS = {"cacheNodeIds": True, "checkpointInterval": 10}
+
+
 def decision_tree() -> DecisionTreeClassifier:
     """Binary Gini tree, depth 9, 4000 bins, categories from the vector metadata."""
     est = DecisionTreeClassifier(
-        featuresCol=NOMINAL, labelCol="label", impurity="gini", maxDepth=9, maxBins=4000, seed=4000
+        featuresCol=NOMINAL, labelCol="label", impurity="gini", maxDepth=9, maxBins=4000, seed=4000,
+        **DEEP_TREE_SETTINGS,
+        maxMemoryInMB=1024,
     )
     return _outputs(est, "decision_tree")
 
@@ -81,6 +89,7 @@ def random_forest() -> RandomForestClassifier:
         bootstrap=True,
         subsamplingRate=1.0,
         seed=4000,
+        **DEEP_TREE_SETTINGS,
     )
     return _outputs(est, "random_forest")
 
@@ -98,6 +107,7 @@ def gradient_boosting() -> GBTClassifier:
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
         seed=4000,
+        **DEEP_TREE_SETTINGS,
     )
     return _outputs(est, "gradient_boosting")
 
