@@ -108,17 +108,20 @@ def approx_species_prevalence(
     first: int = SPECIES_FIRST,
     last: int = SPECIES_LAST,
     markers=("?", "X"),
+    presampled: bool = False,
 ) -> DataFrame:
     """``species_prevalence`` estimated from a hash sample of the lines.
 
     A line is kept when a seeded hash of its ``line_id`` falls below the
     fraction, so the estimate does not depend on line order or partitioning.
     Counts are scaled back by the fraction; a count ``c`` has a relative
-    standard error of about ``1 / sqrt(c * fraction)``.
+    standard error of about ``1 / sqrt(c * fraction)``.  With ``presampled``
+    the lines are already a sample holding that fraction of the table (for
+    instance whole files chosen by hash) and are only scaled.
     """
     if not 0 < sample_fraction <= 1:
         raise ValueError("sample_fraction must be in (0, 1]")
-    if sample_fraction < 1:
+    if sample_fraction < 1 and not presampled:
         u = F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(2**31)) / F.lit(float(2**31))
         lines = lines.where(u < sample_fraction)
     counts = _species_counts(lines, first, last, markers)
