@@ -75,17 +75,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# Partition column of the landed tables: the UTC date the line arrived.
+ARRIVAL_PARTITION = "received_date"
+
+# Largest number of arrival dates one load may touch; their list is inlined
+# into the partition filter.
+MAX_LOAD_DATES = 100_000
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "line_id") -> DataFrame:
     """Append rows whose key the table at ``path`` lacks; return the whole table.
 
-    The anti-join makes a repeated load a no-op, which is what makes the
-    ingest safe to re-run after a failure.
+    The table is partitioned by arrival date.  A line keeps its key and its
+    arrival time when a load is repeated, so only the partitions of the
+    dates in this load are read for the anti-join, and a repeated load adds
+    nothing.
     """
+    rows = rows.withColumn(ARRIVAL_PARTITION, F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
     if _exists(spark, path):
-        existing = spark.read.parquet(path).select(key)
+        dates = [r[0] for r in rows.select(ARRIVAL_PARTITION).distinct().limit(MAX_LOAD_DATES + 1).collect()]
+        if len(dates) > MAX_LOAD_DATES:
+            raise ValueError(f"a load may span at most {MAX_LOAD_DATES} arrival dates")
+        existing = (
+            spark.read.schema(rows.schema).parquet(path)
+            .where(F.col(ARRIVAL_PARTITION).isin(dates)).select(key)
+        )
         rows = rows.join(existing, key, "left_anti")
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    rows.write.mode("append").partitionBy(ARRIVAL_PARTITION).parquet(path)
+    # An empty load writes no data files, so the schema is given, not inferred.
+    return spark.read.schema(rows.schema).parquet(path).drop(ARRIVAL_PARTITION)
+
+
+QUARANTINE_SCHEMA = (
+    "line_id bigint, source_file string, line_no int, received_at timestamp, reason string, "
+    f"{ARRIVAL_PARTITION} date"
+)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table written by ``ingest``, empty or not."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop(ARRIVAL_PARTITION)
 
 
 def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ def test_ingest_twice_adds_nothing(spark, tables):
     again = plans.ingest_checklist_lines(spark, tables, folder)
     assert again.count() == first
     assert again.select("line_id").distinct().count() == first
-    q = spark.read.parquet(f"{folder}/quarantine")
+    q = I.read_quarantine(spark, f"{folder}/quarantine")
     assert q.select("line_id").distinct().count() == q.count()
 
 
