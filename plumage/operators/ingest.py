@@ -75,10 +75,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# Partition column of the landed tables: the UTC date the line arrived.
-ARRIVAL_PARTITION = "received_date"
+# Partition column of the landed tables: the UTC month the line arrived, as
+# the month's first day.  A daily load touches one or two partitions.
+ARRIVAL_PARTITION = "received_month"
 
-# Largest number of arrival dates one load may touch; their list is inlined
+# Salt values per month when writing, so a month holding much of a load is
+# still written by many tasks.
+WRITE_SALTS = 16
+
+# Largest number of arrival months one load may touch; their list is inlined
 # into the partition filter.
 MAX_LOAD_DATES = 100_000
 
@@ -86,22 +91,26 @@ MAX_LOAD_DATES = 100_000
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "line_id") -> DataFrame:
     """Append rows whose key the table at ``path`` lacks; return the whole table.
 
-    The table is partitioned by arrival date.  A line keeps its key and its
+    The table is partitioned by arrival month.  A line keeps its key and its
     arrival time when a load is repeated, so only the partitions of the
-    dates in this load are read for the anti-join, and a repeated load adds
+    months in this load are read for the anti-join, and a repeated load adds
     nothing.
     """
-    rows = rows.withColumn(ARRIVAL_PARTITION, F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
+    arrived = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    rows = rows.withColumn(ARRIVAL_PARTITION, F.trunc(arrived, "month"))
     if _exists(spark, path):
         dates = [r[0] for r in rows.select(ARRIVAL_PARTITION).distinct().limit(MAX_LOAD_DATES + 1).collect()]
         if len(dates) > MAX_LOAD_DATES:
-            raise ValueError(f"a load may span at most {MAX_LOAD_DATES} arrival dates")
+            raise ValueError(f"a load may span at most {MAX_LOAD_DATES} arrival months")
         existing = (
             spark.read.schema(rows.schema).parquet(path)
             .where(F.col(ARRIVAL_PARTITION).isin(dates)).select(key)
         )
         rows = rows.join(existing, key, "left_anti")
-    rows.write.mode("append").partitionBy(ARRIVAL_PARTITION).parquet(path)
+    salt = F.pmod(F.xxhash64(key), F.lit(WRITE_SALTS))
+    rows.repartition(F.col(ARRIVAL_PARTITION), salt).write.mode("append").partitionBy(
+        ARRIVAL_PARTITION
+    ).parquet(path)
     # An empty load writes no data files, so the schema is given, not inferred.
     return spark.read.schema(rows.schema).parquet(path).drop(ARRIVAL_PARTITION)
 
