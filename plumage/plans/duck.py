@@ -1,4 +1,4 @@
-"""SQL fragments for the DuckDB reference queries that test the Spark jobs.
+"""SQL fragments for the DuckDB statements that test the Spark jobs.
 
 DuckDB lists are 1-based, so field ``p`` of a split line is ``f[p + 1]``.
 The fragments restate the record rules independently of the Spark code:

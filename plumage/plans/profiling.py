@@ -24,7 +24,7 @@ from plumage.sources.tables import (
 )
 from plumage.spec import DEFAULT_TARGET, FEATURES, SPECIES_FIRST, SPECIES_LAST, FeatureSpec
 
-# Lines the approximate species survey reads, about; larger tables are sampled
+# Lines the approximate species count reads, about; larger tables are sampled
 # down to roughly this many lines.
 APPROX_SAMPLE_LINES = 2_000_000
 # Below this many files a table is sampled by rows rather than by files.

@@ -42,7 +42,7 @@ EXAMPLE_COLUMNS = ("line_id", "sampling_event_id", "label", "features", "is_trai
 def line_status_table(
     spark: SparkSession, tables_dir: str, spec: FeatureSpec = FeatureSpec(), folder: str | None = None
 ) -> DataFrame:
-    """Every non-header line with its verdict, written once and read back.
+    """Every non-header line with its outcome, written once and read back.
 
     One scan of the raw text yields both the training examples (``usable``)
     and the quarantine (``reason`` set), so the trainer never splits the

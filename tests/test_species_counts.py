@@ -1,4 +1,4 @@
-"""The approximate species survey and scan pruning."""
+"""The approximate species count and scan pruning."""
 
 from plumage.operators import profiling as R
 from plumage.plans import profiling as plans
