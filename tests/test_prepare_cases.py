@@ -9,6 +9,7 @@ from records import lines_df, record
 
 @pytest.fixture(scope="module")
 def cases(spark):
+    # Made-up records; several are deliberately malformed.
     lines = [
         record({0: "SAMPLING_EVENT_ID"}),          # 1 header
         record({26: "?"}),                         # 2 unknown target

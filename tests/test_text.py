@@ -50,3 +50,14 @@ def test_id_hash_is_first_eight_md5_hex_digits(spark):
     got = _eval(spark, X.id_hash("split:42:", F.col("v")), ["S1", "S2"])
     want = [int(hashlib.md5(f"split:42:{s}".encode()).hexdigest()[:8], 16) for s in ["S1", "S2"]]
     assert got == want
+
+
+def test_command_line_finds_jobs():
+    from plumage.__main__ import find_job
+    from plumage.plans import training
+
+    assert find_job("train_ensemble") is training.train_ensemble
+    import pytest
+
+    with pytest.raises(SystemExit):
+        find_job("write_examples")
