@@ -101,7 +101,7 @@ def fit_ensemble(
     def one(name):
         sample = training_sample(examples, name)
         if name == "decision_tree":
-            M.check_tree_sample(sample.count(), spec)
+            M.check_tree_sample(M.check_tree_categories(sample, spec), spec)
         return name, M.fit(name, sample)
 
     if not parallel or len(models) < 2:

@@ -157,6 +157,24 @@ def check_tree_sample(rows: int, spec: FeatureSpec = FeatureSpec()) -> None:
         )
 
 
+def check_tree_categories(sample: DataFrame, spec: FeatureSpec = FeatureSpec()) -> int:
+    """Row count of the tree's sample; raises when a category code is outside its arity.
+
+    One aggregate over the cached sample gives both the count the tree needs
+    and, per categorical feature, the rows whose code is not an integer in
+    ``0 .. arity-1`` -- values the tree fit would reject with a less clear error.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for name, arity in spec.arities.items():
+        v = F.col("features")[spec.slot(name)]
+        aggs.append(F.count_if((v != F.floor(v)) | (v < 0) | (v > arity - 1)).alias(name))
+    row = sample.agg(*aggs).first()
+    bad = {n: row[n] for n in spec.arities if row[n]}
+    if bad:
+        raise ValueError(f"category codes outside their arity in the tree's training rows: {bad}")
+    return row["rows"]
+
+
 def fit(name: str, training: DataFrame):
     return ESTIMATORS[name]().fit(training)
 

@@ -86,3 +86,10 @@ def test_forest_hard_vote_counts_trees(spark, trained):
 def test_tree_needs_enough_rows():
     with pytest.raises(ValueError):
         M.check_tree_sample(100, FeatureSpec())
+
+
+def test_out_of_range_category_is_reported(spark):
+    rows = [(1.0, [0.0] * 2 + [13.0] + [0.0] * 13)]
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    with pytest.raises(ValueError, match="month"):
+        M.check_tree_categories(df)
