@@ -81,9 +81,12 @@ class Ensemble:
 
     @classmethod
     def load(cls, folder: str) -> "Ensemble":
-        return cls(
-            {n: M.MODEL_CLASSES[n].load(f"{folder.rstrip('/')}/{n}") for n in M.MODEL_NAMES}
-        )
+        """Read the four model folders, side by side."""
+        def one(name):
+            return name, M.MODEL_CLASSES[name].load(f"{folder.rstrip('/')}/{name}")
+
+        with ThreadPoolExecutor(max_workers=len(M.MODEL_NAMES)) as pool:
+            return cls(dict(pool.map(one, M.MODEL_NAMES)))
 
 
 def fit_ensemble(
