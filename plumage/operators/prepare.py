@@ -140,32 +140,41 @@ def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_tar
     values, oks = {}, {}
     for _, name in spec.features:
         values[name], oks[name] = _imputed(f"raw_{name}", spec.markers)
-    first_bad = "CASE " + " ".join(f"WHEN NOT {oks[n]} THEN {p}" for p, n in spec.features) + " END"
+    # Each feature's test is computed once here and referenced by name below.
+    flag = {n: f"_ok_{n}" for n in spec.names}
+    first_bad = "CASE " + " ".join(f"WHEN NOT {flag[n]} THEN {p}" for p, n in spec.features) + " END"
     first_bad_value = "CASE " + " ".join(
-        f"WHEN NOT {oks[n]} THEN {sql_col('raw_' + n)}" for _, n in spec.features
+        f"WHEN NOT {flag[n]} THEN {sql_col('raw_' + n)}" for _, n in spec.features
     ) + " END"
-    features_ok = " AND ".join(oks[n] for n in spec.names)
+    features_ok = " AND ".join(flag[n] for n in spec.names)
     derived = {"sampling_event_id", "n_fields", "target_raw"} | {f"raw_{n}" for n in spec.names}
     derived |= {f"raw_t{t}" for t in extra_targets}
     keep = [c for c in tok.columns if c not in derived]
     blank = "blank" if "blank" in tok.columns else "false"
     long_enough = f"(n_fields >= {spec.target + 1})"
+    tested = tok.select(
+        *keep, "sampling_event_id", "n_fields", "target_raw",
+        *[F.col(f"raw_{n}") for n in spec.names],
+        *[F.col(f"raw_t{t}") for t in extra_targets],
+        F.expr(state).alias("target_state"),
+        F.expr(blank).alias("_blank"),
+        *[F.expr(oks[n]).alias(flag[n]) for n in spec.names],
+    )
     reason = (
-        f"CASE WHEN {blank} THEN 'blank' WHEN NOT {long_enough} THEN 'short' "
-        f"WHEN ({state}) = 'invalid' THEN 'bad_target' WHEN NOT ({features_ok}) THEN 'bad_feature' END"
+        f"CASE WHEN _blank THEN 'blank' WHEN NOT {long_enough} THEN 'short' "
+        f"WHEN target_state = 'invalid' THEN 'bad_target' WHEN NOT ({features_ok}) THEN 'bad_feature' END"
     )
     exprs = {
         "long_enough": long_enough,
         "target": target,
-        "target_state": state,
         "label": f"CASE WHEN {sql_is_positive_integer(target)} THEN 1.0D ELSE 0.0D END",
         **values,
         "features_ok": f"({features_ok})",
         "bad_position": f"CAST({first_bad} AS INT)",
         "bad_value": first_bad_value,
     }
-    first = tok.select(
-        *keep, "sampling_event_id", "n_fields", "target_raw",
+    first = tested.select(
+        *keep, "sampling_event_id", "n_fields", "target_raw", "target_state",
         *[F.col(f"raw_{n}") for n in spec.names],
         *[F.col(f"raw_t{t}") for t in extra_targets],
         *[F.expr(e).alias(k) for k, e in exprs.items()],
