@@ -218,3 +218,36 @@ def train_ensemble_per_species(
     return res.join(F.broadcast(names), "position", "left").select(
         "position", "species", "rows", "correct", "accuracy"
     )
+
+
+def accuracy_by_arrival_month(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
+    """Accuracy of the vote on the unlabeled checklists by the UTC month they first arrived.
+
+    Predictions of the trained ensemble are paired with the truth files by
+    id; each id's arrival month is that of its earliest line.  Shows whether
+    checklists that arrive late, or in particular months, are predicted worse.
+    """
+    trained = T.train(spark, tables_dir, target, save=False)
+    lines = checklist_lines(spark, tables_dir, "line_id", "source_file", "line_no", "received_at", "line")
+    rows, _ = unlabeled_candidates(lines, trained.spec)
+    preds = predict_ids(trained.ensemble, rows, trained.spec)
+    arrival = (
+        lines.where(F.col("source_file").contains("/unlabeled/") & P.is_data_line("line"))
+        .select(F.substring_index("line", ",", 1).alias("sampling_event_id"), "received_at")
+        .groupBy("sampling_event_id")
+        .agg(F.min("received_at").alias("first_arrival"))
+    )
+    truth = C.truth_rows(read_table(spark, tables_dir, PRESENCE_LINES)).where(F.col("n_fields") == 2).groupBy("id").agg(
+        F.when(F.count_distinct("value") == 1, F.first("value")).alias("truth")
+    )
+    month = F.date_format(R.utc_date(F.col("first_arrival")), "yyyy-MM")
+    joined = preds.join(truth, preds.sampling_event_id == truth.id).join(arrival, "sampling_event_id")
+    return (
+        joined.groupBy(month.alias("arrival_month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("truth") == "1").alias("positives"),
+            F.count_if(F.col("prediction").cast("string") == F.col("truth")).alias("correct"),
+        )
+        .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")))
+    )

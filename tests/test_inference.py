@@ -30,3 +30,11 @@ def test_per_species_rows_match_single_training(spark, tables):
         single = training.train(spark, tables, t, save=False)
         assert res[t]["rows"] == V.accuracy(single.validation()).first()["rows"]
     assert res[26]["species"] is not None
+
+
+def test_accuracy_by_arrival_month_covers_every_scored_id(spark, tables):
+    out = inference.accuracy_by_arrival_month(spark, tables).collect()
+    assert out and all(0.0 <= r["accuracy"] <= 1.0 for r in out)
+    total = sum(r["rows"] for r in out)
+    scored = inference.train_predict_score(spark, tables).first()
+    assert total == scored["pairs"]
