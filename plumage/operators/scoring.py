@@ -214,20 +214,26 @@ def score_predictions(submissions: DataFrame, presence: DataFrame, submission: s
         .unionByName(truth.select(F.lit("truth").alias("side"), "id", "n_fields", "blank"))
         .where(~F.col("blank"))
     )
-    bad = checks.where(F.col("n_fields") != 2).groupBy("side").count().collect()
-    if bad:
-        raise ScoringError(
-            "rows without exactly two fields: "
-            + ", ".join(f"{r['side']} {r['count']}" for r in sorted(bad, key=lambda r: r["side"]))
+    # One aggregate answers both checks: rows without two fields, and ids
+    # on more than one two-field row, per side.
+    summary = (
+        checks.groupBy("side", "id")
+        .agg(
+            F.count_if(F.col("n_fields") == 2).alias("good"),
+            F.count_if(F.col("n_fields") != 2).alias("bad"),
         )
-    dups = (
-        checks.groupBy("side", "id").count().where(F.col("count") > 1)
-        .groupBy("side").count().collect()
+        .groupBy("side")
+        .agg(F.sum("bad").alias("bad"), F.count_if(F.col("good") > 1).alias("repeated"))
+        .collect()
     )
-    if dups:
-        raise ScoringError(
-            "repeated ids: " + ", ".join(f"{r['side']} {r['count']}" for r in sorted(dups, key=lambda r: r["side"]))
-        )
+    problems = []
+    for r in sorted(summary, key=lambda r: r["side"]):
+        if r["bad"]:
+            problems.append(f"{r['side']} rows without exactly two fields: {r['bad']}")
+        if r["repeated"]:
+            problems.append(f"{r['side']} repeated ids: {r['repeated']}")
+    if problems:
+        raise ScoringError("; ".join(problems))
     pairs = _two_field(rows).select("id", "value").join(
         _two_field(truth).select("id", F.col("value").alias("truth_value")), "id"
     )
