@@ -88,7 +88,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    raw = raw.persist()
+    # The ids depend only on the file splits and the order of lines within
+    # each, so the two reads below agree without caching the lines.
     splits = raw.groupBy("source_file", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("lines")
     )
