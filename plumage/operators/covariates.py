@@ -49,12 +49,17 @@ def block_records(block_lines: DataFrame) -> DataFrame:
 def _fixed_width(line: Column, n: int) -> Column:
     """Exactly ``n`` comma-separated fields of ``line``: cut or padded with empty fields.
 
-    A NULL line gives ``n`` empty fields.
+    A NULL line gives ``n`` empty fields.  A line that already has ``n``
+    fields (the usual case) is kept as it is; only the others are split and
+    rebuilt.
     """
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
     parts = F.split(line, ",", -1)
     padded = F.concat(parts, F.array_repeat(F.lit(""), F.greatest(F.lit(0), F.lit(n) - F.size(parts))))
-    return F.when(line.isNull(), F.lit("," * (n - 1))).otherwise(
-        F.array_join(F.slice(padded, 1, n), ",")
+    return (
+        F.when(line.isNull(), F.lit("," * (n - 1)))
+        .when(commas == n - 1, line)
+        .otherwise(F.array_join(F.slice(padded, 1, n), ","))
     )
 
 
