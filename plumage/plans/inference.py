@@ -199,18 +199,22 @@ def train_ensemble_per_species(
         spark, multi_target_table(checklist_lines(spark, tables_dir), targets, spec), f"{folder}/examples"
     )
 
-    def one(t):
+    def one(shared, t):
         tspec = FeatureSpec(t)
-        ex = table.where(F.col(f"ok_{t}")).select(
-            "line_id", "sampling_event_id", F.col(f"label_{t}").alias("label"), "features", "is_train", "bucket"
-        )
-        ensemble = E.Ensemble(T.fit_models(ex, tspec))
+        ex = shared.where(F.col(f"ok_{t}")).withColumn("label", F.col(f"label_{t}"))
+        ensemble = E.Ensemble(E.fit_ensemble(ex, tspec))
         ensemble.save(f"{folder}/species={t}/models")
-        acc = V.accuracy(ensemble.transform(T.validation_rows(ex, tspec))).first()
+        val = M.with_vectors(table.where(F.col(f"ok_{t}") & ~F.col("is_train")), tspec).withColumn(
+            "label", F.col(f"label_{t}")
+        )
+        acc = V.accuracy(ensemble.transform(val)).first()
         return (t, acc["rows"], acc["correct"], acc["accuracy"])
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = list(pool.map(one, targets))
+    # One cached copy of the features and every target's label serves all
+    # the fits; each target only filters it.
+    with T.cached(M.with_vectors(table, spec)) as shared:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            results = list(pool.map(lambda t: one(shared, t), targets))
     names = read_table(spark, tables_dir, FIELD_DICTIONARY).select(
         F.col("position").cast("int").alias("position"), F.col("name").alias("species")
     )
