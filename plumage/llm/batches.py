@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 # Text handled at once inside a task; bounds a Python worker's memory
 # whatever the size of the batches that Spark sends.
@@ -35,3 +37,9 @@ def record_batch(names: str, *columns) -> pa.RecordBatch:
     """A batch from space-separated column names and their arrays."""
     arrays = [c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for c in columns]
     return pa.RecordBatch.from_arrays(arrays, names=names.split())
+
+
+def at_most_each(rows: DataFrame, label: str, most: int, *order: str) -> DataFrame:
+    """At most ``most`` rows of each value of ``label``, picked by a hash of the ``order`` columns."""
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(*order), *order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")

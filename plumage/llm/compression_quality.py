@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumage.llm.batches import record_batch, text_slices
+from plumage.llm.batches import at_most_each, record_batch, text_slices
 
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 64 << 10
@@ -96,14 +96,12 @@ def fit(labelled: DataFrame, max_rows: int = 3000) -> QualityModel:
     """Fit on rows with ``text`` and ``label`` (1 good, 0 bad).
 
     At most ``max_rows`` rows of each class are used, picked by a hash of their
-    text; every second one trains the dictionaries, the others the curve.
+    text, so prefilter a large table to about as many; every second one trains the dictionaries, the others the curve.
     Without rows of both classes the model calls every text good.
     """
-    rows = labelled.where("text IS NOT NULL AND label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("h"))
-    sample = {}
-    for label in (0, 1):
-        chosen = rows.where(F.col("label") == label).orderBy("h", F.length("text")).limit(max_rows).toArrow()
-        sample[label] = chosen.column("text").to_pylist()
+    rows = labelled.where("text IS NOT NULL AND label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"))
+    chosen = at_most_each(rows, "label", max_rows, "text").toArrow().to_pylist()
+    sample = {label: sorted(r["text"] for r in chosen if r["label"] == label) for label in (0, 1)}
     if min(map(len, sample.values())) < 2:
         return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, 1.0)
     model = QualityModel(dictionary_of(sample[1][::2]), dictionary_of(sample[0][::2]), 0.0, 0.0)
@@ -126,3 +124,16 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
     return columns.mapInArrow(run, "doc_id long, difference double, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose score is at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = shared.value.compressors()
+        for part in text_slices(batches):
+            x = np.array([difference(t or "", *pair) for t in part.column("text").to_pylist()])
+            yield part.filter(pa.array(probability(x, shared.value.slope, shared.value.offset) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -3,7 +3,8 @@
 The benchmark items form a BM25 inverted index; every passage of every document
 is a query.  Scores are shares of what an item scores against itself, so one
 threshold serves short and long items, and block-max WAND retrieves all items
-above it while skipping those that cannot reach it.  An item that is found
+above it: blocks of items whose best scores for the passage's words do not add
+up to the threshold are skipped, and so are items within the other blocks.  An item that is found
 counts only if both its question and its answer overlap with the passage.
 
 An item's answer is its last sentence, or the last quarter of its words where
@@ -23,6 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from plumage.llm.batches import record_batch, text_slices
 
 WORDS = re.compile(r"\w+")
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-BLOCK = 32
+BLOCK = 4
 GRAM = 3
 
 
@@ -62,88 +64,73 @@ class ItemIndex:
         self.longest = max(lengths, default=0)
         usual = sum(lengths) / max(1, len(lengths))
         rows = Counter(word for c in counts for word in c)
-        postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        # Per word and block of neighbouring items: the scores in it, by item.
+        blocks: dict[str, dict[int, list[tuple[int, float]]]] = defaultdict(lambda: defaultdict(list))
         for item, (c, length) in enumerate(zip(counts, lengths)):
             damp = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / usual)
             scores = {w: np.log1p((len(parts) - rows[w] + 0.5) / (rows[w] + 0.5)) * n * (SATURATION + 1) / (n + damp) for w, n in c.items()}
             whole = sum(scores.values())
             for word, value in scores.items():
-                postings[word].append((item, value / whole))
-        self.terms = {word: i for i, word in enumerate(postings)}
-        self.postings = list(postings.values())
-        self.blocks = [[max(s for _, s in p[i : i + BLOCK]) for i in range(0, len(p), BLOCK)] for p in self.postings]
-        self.most = np.array([0.0] + [max(b) for b in self.blocks])  # by term + 1: 0 is a word of no item
-        # The most widespread words, as far as no item gets a third of its score
-        # from them: the other words must make up the rest of a threshold.
-        self.rare = self.most.copy()
-        shared = np.zeros(len(parts))
-        self.widespread = 0.0
-        for term in sorted(range(len(self.postings)), key=lambda t: -len(self.postings[t])):
-            for item, value in self.postings[term]:
-                shared[item] += value
-            if shared.max() > 1 / 3:
-                break
-            self.rare[term + 1] = 0.0
-            self.widespread = float(shared.max())
-
-    def retrieve(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """All items that share at least ``threshold`` of their own score with the terms."""
-        cursors = [[self.postings[t][0][0], 0, t] for t in terms]  # item, place, term
+                blocks[word][item // BLOCK].append((item, value / whole))
+        self.terms = {word: i for i, word in enumerate(blocks)}
+        self.postings = [dict(found) for found in blocks.values()]
+        self.first = np.cumsum([0] + [len(found) for found in self.postings])
+        self.block = np.array([b for found in self.postings for b in found], np.int64)
+        self.most = np.array([max(s for _, s in held) for found in self.postings for held in found.values()])
+
+    def retrieve(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """All items that share at least ``threshold`` of their own score with the terms.
+
+        Only blocks whose largest scores reach the threshold together are read.
+        """
+        if not len(terms):
+            return []
+        counts = self.first[terms + 1] - self.first[terms]
+        places = np.repeat(self.first[terms] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        bounds = np.bincount(self.block[places], self.most[places])
+        return [hit for block in np.flatnonzero(bounds >= threshold) for hit in self.scan(int(block), terms, threshold)]
+
+    def scan(self, block: int, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """WAND over one block: step to the first item that the lists up to it can lift to the threshold."""
+        lists = [held for t in terms.tolist() if (held := self.postings[t].get(block))]
+        bounds = [max(s for _, s in held) for held in lists]
+        cursors = [[held[0][0], 0, k] for k, held in enumerate(lists)]  # item, place, list
         found = []
         while cursors:
             cursors.sort()
-            bound = 0.0
-            for pivot, (item, _, term) in enumerate(cursors):
-                bound += self.most[term + 1]
-                if bound >= threshold:
+            reach, pivot = 0.0, None
+            for item, _, k in cursors:
+                reach += bounds[k]
+                if reach >= threshold:
+                    pivot = item
                     break
-            else:
+            if pivot is None:
                 break
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
-                pivot += 1
-            front = cursors[: pivot + 1]
-            for cursor in front:
-                self.advance(cursor, item)
-            if sum(self.blocks[c[2]][c[1] // BLOCK] for c in front if c[1] >= 0) >= threshold:
-                score = sum(self.postings[c[2]][c[1]][1] for c in front if c[1] >= 0 and c[0] == item)
+            target = pivot
+            if cursors[0][0] == pivot:
+                score = sum(lists[k][place][1] for item, place, k in cursors if item == pivot)
                 if score >= threshold:
-                    found.append((item, score))
-                target = item + 1
-            else:  # none up to where the first of these blocks ends, or the next list begins
-                ends = [self.postings[c[2]][min(len(self.postings[c[2]]), (c[1] // BLOCK + 1) * BLOCK) - 1][0] + 1 for c in front if c[1] >= 0]
-                target = max(item + 1, min(ends + [c[0] for c in cursors[pivot + 1 : pivot + 2]]))
-            for cursor in front:
-                self.advance(cursor, target)
-            cursors = [c for c in cursors if c[1] >= 0]
+                    found.append((pivot, score))
+                target = pivot + 1
+            for cursor in cursors:
+                held = lists[cursor[2]]
+                while cursor[0] < target:
+                    cursor[1] += 1
+                    cursor[0] = held[cursor[1]][0] if cursor[1] < len(held) else len(self.ids)
+            cursors = [c for c in cursors if c[0] < len(self.ids)]
         return found
 
-    def advance(self, cursor: list[int], item: int) -> None:
-        """Move to the first posting at ``item`` or beyond; place -1 is the end."""
-        if cursor[1] < 0 or cursor[0] >= item:
-            return
-        postings, place = self.postings[cursor[2]], cursor[1]
-        while place < len(postings) and postings[place][0] < item:
-            at_block_end = place % BLOCK == 0 and place + BLOCK < len(postings) and postings[place + BLOCK][0] <= item
-            place += BLOCK if at_block_end else 1
-        cursor[:2] = (postings[place][0], place) if place < len(postings) else (len(self.ids), -1)
-
     def search(self, text: str | None, threshold: float, overlap: float) -> dict[int, tuple[float, float, float]]:
         """Items held by a text: their best score, question overlap and answer overlap."""
         words = WORDS.findall((text or "").lower())
         terms = np.fromiter((self.terms.get(w, -1) for w in words), np.int64, len(words))
         step = max(64, self.longest)
-        reach = np.concatenate([[0.0], np.cumsum(self.rare[terms + 1])])
         starts = np.arange(0, max(1, len(words) - step), step)
         ends = np.minimum(starts + 2 * step, len(words))
         found: dict[int, tuple[float, float, float]] = {}
         for start, end in zip(starts, ends):
-            if reach[end] - reach[start] < threshold - self.widespread - 1e-9:
-                continue
             own = np.unique(terms[start:end])
-            own = own[own >= 0]
-            if self.rare[own + 1].sum() < threshold - self.widespread - 1e-9:
-                continue
-            hits = self.retrieve(own.tolist(), threshold)
+            hits = self.retrieve(own[own >= 0], threshold)
             held = grams(words[start:end]) if hits else set()
             for item, score in hits:
                 shares = []
@@ -159,22 +146,27 @@ class ItemIndex:
         return found
 
 
+def indexes_of(items: DataFrame, index_items: int) -> list[Broadcast[ItemIndex]]:
+    """Indexes of about ``index_items`` items each, sent to the executors."""
+    usable = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    count = max(1, -(-usable.count() // index_items))
+    found = []
+    for k in range(count):
+        part = usable.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k).toArrow()
+        found.append(items.sparkSession.sparkContext.broadcast(ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist())))
+    return found
+
+
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6, index_items: int = 20_000) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap`` of all finds.
 
     ``items`` has ``item_id`` and ``text``.  An index holds about
     ``index_items`` items; a larger benchmark is searched with several.
     """
-    spark = docs.sparkSession
-    usable = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    indexes = max(1, -(-usable.count() // index_items))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
 
-    def found_with(k: int) -> DataFrame:
-        part = usable.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == k).toArrow()
-        shared = spark.sparkContext.broadcast(ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist()))
-
+    def found_with(shared: Broadcast[ItemIndex]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for rows in text_slices(batches):
@@ -185,4 +177,17 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
 
         return columns.mapInArrow(run, schema)
 
-    return reduce(DataFrame.unionByName, map(found_with, range(indexes)))
+    return reduce(DataFrame.unionByName, map(found_with, indexes_of(items, index_items)))
+
+
+def without_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6, index_items: int = 20_000) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, that hold none of the items."""
+
+    def clean_of(rows: DataFrame, shared: Broadcast[ItemIndex]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in text_slices(batches):
+                yield part.filter(pa.array([not shared.value.search(text, threshold, overlap) for text in part.column("text").to_pylist()]))
+
+        return rows.mapInArrow(run, rows.schema)
+
+    return reduce(clean_of, indexes_of(items, index_items), docs)

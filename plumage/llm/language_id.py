@@ -18,9 +18,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from plumage.llm.batches import record_batch, text_slices
+from plumage.llm.batches import at_most_each, record_batch, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -102,20 +101,18 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
-def fit(labelled: DataFrame, max_rows: int = 6000) -> LanguageModel:
+def fit(labelled: DataFrame, rows_each: int = 1500) -> LanguageModel:
     """Fit on rows with ``text`` and ``lang``.
 
-    At most ``max_rows`` rows are used, spread evenly over the languages and
-    picked by a hash of their text; every fifth one only sets the temperature.
+    At most ``rows_each`` rows of each language are used, picked by a hash of
+    their text, so prefilter a large table to about as many.  Every fifth row
+    only sets the temperature.
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    languages = sorted(r["lang"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(500).collect())
-    rows, labels = [], []
-    for k, lang in enumerate(languages):
-        chosen = usable.where(F.col("lang") == lang).orderBy(F.xxhash64("text"), F.length("text")).limit(max(20, max_rows // len(languages))).toArrow()
-        found = [x for x in map(shares, chosen.column("text").to_pylist()) if len(x[0])]
-        rows += found
-        labels += [k] * len(found)
+    chosen = sorted((r["lang"], r["text"]) for r in at_most_each(usable, "lang", rows_each, "text").toArrow().to_pylist())
+    found = [(lang, x) for lang, x in ((lang, shares(text)) for lang, text in chosen) if len(x[0])]
+    languages = sorted({lang for lang, _ in found})
+    rows, labels = [x for _, x in found], [languages.index(lang) for lang, _ in found]
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0)
     y = np.array(labels)
