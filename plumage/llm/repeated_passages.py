@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from plumage.llm.batches import record_batch, text_slices
 from plumage.llm.word_digests import OTHER_STEP, STEP, digests, mix, sequence_digests, split_words
 
-SLICE = 4 << 20
+SLICE = 8 << 20
 NONE = np.iinfo(np.int64).max
 
 
@@ -74,16 +74,10 @@ def super_kmers(texts: list[str | None], window: int) -> tuple[list[bytes], np.n
     return words, found, rows
 
 
-def run_digests(found: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
-    """A digest of the words of each super-k-mer."""
-    mixed = mix(found)
-    powers = np.ones(len(found) + 1, np.uint64)
-    np.multiply.accumulate(np.full(len(found), STEP), out=powers[1:])
-    inverse = np.ones(len(found) + 1, np.uint64)
-    np.multiply.accumulate(np.full(len(found), np.uint64(pow(int(STEP), -1, 1 << 64))), out=inverse[1:])
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed * powers[:-1], dtype=np.uint64)])
-    begin, end = rows[:, 2], rows[:, 2] + rows[:, 3] + window - 1
-    return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64)).view(np.int64)
+def run_digests(windows: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A digest of each super-k-mer, from the digests of its windows."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(windows, dtype=np.uint64)])
+    return mix(sums[begin + counts] - sums[begin] + counts.astype(np.uint64)).view(np.int64)
 
 
 def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -100,7 +94,7 @@ def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             words, found, rows = super_kmers(part.column("text").to_pylist(), window)
             if not len(rows):
                 continue
-            runs, holders = run_digests(found, rows, window), ids[rows[:, 0]]
+            runs, holders = run_digests(sequence_digests(found, window), rows[:, 2], rows[:, 3]), ids[rows[:, 0]]
             order = np.lexsort((holders, runs))
             new = np.append(True, runs[order][1:] != runs[order][:-1])
             first = np.flatnonzero(new)
@@ -125,15 +119,14 @@ def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                 counts, least, most = np.frombuffer(expand(numbers.as_py()), np.int64).reshape(3, -1)
                 found = digests(expand(text.as_py()).split())
                 begin = np.cumsum(counts + window - 1) - counts - window + 1
-                rows = np.stack([begin, begin, begin, counts], 1)
                 at = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                own = [sequence_digests(found, window, step)[at] for step in (STEP, OTHER_STEP)]
-                parts.append((*own, np.repeat(least, counts), np.repeat(most, counts), run_digests(found, rows, window), counts))
+                one, two = (sequence_digests(found, window, step) for step in (STEP, OTHER_STEP))
+                parts.append((one[at], two[at], np.repeat(least, counts), np.repeat(most, counts), run_digests(one, begin, counts), counts))
         if not parts:
             return
         one, two, least, most, runs, counts = map(np.concatenate, zip(*parts))
         del parts
-        order = np.lexsort((two, one))
+        order = np.argsort(one)
         one, two = one[order], two[order]
         first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])))
         lowest = np.minimum.reduceat(least[order], first)
@@ -151,43 +144,44 @@ def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
 
 
 def removed_ranges(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """``doc_id`` and ``ranges``: packed pairs of first word and end of what is removed."""
+    """``doc_id`` and ``ranges``: ``begin`` and ``end`` of the runs of words to remove."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, max_bytes=SLICE):
             _, found, rows = super_kmers(part.column("text").to_pylist(), window)
             if len(rows):
-                yield record_batch("run windows doc_id at", run_digests(found, rows, window), rows[:, 3], part.column("doc_id").to_numpy()[rows[:, 0]], rows[:, 1].astype(np.int32))
+                yield record_batch("run windows doc_id at", run_digests(sequence_digests(found, window), rows[:, 2], rows[:, 3]), rows[:, 3], part.column("doc_id").to_numpy()[rows[:, 0]], rows[:, 1].astype(np.int32))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, ranges = [], []
-            for doc_id, at, holders in zip(batch.column("doc_id").to_pylist(), batch.column("at").to_pylist(), batch.column("holders").to_pylist()):
-                hit = np.flatnonzero(np.frombuffer(holders, np.int64) < doc_id)
-                if len(hit):
-                    breaks = np.flatnonzero(np.diff(hit) > window)
-                    begin, end = hit[np.append(0, breaks + 1)], hit[np.append(breaks, len(hit) - 1)] + window
-                    ids.append(doc_id)
-                    ranges.append((np.stack([begin, end], 1) + at).astype(np.int32).tobytes())
-            yield record_batch("doc_id ranges", pa.array(ids, pa.int64()), pa.array(ranges, pa.binary()))
+            if not batch.num_rows:
+                continue
+            counts, ids, at = (batch.column(c).to_numpy() for c in ("windows", "doc_id", "at"))
+            row = np.repeat(np.arange(len(counts)), counts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + at[row]
+            hit = np.flatnonzero(np.frombuffer(b"".join(batch.column("holders").to_pylist()), np.int64) < ids[row])
+            row, place = row[hit], place[hit]
+            first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(place) != 1))[: len(row)])
+            last = np.append(first[1:], len(row))[: len(first)] - 1
+            yield record_batch("doc_id begin end", ids[row[first]], place[first].astype(np.int32), (place[last] + window).astype(np.int32))
 
     placed = docs.mapInArrow(places, "run long, windows long, doc_id long, at int")
-    met = placed.join(first_holders(docs, window, buckets), ["run", "windows"]).select("doc_id", "at", "holders")
-    return met.mapInArrow(cut, "doc_id long, ranges binary").groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges"))
+    met = placed.join(first_holders(docs, window, buckets), ["run", "windows"]).select("windows", "doc_id", "at", "holders")
+    ranges = met.mapInArrow(cut, "doc_id long, begin int, end int")
+    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
 
-def left_words(words: list[bytes], ranges: list[bytes]) -> list[bytes]:
-    """The words outside the packed ranges."""
+def left_words(words: list[bytes], ranges: list[dict[str, int]]) -> list[bytes]:
+    """The words outside the ranges."""
     gone = np.zeros(len(words) + 1, np.int64)
-    begin, end = np.frombuffer(b"".join(ranges), np.int32).reshape(-1, 2).T
-    np.add.at(gone, begin, 1)
-    np.add.at(gone, end, -1)
+    np.add.at(gone, [r["begin"] for r in ranges], 1)
+    np.add.at(gone, [r["end"] for r in ranges], -1)
     return [words[i] for i in np.flatnonzero(np.cumsum(gone)[:-1] == 0).tolist()]
 
 
 def with_ranges(docs: DataFrame, window: int) -> DataFrame:
     """``docs`` with what is to be removed from each in the column ``removed_ranges``."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
     ranges = removed_ranges(compared, window, buckets).toDF("removed_from", "removed_ranges")
     return docs.join(ranges, docs["doc_id"] == ranges["removed_from"], "left").drop(ranges["removed_from"])
