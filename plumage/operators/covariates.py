@@ -47,7 +47,10 @@ def block_records(block_lines: DataFrame) -> DataFrame:
 
 
 def _fixed_width(line: Column, n: int) -> Column:
-    """Exactly ``n`` comma-separated fields of ``line``: cut or padded with empty fields.
+    """Exactly ``n`` comma-separated fields of ``line``, padded with empty fields.
+
+    Empty fields beyond the last are left off; a value there fails the job
+    rather than being lost.
 
     A NULL line gives ``n`` empty fields.  A line that already has ``n``
     fields (the usual case) is kept as it is; only the others are split and
@@ -59,6 +62,7 @@ def _fixed_width(line: Column, n: int) -> Column:
     return (
         F.when(line.isNull(), F.lit("," * (n - 1)))
         .when(commas == n - 1, line)
+        .when(F.array_join(F.slice(padded, n + 1, F.greatest(F.lit(1), F.size(padded))), "") != "", F.raise_error(F.concat(F.lit(f"more than {n} fields: "), F.left(line, F.lit(80)))))
         .otherwise(F.array_join(F.slice(padded, 1, n), ","))
     )
 

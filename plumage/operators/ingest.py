@@ -35,12 +35,22 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 
 def _numbers_ok():
-    checks = [F.coalesce(is_decimal(F.col(c)), F.lit(False)) for c in ("latitude", "longitude", "year", "day")]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    year = F.when(ok, F.col("year").cast("double"))
-    return ok & (year >= 1) & (year <= 9999)
+    ok = F.lit(True)
+    for c in ("latitude", "longitude", "year", "day"):
+        ok = ok & F.coalesce(is_decimal(F.col(c)), F.lit(False))
+    return ok
+
+
+def _observation_date():
+    """The date of YEAR and day of the year, NULL where the numbers name no date.
+
+    Both are compared as doubles before any narrowing cast, so huge or
+    infinite numbers cannot overflow.
+    """
+    year, day = F.col("year").cast("double"), F.col("day").cast("double")
+    valid = (year >= 1) & (year < 10000) & day.between(1, 366)
+    first = F.make_date(F.when(valid, year).cast("int"), F.lit(1), F.lit(1))
+    return F.date_add(first, F.when(valid, day).cast("int") - 1)
 
 
 def parse_checklist_facts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,18 +59,17 @@ def parse_checklist_facts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A data line is kept when its field count, after dropping trailing empty
     fields, is that of a complete record (953, 1016 or 1657) and its
     latitude, longitude, year and day are numbers.  Others are quarantined
-    with reason 'field_count' or 'bad_number'.
+    with reason 'field_count' or 'bad_number'.  Numbers that name no date
+    leave ``obs_date`` NULL.
     """
     p = _parsed(lines)
     count_ok = F.col("n_fields").isin(*COMPLETE_FIELD_COUNTS)
     numbers_ok = _numbers_ok()
     reason = F.when(~count_ok, "field_count").when(~numbers_ok, "bad_number")
     p = p.withColumn("reason", reason)
-    year = F.col("year").cast("double").cast("int")
-    day = F.floor(F.col("day").cast("double")).cast("int")
     facts = p.where(F.col("reason").isNull()).select(
         "line_id", "source_file", "received_at", "sampling_event_id", "loc_id",
-        F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1).alias("obs_date"),
+        _observation_date().alias("obs_date"),
         "observer_id", "count_type", F.col("n_fields").cast("int").alias("n_fields"),
         (~F.col("source_file").contains("/unlabeled/")).alias("labeled"),
     )
@@ -79,14 +88,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # the month's first day.  A daily load touches one or two partitions.
 ARRIVAL_PARTITION = "received_month"
 
-# Salt values per month when writing, so a month holding much of a load is
-# still written by many tasks.
-WRITE_SALTS = 16
-
-# Largest number of arrival months one load may touch; their list is inlined
-# into the partition filter.
-MAX_LOAD_DATES = 100_000
-
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "line_id") -> DataFrame:
     """Append rows whose key the table at ``path`` lacks; return the whole table.
@@ -99,18 +100,11 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "line
     arrived = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
     rows = rows.withColumn(ARRIVAL_PARTITION, F.trunc(arrived, "month"))
     if _exists(spark, path):
-        dates = [r[0] for r in rows.select(ARRIVAL_PARTITION).distinct().limit(MAX_LOAD_DATES + 1).collect()]
-        if len(dates) > MAX_LOAD_DATES:
-            raise ValueError(f"a load may span at most {MAX_LOAD_DATES} arrival months")
-        existing = (
-            spark.read.schema(rows.schema).parquet(path)
-            .where(F.col(ARRIVAL_PARTITION).isin(dates)).select(key)
-        )
+        months = rows.select(ARRIVAL_PARTITION).distinct()
+        existing = spark.read.schema(rows.schema).parquet(path).join(months, ARRIVAL_PARTITION, "left_semi").select(key)
         rows = rows.join(existing, key, "left_anti")
-    salt = F.pmod(F.xxhash64(key), F.lit(WRITE_SALTS))
-    rows.repartition(F.col(ARRIVAL_PARTITION), salt).write.mode("append").partitionBy(
-        ARRIVAL_PARTITION
-    ).parquet(path)
+    # Spark splits the months that hold much of a load over several writers.
+    rows.hint("rebalance", F.col(ARRIVAL_PARTITION)).write.mode("append").partitionBy(ARRIVAL_PARTITION).parquet(path)
     # An empty load writes no data files, so the schema is given, not inferred.
     return spark.read.schema(rows.schema).parquet(path).drop(ARRIVAL_PARTITION)
 

@@ -208,7 +208,8 @@ def utc_date(ts: Column) -> Column:
 
 
 def arrival_lag_profile(facts: DataFrame) -> DataFrame:
-    """Rows and distinct events by days from observation to arrival."""
+    """Rows and distinct events by days from observation to arrival, of facts with a date."""
+    facts = facts.where(F.col("obs_date").isNotNull())
     lag = F.datediff(utc_date(F.col("received_at")), F.col("obs_date"))
     bucket = (
         F.when(lag < 0, "negative")

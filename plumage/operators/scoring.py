@@ -100,18 +100,6 @@ def pair_with_truth(submissions: DataFrame, presence: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of distinct submissions handled in one report; the list of
-# names is inlined into the plan, so it must stay small.
-MAX_SUBMISSIONS = 100_000
-
-
-def submission_names(submissions: DataFrame) -> list[str]:
-    names = [r[0] for r in submissions.select("submission").distinct().limit(MAX_SUBMISSIONS + 1).collect()]
-    if len(names) > MAX_SUBMISSIONS:
-        raise ValueError(f"more than {MAX_SUBMISSIONS} submissions; score them in groups")
-    return sorted(names)
-
-
 def check_id_alignment(submissions: DataFrame, presence: DataFrame) -> DataFrame:
     """Per submission: ids missing, extra or repeated compared with the truth.
 
@@ -119,12 +107,12 @@ def check_id_alignment(submissions: DataFrame, presence: DataFrame) -> DataFrame
     submissions that hold it, and the rest of the (small) list of submission
     names is exploded, so no submission-by-truth product is formed.
     """
-    names = submission_names(submissions)
-    all_subs = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+    all_subs = F.col("all_submissions")
+    names = submissions.agg(F.collect_set("submission").alias("all_submissions"))
     r = _two_field(result_rows(submissions)).groupBy("submission", "id").agg(
         F.count(F.lit(1)).alias("count")
     )
-    t = _two_field(truth_rows(presence)).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    t = _two_field(truth_rows(presence)).groupBy("id").agg(F.count(F.lit(1)).alias("count")).crossJoin(names)
     extra = r.join(t.select("id"), "id", "left_anti").select(
         "submission", "id", F.lit("extra").alias("problem"), "count"
     )
@@ -157,11 +145,14 @@ def _truth_table(presence: DataFrame) -> DataFrame:
 
 
 def score_all_submissions(submissions: DataFrame, presence: DataFrame) -> DataFrame:
-    """Leaderboard of every submission, with violation counts instead of failures."""
-    return score_parsed_results(result_rows(submissions), presence)
+    """Leaderboard of every submission, with violation counts instead of failures.
+
+    A submission without any result row has a row too, with NULL accuracy.
+    """
+    return score_parsed_results(result_rows(submissions), presence, submissions.select("submission").distinct())
 
 
-def score_parsed_results(parsed: DataFrame, presence: DataFrame) -> DataFrame:
+def score_parsed_results(parsed: DataFrame, presence: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """The leaderboard from result rows already parsed by ``result_rows``."""
     rows = parsed.where(~F.col("blank"))
     per_sub_bad = rows.groupBy("submission").agg(F.count_if(F.col("n_fields") != 2).alias("bad_rows"))
@@ -179,14 +170,15 @@ def score_parsed_results(parsed: DataFrame, presence: DataFrame) -> DataFrame:
         F.count_if(in_truth).alias("matched_ids"),
         F.count_if(~in_truth).alias("extra"),
     )
-    out = per_sub_bad.join(stats, "submission", "left")
+    names = parsed.select("submission").distinct() if names is None else names
+    out = names.join(per_sub_bad, "submission", "left").join(stats, "submission", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "submission",
         F.coalesce("pairs", zero).alias("pairs"),
         F.coalesce("correct", zero).alias("correct"),
         F.try_divide(F.col("correct").cast("double"), F.col("pairs").cast("double")).alias("accuracy"),
-        F.col("bad_rows").cast("bigint").alias("bad_rows"),
+        F.coalesce("bad_rows", zero).alias("bad_rows"),
         F.coalesce("duplicate_ids", zero).alias("duplicate_ids"),
         (n_truth - F.coalesce("matched_ids", zero)).alias("missing"),
         F.coalesce("extra", zero).alias("extra"),

@@ -8,7 +8,6 @@ file the scorer accepts.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,10 +112,12 @@ def write_predictions(
         F.col("sampling_event_id").alias("SAMPLING_EVENT_ID"),
         F.col("prediction").cast("int").cast("string").alias("PRESENT"),
     )
-    n = predictions.count()
-    files = max(1, math.ceil(n / rows_per_file))
-    out.repartition(files).write.mode("errorifexists").option("header", True).csv(folder)
-    return spark.read.schema("id string, value string").option("header", True).csv(folder)
+    # Ids are written exactly as they are: no quotes, no trimming, no mark for empty ones.
+    plain = {"header": True, "quote": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    sized = out.hint("rebalance").write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+    sized.options(**plain).csv(folder)
+    back = spark.read.schema("id string, value string").options(**plain).csv(folder)
+    return back.select(F.coalesce("id", F.lit("")).alias("id"), "value")
 
 
 def write_unlabeled_predictions(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumage.operators import prepare as P
 from plumage.operators import sampling as S
 from plumage.plans import duck
-from plumage.sources.tables import checklist_lines, read_compact
+from plumage.sources.tables import checklist_lines, read_for_fitting
 from plumage.sources.workspace import new_folder
 from plumage.spec import DEFAULT_TARGET, FEATURES, FeatureSpec
 
@@ -90,7 +90,7 @@ def write_examples(spark: SparkSession, examples: DataFrame, folder: str | None
     """
     folder = folder or new_folder(spark, "examples")
     examples.write.mode("errorifexists").parquet(folder)
-    return read_compact(spark, folder)
+    return read_for_fitting(spark, folder)
 
 
 def assemble_examples(

@@ -6,8 +6,6 @@ tables registered under their own names.
 
 from __future__ import annotations
 
-import hashlib
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +14,12 @@ from plumage.operators import prepare as P
 from plumage.operators import profiling as R
 from plumage.plans import duck
 from plumage.sources.tables import (
-    CHECKLIST_LINES,
     FIELD_DICTIONARY,
     checklist_lines,
     read_table,
-    spread_small,
 )
 from plumage.spec import DEFAULT_TARGET, FEATURES, SPECIES_FIRST, SPECIES_LAST, FeatureSpec
 
-# Lines the approximate species count reads, about; larger tables are sampled
-# down to roughly this many lines.
-APPROX_SAMPLE_LINES = 2_000_000
-# Below this many files a table is sampled by rows rather than by files.
-MIN_FILES_FOR_FILE_SAMPLE = 200
-
 
 def _dictionary(spark, tables_dir):
     return read_table(spark, tables_dir, FIELD_DICTIONARY)
@@ -86,27 +76,15 @@ FROM c LEFT JOIN field_dictionary d ON d.position = c.position
 """
 
 
-def approx_species_prevalence(spark: SparkSession, tables_dir: str, sample_lines: int = APPROX_SAMPLE_LINES) -> DataFrame:
-    """Species counts estimated from about ``sample_lines`` lines.
+def approx_species_prevalence(spark: SparkSession, tables_dir: str, fraction: float = 1.0) -> DataFrame:
+    """Species counts for a quick survey.
 
-    The table's row count comes from Parquet footers, without reading lines.
-    A table stored in many files is sampled by whole files, chosen by a hash
-    of their path, so only those files are read; the counts are scaled by
-    the ratio of all rows to sampled rows.  A table in few files is sampled
-    by a hash of ``line_id`` instead.  A small table is counted exactly.
+    Every line is counted, which keeps rare species within the allowed error
+    at any table size.  A caller that accepts larger errors for rare species
+    can ask for a hash sample of the lines with ``fraction``.
     """
-    table = read_table(spark, tables_dir, CHECKLIST_LINES, "line_id", "line")
-    dictionary = _dictionary(spark, tables_dir)
-    total = table.count()
-    if total <= sample_lines:
-        return R.approx_species_prevalence(spread_small(table), dictionary, 1.0)
-    files = sorted(table.inputFiles(), key=lambda f: hashlib.md5(f.encode()).hexdigest())
-    if len(files) >= MIN_FILES_FOR_FILE_SAMPLE:
-        take = max(MIN_FILES_FOR_FILE_SAMPLE // 4, math.ceil(len(files) * sample_lines / total))
-        sample = spark.read.parquet(*files[:take]).select("line_id", "line")
-        fraction = min(1.0, sample.count() / total)
-        return R.approx_species_prevalence(sample, dictionary, fraction, presampled=True)
-    return R.approx_species_prevalence(table, dictionary, sample_lines / total)
+    lines = checklist_lines(spark, tables_dir, "line_id", "line")
+    return R.approx_species_prevalence(lines, _dictionary(spark, tables_dir), fraction)
 
 
 def sentinel_profile(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:

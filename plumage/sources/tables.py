@@ -48,29 +48,18 @@ def checklist_lines(spark: SparkSession, tables_dir: str, *columns: str) -> Data
     return spread_small(df)
 
 
-# Bytes of compact rows (examples, features) per partition when a written
-# table is read back for iterative work such as model fitting.
-COMPACT_PARTITION_BYTES = 64 * 1024 * 1024
+# Setting that names the number of partitions for model fitting, and its default.
+FIT_PARTITIONS = ("spark.plumage.fitPartitions", "16")
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from file-system metadata."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+def read_for_fitting(spark: SparkSession, path: str, key: str = "line_id") -> DataFrame:
+    """Read a written table dealt out by ``key`` and sorted within partitions.
 
-
-def read_compact(spark: SparkSession, path: str, partition_bytes: int = COMPACT_PARTITION_BYTES) -> DataFrame:
-    """Read a written table with about ``partition_bytes`` per partition.
-
-    Iterative jobs (a regression runs one job per iteration) pay per task, so
-    a small table is read in few partitions; a large one keeps one partition
-    per ``partition_bytes``.
+    Bootstrap and split samples depend on which rows share a partition and on
+    their order.  Both follow from the keys here, so the same table gives the
+    same models from any number of files and cores.
     """
-    df = spark.read.parquet(path)
-    want = max(1, -(-folder_bytes(spark, path) // partition_bytes))
-    return df.coalesce(want) if df.rdd.getNumPartitions() > want else df
+    return spark.read.parquet(path).repartition(int(spark.conf.get(*FIT_PARTITIONS)), key).sortWithinPartitions(key)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,14 @@ def test_result_file_round_trip(spark):
         inference.write_predictions(preds, folder)
 
 
+def test_written_ids_are_exactly_the_predicted_ids(spark, tmp_path):
+    # Made-up ids with padding, quotes and nothing at all.
+    ids = [" S1", "S2 ", 'S"3', '"S4"', "", "S\\5"]
+    preds = spark.createDataFrame([(i, 1.0) for i in ids], "sampling_event_id string, prediction double")
+    back = inference.write_predictions(preds, str(tmp_path / "results"))
+    assert sorted(r["id"] for r in back.collect()) == sorted(ids)
+
+
 def test_per_species_rows_match_single_training(spark, tables):
     res = {r["position"]: r for r in inference.train_ensemble_per_species(spark, tables, targets=[26, 30]).collect()}
     assert set(res) == {26, 30}

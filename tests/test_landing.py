@@ -9,6 +9,7 @@ from plumage.operators import ingest as I
 from plumage.operators import prepare as P
 from plumage.plans import ingest as plans
 from plumage.sources.tables import checklist_lines, read_text_lines
+from records import lines_df, record
 
 
 def test_ingest_twice_adds_nothing(spark, tables):
@@ -73,3 +74,13 @@ def test_text_folder_gives_the_same_records(spark, tables):
     a = sorted((r["n_fields"], tuple(r["fields"])) for r in P.scan_delimited(back).collect())
     b = sorted((r["n_fields"], tuple(r["fields"])) for r in P.scan_delimited(lines).collect())
     assert a == b
+
+
+def test_numbers_that_name_no_date_leave_it_null(spark):
+    # Made-up records: YEAR is field 4, DAY field 6.
+    cases = [("2012", "100"), ("2012", "99999999999"), ("2012", "1e400"), ("2012", "-5"), ("0", "3"), ("20000", "3"), ("1e300", "3")]
+    lines = lines_df(spark, [record({4: year, 6: day}) for year, day in cases]).withColumn("received_at", F.lit("2015-01-01").cast("timestamp"))
+    facts, quarantine = I.parse_checklist_facts(lines)
+    dates = {r["line_id"]: str(r["obs_date"]) for r in facts.collect()}
+    assert dates[1] == "2012-04-09" and {v for k, v in dates.items() if k > 1} <= {"None"}
+    assert len(dates) + quarantine.count() == len(cases)

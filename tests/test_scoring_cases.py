@@ -87,3 +87,9 @@ def test_pairs_multiply_on_repeated_ids(spark):
     s, t = files(spark, ["S1,1", "S1,0"], ["S1,1"])
     pairs = C.pair_with_truth(s, t).collect()
     assert sorted(p["equal"] for p in pairs) == [False, True]
+
+
+def test_submission_with_only_a_header_is_on_the_leaderboard(spark):
+    s, t = files(spark, [], ["S1,1", "S2,0"])
+    row = C.score_all_submissions(s, t).first()
+    assert (row["submission"], row["pairs"], row["accuracy"], row["bad_rows"], row["missing"]) == ("team_a/v1", 0, None, 0, 2)

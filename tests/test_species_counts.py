@@ -32,17 +32,10 @@ def test_reports_read_only_the_columns_they_need(spark, tables):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
 
 
-def test_file_sample_reads_only_chosen_files(spark, tables, monkeypatch, tmp_path):
-    import plumage.plans.profiling as P
-
+def test_quick_survey_counts_every_line_of_many_files(spark, tables, tmp_path):
     lines = checklist_lines(spark, data_dir("sf0.1"), "line_id", "source_file", "line_no", "received_at", "line")
     folder = str(tmp_path / "many") + "/checklist_lines.parquet"
     lines.repartition(40, "line_id").write.parquet(folder)
     read_table(spark, tables, FIELD_DICTIONARY).write.parquet(str(tmp_path / "many" / "field_dictionary.parquet"))
-    monkeypatch.setattr(P, "MIN_FILES_FOR_FILE_SAMPLE", 20)
-    exact = {r["position"]: r for r in R.species_prevalence(spark.read.parquet(folder), read_table(spark, tables, FIELD_DICTIONARY)).collect()}
-    approx = {r["position"]: r for r in P.approx_species_prevalence(spark, str(tmp_path / "many"), sample_lines=4000).collect()}
-    assert set(approx) == set(exact)
-    for p, e in exact.items():
-        if e["absent"] >= 3000:
-            assert abs(approx[p]["absent"] - e["absent"]) <= 0.15 * e["absent"], p
+    exact = R.species_prevalence(spark.read.parquet(folder), read_table(spark, tables, FIELD_DICTIONARY)).collect()
+    assert sorted(plans.approx_species_prevalence(spark, str(tmp_path / "many")).collect()) == sorted(exact)
