@@ -1,14 +1,18 @@
 """Cross-entropy difference between a target domain and the whole corpus.
 
-Two bigram models, one of the target texts and one of all texts, share the same
-vocabulary, smoothing and size.  A text's score is its mean loss per token
-under the target model minus that under the background model: the lower, the
-more the text is like the target.
-
-The vocabulary holds the corpus's most frequent words; all others count as one
-unknown word.  Word pairs are counted in a table of fixed size by hash, so the
-models can be sent to every task however large the corpus is.  Counts cover
-every text.  Null and empty texts have no tokens and score 0.
+Two bigram models, one of the target texts and one of all texts, share their
+vocabulary and smoothing.  A text's score is its mean loss per token under the
+target model minus that under the background model: the lower, the more the
+text is like the target.
+
+The vocabulary holds every word that makes up at least ``WORD_SHARE`` of the
+corpus, so it has at most 1 / ``WORD_SHARE`` words; all others count as one
+unknown word.  Word pairs are counted exactly and stay in a table on the
+cluster, which grows with the corpus.  Only pairs that make up ``PAIR_SHARE`` of
+the corpus, again a bounded number, are sent to every task; a text's other pairs
+meet their counts in a join, which therefore has no hot keys.
+
+Null and empty texts have no tokens and score 0.  Repeated rows are scored each.
 """
 
 from __future__ import annotations
@@ -24,98 +28,158 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
-from plumage.llm.count_tables import corpus_counts
+from plumage.sources.workspace import new_folder
 
 WORDS = re.compile(r"\w+|[^\w\s]")
-PAIR_SLOTS = 1 << 20
-# Share of the pair model in a probability; the rest is the word's own share.
+WORD_SHARE = 1e-5
+PAIR_SHARE = 1e-6
+# Share of the pair counts in a probability; the rest is the word's own share.
 PAIR_WEIGHT = 0.7
 MAX_COUNTED = 100_000
+# Text whose pairs are counted together before they are shuffled.
+COUNTED_BYTES = 32 << 20
 
 
-def word_ids(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
-    """Ids of the words of a text; 0 is the unknown word."""
-    return np.array([vocabulary.get(w, 0) for w in WORDS.findall((text or "").lower())], np.int64)
-
-
-def pair_slots(ids: np.ndarray) -> np.ndarray:
-    """Slots of the pairs that end at each word but the first."""
-    mixed = (ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ mixed >> np.uint64(31)) % np.uint64(PAIR_SLOTS)).astype(np.int64)
+@dataclass
+class Vocabulary:
+    """Word ids from 1, 0 being the unknown word, and each one's count in both domains."""
+
+    ids: dict[str, int]
+    target: np.ndarray
+    background: np.ndarray
+
+    def pairs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all tokens laid end to end: the text, the word, and the pair with the word before (-1 for a text's first)."""
+        found = [WORDS.findall((text or "").lower()) for text in texts]
+        text_of = np.repeat(np.arange(len(texts)), [len(words) for words in found])
+        known = self.ids.get
+        ids = np.fromiter((known(word, 0) for words in found for word in words), np.int64, len(text_of))
+        pairs = np.full(len(ids), -1, np.int64)
+        follows = np.flatnonzero(text_of[1:] == text_of[:-1]) + 1
+        pairs[follows] = ids[follows - 1] * len(self.target) + ids[follows]
+        return text_of, ids, pairs
+
+    def own_shares(self) -> list[np.ndarray]:
+        """Each word's smoothed share of the target and of the background."""
+        return [(counts + 1.0) / (counts.sum() + len(counts)) for counts in (self.target, self.background)]
+
+    def gains(self, pairs: np.ndarray, in_target: np.ndarray, in_background: np.ndarray) -> list[np.ndarray]:
+        """By how much the counts of these pairs lower a token's loss, in both models."""
+        before, word = np.divmod(pairs, len(self.target))
+        found = []
+        for seen, counts, own in zip((in_target, in_background), (self.target, self.background), self.own_shares()):
+            paired = PAIR_WEIGHT * seen / np.maximum(1, counts[before])
+            found.append(np.log1p(paired / ((1 - PAIR_WEIGHT) * own[word])))
+        return found
 
 
 @dataclass
-class BigramModel:
-    """Counts of words, of words that a word follows, and of hashed pairs."""
-
-    words: np.ndarray
-    followed: np.ndarray
-    pairs: np.ndarray
+class DomainModels:
+    """Both models: the vocabulary, the gains of all pairs as a table, and those of the frequent pairs."""
 
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word after the one before it."""
-        own = (self.words[ids] + 1.0) / (self.words.sum() + len(self.words))
-        paired = np.zeros(len(ids))
-        paired[1:] = np.minimum(1, self.pairs[pair_slots(ids)] / np.maximum(1, self.followed[ids[:-1]]))
-        return -np.log(np.where(np.arange(len(ids)) == 0, own, PAIR_WEIGHT * paired + (1 - PAIR_WEIGHT) * own))
+    vocabulary: Vocabulary
+    gains: DataFrame
+    frequent: list[np.ndarray]
 
 
-def frequent_words(texts: DataFrame, size: int) -> dict[str, int]:
-    """Ids from 1 of the ``size`` most frequent words of the column ``text``."""
+def find_vocabulary(texts: DataFrame, word_share: float) -> Vocabulary:
+    """The words of ``text`` with at least ``word_share`` of all tokens, counted with and without ``is_target``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
+        target: Counter[str] = Counter()
 
         def flush() -> pa.RecordBatch:
-            found = record_batch("word n", pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64()))
+            found = record_batch("word n t", pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64()), pa.array([target[w] for w in counts], pa.int64()))
             counts.clear()
+            target.clear()
             return found
 
         for part in text_slices(batches):
-            for text in part.column("text").to_pylist():
-                counts.update(WORDS.findall((text or "").lower()))
+            for text, is_target in zip(part.column("text").to_pylist(), part.column("is_target").to_pylist()):
+                words = WORDS.findall((text or "").lower())
+                counts.update(words)
+                if is_target:
+                    target.update(words)
             if len(counts) > MAX_COUNTED:
                 yield flush()
         yield flush()
 
-    counted = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: i for i, r in enumerate(counted.orderBy(F.desc("n"), "word").limit(size).collect(), 1)}
+    path = new_folder(texts.sparkSession, "word-counts")
+    texts.mapInArrow(count, "word string, n long, t long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).write.parquet(path)
+    counted = texts.sparkSession.read.parquet(path)
+    total = counted.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
+    rows = sorted(counted.where(F.col("n") >= word_share * (total["n"] or 0)).collect())
+    background, target = (np.array([0] + [r[c] for r in rows], np.int64) for c in ("n", "t"))
+    background[0], target[0] = (total["n"] or 0) - background.sum(), (total["t"] or 0) - target.sum()
+    return Vocabulary({r["word"]: i for i, r in enumerate(rows, 1)}, target, background)
 
 
-def fit(texts: DataFrame, vocabulary_size: int = 30_000) -> tuple[dict[str, int], BigramModel, BigramModel]:
-    """Vocabulary, target model and background model from ``text`` and ``is_target``."""
-    vocabulary = frequent_words(texts, vocabulary_size)
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary) + 1
-    half = 2 * size + PAIR_SLOTS
+def fit(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> DomainModels:
+    """Models of the rows of ``text`` with ``is_target`` and of all rows.
 
-    def add(part: pa.RecordBatch, counts: np.ndarray) -> None:
-        for text, is_target in zip(part.column("text").to_pylist(), part.column("is_target").to_pylist()):
-            ids = word_ids(text, shared.value)
-            found = np.concatenate([ids, size + ids[:-1], 2 * size + pair_slots(ids)])
-            np.add.at(counts, found, 1)
-            if is_target:
-                np.add.at(counts, half + found, 1)
+    ``word_share`` sets which words the vocabulary holds; ``pair_share``, which
+    pairs every task gets, changes no score.
+    """
+    spark = texts.sparkSession
+    texts = texts.select("text", "is_target")
+    vocabulary = find_vocabulary(texts, word_share)
+    shared = spark.sparkContext.broadcast(vocabulary)
 
-    counts = corpus_counts(texts.select("text", "is_target"), 2 * half, add)
-    background, target = (BigramModel(*np.split(part, [size, 2 * size])) for part in np.split(counts, 2))
-    return vocabulary, target, background
-
-
-def score(docs: DataFrame, vocabulary: dict[str, int], target: BigramModel, background: BigramModel) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, max_bytes=COUNTED_BYTES):
+            text_of, _, pairs = shared.value.pairs(part.column("text").to_pylist())
+            is_target = np.array([bool(x) for x in part.column("is_target").to_pylist()])[text_of]
+            found, place, n = np.unique(pairs[pairs >= 0], return_inverse=True, return_counts=True)
+            yield record_batch("pair n t", found, n, np.bincount(place, is_target[pairs >= 0], len(found)).astype(np.int64))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, n, t = (batch.column(c).to_numpy() for c in ("pair", "n", "t"))
+            yield record_batch("pair n target_gain background_gain", pairs, n, *(g.astype(np.float32) for g in shared.value.gains(pairs, t, n)))
+
+    path = new_folder(spark, "pair-gains")
+    counted = texts.mapInArrow(count, "pair long, n long, t long").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    counted.mapInArrow(weigh, "pair long, n long, target_gain float, background_gain float").write.parquet(path)
+    gains = spark.read.parquet(path)
+    least = F.col("n") >= pair_share * float(vocabulary.background.sum())
+    frequent = gains.where(least).drop("n").toArrow().sort_by("pair")
+    return DomainModels(vocabulary, gains.where(~least).drop("n"), [c.to_numpy() for c in frequent.columns])
+
+
+def score(docs: DataFrame, models: DomainModels) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` for every row."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, target, background))
+    shared = docs.sparkSession.sparkContext.broadcast((models.vocabulary, models.frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, *models = shared.value
+        vocabulary, (frequent, *gains) = shared.value
+        own = [-np.log(share) for share in vocabulary.own_shares()]
         for part in text_slices(batches):
-            rows = []
-            for text in part.column("text").to_pylist():
-                ids = word_ids(text, words)
-                losses = [float(m.losses(ids).mean()) if len(ids) else 0.0 for m in models]
-                rows.append((len(ids), *losses, losses[0] - losses[1]))
-            n, *losses = zip(*rows)
-            yield record_batch("doc_id n_tokens target_loss background_loss score", part.column("doc_id"), pa.array(n, pa.int64()), *(pa.array(x, pa.float64()) for x in losses))
-
-    columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return columns.mapInArrow(run, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+            rows, count = part.column("row").to_numpy(), part.num_rows
+            text_of, ids, pairs = vocabulary.pairs(part.column("text").to_pylist())
+            place = np.searchsorted(frequent, pairs)
+            place[place == len(frequent)] = 0
+            hit = frequent[place] == pairs if len(frequent) else np.zeros(len(pairs), bool)
+            sums = []
+            for loss, gain in zip(own, gains):
+                losses = loss[ids] - np.where(pairs >= 0, np.log(1 - PAIR_WEIGHT), 0)
+                losses[hit] -= gain[place[hit]]
+                sums.append(np.bincount(text_of, losses, count))
+            n_tokens = np.bincount(text_of, minlength=count)
+            # One row for each text, under a key that no pair has, and one for each pair still to be looked up.
+            yield record_batch("pair times row doc_id n_tokens target background", -1 - rows, np.zeros(count, np.int64), rows, part.column("doc_id"), n_tokens, *sums)
+            rest = (pairs >= 0) & ~hit
+            span = len(own[0]) ** 2
+            found, times = np.unique(text_of[rest] * span + pairs[rest], return_counts=True)
+            nothing = np.zeros(len(found))
+            yield record_batch("pair times row doc_id n_tokens target background", found % span, times, rows[found // span], pa.nulls(len(found), pa.int64()), nothing.astype(np.int64), nothing, nothing)
+
+    columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text")).withColumn("row", F.monotonically_increasing_id())
+    found = columns.mapInArrow(run, "pair long, times long, row long, doc_id long, n_tokens long, target double, background double")
+
+    def loss(model: str):
+        gain = F.coalesce(F.col("times") * F.col(f"{model}_gain"), F.lit(0.0))
+        return (F.sum(F.col(model) - gain) / F.greatest(F.sum("n_tokens"), F.lit(1))).alias(f"{model}_loss")
+
+    sums = found.join(models.gains, "pair", "left").groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), loss("target"), loss("background"))
+    return sums.select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

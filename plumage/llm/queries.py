@@ -64,7 +64,7 @@ def domain_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
     good = read_table(spark, tables_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id").distinct()
     texts = docs.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    return domain_scores.score(docs, *domain_scores.fit(texts))
+    return domain_scores.score(docs, domain_scores.fit(texts))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

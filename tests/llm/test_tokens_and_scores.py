@@ -3,8 +3,10 @@
 All texts and addresses are made up for the tests.
 """
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -76,18 +78,47 @@ def test_language_on_held_out_documents(spark, tables):
 
 def test_texts_without_letters_have_no_language(spark):
     model = language_id.fit(spark.createDataFrame([("hello there", "en"), ("guten tag", "de")] * 5, "text string, lang string"))
-    docs = spark.createDataFrame([(1, None), (2, "12 !"), (3, "guten tag")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, "12 ½ !"), (3, "guten tag")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language_id.predict(docs, model).collect()} == {1: "und", 2: "und", 3: "de"}
 
 
-def test_domain_scores_rank_the_target_first(spark):
+def domain_scores_by_hand(rows, word_share):
+    texts = {i: domain_scores.WORDS.findall((text or "").lower()) for i, text, _ in rows}
+    counts = Counter(w for words in texts.values() for w in words)
+    known = {w for w, n in counts.items() if n >= word_share * counts.total()}
+    texts = {i: [w if w in known else None for w in words] for i, words in texts.items()}
+    losses = {i: [] for i in texts}
+    for chosen in ([i for i, _, is_target in rows if is_target], list(texts)):
+        own = Counter(w for i in chosen for w in texts[i])
+        pairs = Counter(p for i in chosen for p in zip(texts[i], texts[i][1:]))
+        share = {w: (own[w] + 1) / (own.total() + len(known) + 1) for w in (*known, None)}
+        for i, words in texts.items():
+            found = [share[w] for w in words[:1]]
+            found += [0.7 * pairs[v, w] / max(1, own[v]) + 0.3 * share[w] for v, w in zip(words, words[1:])]
+            losses[i].append(-sum(map(math.log, found)) / max(1, len(words)))
+    return {i: (len(texts[i]), *losses[i]) for i in texts}
+
+
+@pytest.mark.parametrize("word_share,pair_share", [(1e-5, 1e-6), (0.01, 0.02), (0.01, 1.0)])
+def test_domain_scores_match_plain_counts(spark, word_share, pair_share):
     rng = random.Random(4)
-    rows = [(i, " ".join(rng.choices(["sea", "ship", "wave"] if i % 2 else ["tax", "form", "law"], k=30)), i % 2 == 1) for i in range(60)]
-    docs = spark.createDataFrame(rows + [(99, None, False)], "doc_id long, text string, is_target boolean")
-    vocabulary, target, background = domain_scores.fit(docs)
-    assert background.words.sum() == 1800 and target.words.sum() == 900 and background.pairs.sum() == 1740
-    found = {r.doc_id: r.score for r in domain_scores.score(docs, vocabulary, target, background).collect()}
-    assert found[99] == 0 and max(found[i] for i in range(1, 60, 2)) < min(found[i] for i in range(0, 60, 2))
+    words = {True: ["sea", "ship", "wave", "tide"], False: ["tax", "form", "law", "ship"]}
+    rows = [(i, " ".join([*rng.choices(words[i % 2 == 1], k=30), f"rare{i % 9}", "Sea"]), i % 2 == 1) for i in range(60)]
+    rows += [(97, "", True), (98, "sea", None), (99, None, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    found = {r.doc_id: r for r in domain_scores.score(docs, domain_scores.fit(docs, word_share, pair_share)).collect()}
+    for i, (n, target, background) in domain_scores_by_hand(rows, word_share).items():
+        assert found[i].n_tokens == n
+        assert (found[i].target_loss, found[i].background_loss) == pytest.approx((target, background), abs=1e-5)
+    assert found[99].score == 0 and max(found[i].score for i in range(1, 60, 2)) < min(found[i].score for i in range(0, 60, 2))
+
+
+def test_domain_scores_of_new_and_of_no_documents(spark):
+    nothing = spark.createDataFrame([], "doc_id long, text string, is_target boolean")
+    models = domain_scores.fit(nothing)
+    assert domain_scores.score(nothing, models).count() == 0
+    docs = spark.createDataFrame([(1, "never seen words"), (1, "never seen words")], "doc_id long, text string")
+    assert [(r.doc_id, r.n_tokens, r.score) for r in domain_scores.score(docs, models).collect()] == [(1, 3, 0.0)] * 2
 
 
 def test_nearest_vectors_recall_and_order(spark):
