@@ -30,7 +30,7 @@ OTHER = re.compile(r"[\W\d_]+")
 def grams(text: str | None) -> np.ndarray:
     """Hashed n-grams of the text's letters; none if it has no letter."""
     letters = OTHER.sub(" ", text or "").strip().lower()
-    if not letters:
+    if not any(map(str.isalpha, letters)):
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     found = []
@@ -66,7 +66,7 @@ class LanguageModel:
         found = grams(text)
         if not len(found) or not self.languages:
             return None
-        return softmax(self.weights[found].mean(axis=0) / self.temperature)
+        return softmax(np.bincount(found, minlength=BUCKETS) @ self.weights / len(found) / self.temperature)
 
 
 def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, passes: int = 3, rate: float = 0.5, l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
