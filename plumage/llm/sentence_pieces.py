@@ -175,14 +175,15 @@ class PieceCodec:
         Texts whose words stand one space apart are encoded word by word, each
         distinct word once; in others, spaces can be part of longer pieces.
         """
-        whole = pc.match_substring_regex(texts, f"^ |  |{SPACE}")
-        plain = pc.if_else(pc.or_(whole, pc.equal(texts, "")), pa.scalar(None, texts.type), texts)
-        words = pc.split_pattern(plain, " ")
+        whole = pc.match_substring_regex(texts, f"^ |  |{SPACE}").to_numpy(zero_copy_only=False)
+        plain = np.flatnonzero(~whole & (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0))
+        words = pc.split_pattern(texts.take(pa.array(plain)), " ")
         found = words.flatten().dictionary_encode()
-        per_text = pc.fill_null(pc.list_value_length(words), 0).to_numpy().astype(np.int64)
+        per_text = np.zeros(len(texts), np.int64)
+        per_text[plain] = pc.list_value_length(words).to_numpy()
         ids = [self.packed(SPACE + word) for word in found.dictionary.to_pylist()]
         order = found.indices.to_numpy()
-        rest = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        rest = np.flatnonzero(whole)
         if len(rest):  # each counts as one more word, in its text's place
             ids += [self.packed(SPACE + texts[int(i)].as_py().replace(" ", SPACE)) for i in rest]
             places = (np.cumsum(per_text) - per_text)[rest]

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def test_pieces_equal_the_library(spark, library):
         assert found[i].decoded == library.decode(found[i].ids)
 
 
+def test_pieces_of_a_part_of_a_batch_equal_the_library(library):
+    codec, texts = sentence_pieces.PieceCodec(queries.piece_model(None)), odd_texts(300) + ["schöß ich", "é"] * 50
+    part = pa.array(texts).slice(40, 350)
+    ids, offsets = codec.encode_texts(part)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == library.encode(part.to_pylist())
+    assert codec.decode_lists(ids, offsets).to_pylist() == library.decode(library.encode(part.to_pylist()))
+
+
 def test_decoding_of_any_ids_equals_the_library(library):
     codec, rng = sentence_pieces.PieceCodec(queries.piece_model(None)), random.Random(2)
     for _ in range(2000):
