@@ -129,9 +129,9 @@ def fit(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PA
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, max_bytes=COUNTED_BYTES):
             text_of, _, pairs = shared.value.pairs(part.column("text").to_pylist())
-            is_target = np.array([bool(x) for x in part.column("is_target").to_pylist()])[text_of]
-            found, place, n = np.unique(pairs[pairs >= 0], return_inverse=True, return_counts=True)
-            yield record_batch("pair n t", found, n, np.bincount(place, is_target[pairs >= 0], len(found)).astype(np.int64))
+            is_target = np.array([bool(x) for x in part.column("is_target").to_pylist()], np.int64)[text_of]
+            found, n = np.unique((pairs * 2 + is_target)[pairs >= 0], return_counts=True)
+            yield record_batch("pair n t", found >> 1, n, n * (found & 1))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
