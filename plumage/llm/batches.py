@@ -40,6 +40,14 @@ def record_batch(names: str, *columns) -> pa.RecordBatch:
 
 
 def at_most_each(rows: DataFrame, label: str, most: int, *order: str) -> DataFrame:
-    """At most ``most`` rows of each value of ``label``, picked by a hash of the ``order`` columns."""
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(*order), *order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
+    """At most ``most`` rows of each value of ``label``, picked by a hash of the ``order`` columns.
+
+    ``label`` holds the classes of a classifier, so it has few values.  Of a
+    large class, only the lowest hashes, about four times as many as wanted,
+    are ranked: no task sorts a whole class.
+    """
+    sizes = rows.groupBy(label).agg(F.count("*").alias("_size"))
+    draw = F.xxhash64(*order)
+    place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *order))
+    low = rows.join(F.broadcast(sizes), label).where((draw / F.lit(2.0**64) + 0.5) * F.col("_size") < 4 * most)
+    return low.withColumn("_place", place).where(F.col("_place") <= most).select(*rows.columns)
