@@ -112,7 +112,7 @@ def check_id_alignment(submissions: DataFrame, presence: DataFrame) -> DataFrame
     r = _two_field(result_rows(submissions)).groupBy("submission", "id").agg(
         F.count(F.lit(1)).alias("count")
     )
-    t = _two_field(truth_rows(presence)).groupBy("id").agg(F.count(F.lit(1)).alias("count")).crossJoin(names)
+    t = _two_field(truth_rows(presence)).groupBy("id").agg(F.count(F.lit(1)).alias("count")).withColumn("all_submissions", names.scalar())
     extra = r.join(t.select("id"), "id", "left_anti").select(
         "submission", "id", F.lit("extra").alias("problem"), "count"
     )

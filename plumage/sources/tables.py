@@ -27,25 +27,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
-def spread_small(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Hash-partition ``df`` over the cluster's cores when the scan yields fewer splits.
-
-    Parsing a 5 KB record is CPU-bound, and a small table stored as one or
-    two Parquet row groups would otherwise be parsed by one or two tasks.  A
-    large table already has more splits than cores and is left untouched, so
-    no shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if key in df.columns and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def checklist_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The raw checklist lines, spread over the cores when the table is small."""
+    """The raw checklist lines."""
     cols = columns or ("line_id", "source_file", "line_no", "line")
-    df = read_table(spark, tables_dir, CHECKLIST_LINES, *cols)
-    return spread_small(df)
+    return read_table(spark, tables_dir, CHECKLIST_LINES, *cols)
 
 
 # Setting that names the number of partitions for model fitting, and its default.

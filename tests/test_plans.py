@@ -28,6 +28,6 @@ def test_plan_shape(spark, tables, job):
 
 def test_line_scans_read_few_columns(spark, tables):
     plan = profiling.species_prevalence(spark, tables)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
     plan = scoring.score_all_submissions(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan
