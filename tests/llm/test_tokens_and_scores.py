@@ -91,16 +91,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.predict(docs, model).collect()} == {1: "und", 2: "und", 3: "de"}
 
 
-def domain_scores_by_hand(rows, word_share):
+def domain_scores_by_hand(rows):
     texts = {i: domain_scores.WORDS.findall((text or "").lower()) for i, text, _ in rows}
-    counts = Counter(w for words in texts.values() for w in words)
-    known = {w for w, n in counts.items() if n >= word_share * counts.total()}
-    texts = {i: [w if w in known else None for w in words] for i, words in texts.items()}
+    known = {w for words in texts.values() for w in words}
     losses = {i: [] for i in texts}
     for chosen in ([i for i, _, is_target in rows if is_target], list(texts)):
         own = Counter(w for i in chosen for w in texts[i])
         pairs = Counter(p for i in chosen for p in zip(texts[i], texts[i][1:]))
-        share = {w: (own[w] + 1) / (own.total() + len(known) + 1) for w in (*known, None)}
+        share = {w: (own[w] + 1) / (own.total() + len(known) + 1) for w in known}
         for i, words in texts.items():
             found = [share[w] for w in words[:1]]
             found += [0.7 * pairs[v, w] / max(1, own[v]) + 0.3 * share[w] for v, w in zip(words, words[1:])]
@@ -116,12 +114,24 @@ def test_domain_scores_match_plain_counts(spark, word_share, pair_share):
     rows += [(97, "", True), (98, "sea", None), (99, None, False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
     found = {r.doc_id: r for r in domain_scores.score(docs, domain_scores.fit(docs, word_share, pair_share)).collect()}
-    for i, (n, target, background) in domain_scores_by_hand(rows, word_share).items():
+    for i, (n, target, background) in domain_scores_by_hand(rows).items():
         assert found[i].n_tokens == n
         assert (found[i].target_loss, found[i].background_loss) == pytest.approx((target, background), abs=1e-5)
     assert found[99].score == 0 and max(found[i].score for i in range(1, 60, 2)) < min(found[i].score for i in range(0, 60, 2))
 
 
+def test_domain_scores_tell_rare_words_apart(spark):
+    rows = [(i, "common words " * 500, False) for i in range(200)] + [(900, "narwhal", True), (901, "invoice", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    models = domain_scores.fit(docs, 1e-5)
+    new = spark.createDataFrame([(1, "narwhal"), (2, "invoice"), (3, "unheard"), (4, "invoice narwhal")], "doc_id long, text string")
+    found = {r.doc_id: r for r in domain_scores.score(new, models).collect()}
+    assert found[1].target_loss == pytest.approx(-math.log(2 / 6), abs=1e-5)
+    assert found[2].target_loss == found[3].target_loss == pytest.approx(-math.log(1 / 6), abs=1e-5)
+    assert found[4].target_loss == pytest.approx(-math.log(1 / 6 * 0.3 * 2 / 6) / 2, abs=1e-5)
+    assert found[2].background_loss < found[3].background_loss
+
+
 def test_domain_scores_of_new_and_of_no_documents(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, is_target boolean")
     models = domain_scores.fit(nothing)
