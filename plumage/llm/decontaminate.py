@@ -13,6 +13,7 @@ words that overlap by half and are at least twice as long as the longest item,
 so no item falls between two.
 
 Null and empty documents hold nothing; items without a word are never found.
+An item without an id is searched for like any other and reported with a null id.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def grams(words: list[str]) -> set[tuple[str, ...]]:
 class ItemIndex:
     """Postings of the items' words, in blocks that know their largest score."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
-        parts = [(i, *split_item(t)) for i, t in sorted(zip(ids, texts))]
+    def __init__(self, ids: list[int | None], texts: list[str]):
+        parts = [(i, *split_item(t)) for i, t in sorted(zip(ids, texts), key=lambda item: (item[0] is None, item[0] or 0, item[1]))]
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [p[0] for p in parts]
         self.parts = [(p[1], p[2]) for p in parts]
@@ -148,7 +149,7 @@ class ItemIndex:
 
 def indexes_of(items: DataFrame, index_items: int) -> list[Broadcast[ItemIndex]]:
     """Indexes of about ``index_items`` items each, sent to the executors."""
-    usable = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    usable = items.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     count = max(1, -(-usable.count() // index_items))
     found = []
     for k in range(count):

@@ -126,3 +126,12 @@ def test_benchmark_items_are_found_whole_only(spark):
     assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()] == [(1, 7)]
     assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items, index_items=2).collect()] == [(1, 7)]
     assert sorted(r.doc_id for r in decontaminate.without_items(docs, items).collect()) == [2, 3, 4, 5]
+
+
+def test_benchmark_items_without_an_id_are_found(spark):
+    texts = ["Which lamp burns longest at sea? The green one.", "Who mends the nets in winter? Old Marten does."]
+    docs = spark.createDataFrame([(1, f"so {texts[0]} yes"), (2, f"so {texts[1]} yes"), (3, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (4, texts[1]), (None, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()}
+    assert found == {(1, None), (2, None), (2, 4)}
+    assert [r.doc_id for r in decontaminate.without_items(docs, items).collect()] == [3]
