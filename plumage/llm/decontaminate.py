@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
+from plumage.sources.workspace import new_folder
 
 WORDS = re.compile(r"\w+")
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -52,24 +54,37 @@ def grams(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
+@dataclass
+class BenchmarkCounts:
+    """Of a whole benchmark: its items with a word, their words in all, the longest item's, and how many items hold each word."""
+
+    items: int
+    words: int
+    longest: int
+    holders: dict[str, int]
+
+
 class ItemIndex:
-    """Postings of the items' words, in blocks that know their largest score."""
+    """Postings of the items' words, in blocks that know their largest score.
+
+    An index of a part of a benchmark weighs words by the counts of the whole.
+    """
 
-    def __init__(self, ids: list[int | None], texts: list[str]):
+    def __init__(self, ids: list[int | None], texts: list[str], whole_benchmark: BenchmarkCounts | None = None):
         parts = [(i, *split_item(t)) for i, t in sorted(zip(ids, texts), key=lambda item: (item[0] is None, item[0] or 0, item[1]))]
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [p[0] for p in parts]
         self.parts = [(p[1], p[2]) for p in parts]
         counts = [Counter(question + answer) for question, answer in self.parts]
         lengths = [sum(c.values()) for c in counts]
-        self.longest = max(lengths, default=0)
-        usual = sum(lengths) / max(1, len(lengths))
-        rows = Counter(word for c in counts for word in c)
+        known = whole_benchmark or BenchmarkCounts(len(parts), sum(lengths), max(lengths, default=0), Counter(word for c in counts for word in c))
+        self.longest, rows = known.longest, known.holders
+        usual = known.words / max(1, known.items)
         # Per word and block of neighbouring items: the scores in it, by item.
         blocks: dict[str, dict[int, list[tuple[int, float]]]] = defaultdict(lambda: defaultdict(list))
         for item, (c, length) in enumerate(zip(counts, lengths)):
             damp = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / usual)
-            scores = {w: np.log1p((len(parts) - rows[w] + 0.5) / (rows[w] + 0.5)) * n * (SATURATION + 1) / (n + damp) for w, n in c.items()}
+            scores = {w: np.log1p((known.items - rows[w] + 0.5) / (rows[w] + 0.5)) * n * (SATURATION + 1) / (n + damp) for w, n in c.items()}
             whole = sum(scores.values())
             for word, value in scores.items():
                 blocks[word][item // BLOCK].append((item, value / whole))
@@ -147,14 +162,39 @@ class ItemIndex:
         return found
 
 
+def count_words(items: DataFrame) -> DataFrame:
+    """How many items hold each ``word``, and in which values of ``part``; the row of the null word sums up the items."""
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            found = []
+            for text, part in zip(rows.column("text").to_pylist(), rows.column("part").to_pylist()):
+                if words := WORDS.findall(text.lower()):
+                    found += [(None, None, len(words)), *((word, part, None) for word in set(words))]
+            if found:
+                word, part, length = zip(*found)
+                yield record_batch("word part length", pa.array(word, pa.string()), pa.array(part, pa.int64()), pa.array(length, pa.int64()))
+
+    path = new_folder(items.sparkSession, "item-words")
+    held = items.mapInArrow(words_of, "word string, part long, length long").groupBy("word")
+    held.agg(F.count("*").alias("items"), F.collect_set("part").alias("parts"), F.sum("length").alias("words"), F.max("length").alias("longest")).write.parquet(path)
+    return items.sparkSession.read.parquet(path)
+
+
 def indexes_of(items: DataFrame, index_items: int) -> list[Broadcast[ItemIndex]]:
     """Indexes of about ``index_items`` items each, sent to the executors."""
     usable = items.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     count = max(1, -(-usable.count() // index_items))
+    usable = usable.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(count)))
+    counted = count_words(usable) if count > 1 else None
+    total = counted.where("word IS NULL").first() if count > 1 else None
     found = []
     for k in range(count):
-        part = usable.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k).toArrow()
-        found.append(items.sparkSession.sparkContext.broadcast(ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist())))
+        part, known = usable.where(F.col("part") == k).toArrow(), None
+        if total:
+            holders = counted.where(F.array_contains("parts", F.lit(k).cast("long"))).select("word", "items").toArrow()
+            known = BenchmarkCounts(total["items"], total["words"], total["longest"], dict(zip(*(c.to_pylist() for c in holders.columns))))
+        found.append(items.sparkSession.sparkContext.broadcast(ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist(), known)))
     return found
 
 
@@ -162,7 +202,8 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, over
     """``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap`` of all finds.
 
     ``items`` has ``item_id`` and ``text``.  An index holds about
-    ``index_items`` items; a larger benchmark is searched with several.
+    ``index_items`` items; a larger benchmark is searched with several,
+    which changes no score.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))

@@ -135,3 +135,17 @@ def test_benchmark_items_without_an_id_are_found(spark):
     found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()}
     assert found == {(1, None), (2, None), (2, 4)}
     assert [r.doc_id for r in decontaminate.without_items(docs, items).collect()] == [3]
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    rng = random.Random(8)
+    words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(400)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([8, 12, 90])))) for i in range(40)]
+    docs = [(i, " ".join(w for w in text.split() if rng.random() < 0.93)) for i, text in items]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    one, several = (
+        {(r.doc_id, r.item_id): (r.score, r.question_overlap, r.answer_overlap) for r in decontaminate.contaminated(docs, items, overlap=0.3, index_items=n).collect()}
+        for n in (100, 9)
+    )
+    assert one.keys() == several.keys() and any(score < 0.95 for score, _, _ in one.values())
+    assert all(several[k] == pytest.approx(v) for k, v in one.items())
