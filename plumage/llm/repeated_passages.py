@@ -32,6 +32,7 @@ from plumage.llm.word_digests import OTHER_STEP, STEP, digests, mix, sequence_di
 
 SLICE = 8 << 20
 NONE = np.iinfo(np.int64).max
+INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -75,9 +76,14 @@ def super_kmers(texts: list[str | None], window: int) -> tuple[list[bytes], np.n
 
 
 def run_digests(windows: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A digest of each super-k-mer, from the digests of its windows."""
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(windows, dtype=np.uint64)])
-    return mix(sums[begin + counts] - sums[begin] + counts.astype(np.uint64)).view(np.int64)
+    """A digest of each super-k-mer, from the digests of its windows in their order.
+
+    Each window is weighed by a power of ``STEP`` for its place; dividing by the
+    power of the first place makes equal super-k-mers equal wherever they stand.
+    """
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(windows), x, np.uint64)), dtype=np.uint64) for x in (STEP, INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(windows * powers[:-1], dtype=np.uint64))
+    return mix((sums[begin + counts] - sums[begin]) * inverses[begin] + counts.astype(np.uint64)).view(np.int64)
 
 
 def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:

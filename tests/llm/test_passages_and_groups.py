@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import random
 import re
 
+import numpy as np
 import pytest
 
 from plumage.llm import decontaminate, repeated_passages, similar_documents
@@ -55,6 +56,21 @@ def test_repeated_passages_match_a_plain_search(spark, window):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == kept_by_hand(rows, window)
 
 
+def test_runs_of_the_same_windows_in_another_order_differ():
+    a, b, c = np.array([11, 2**63 + 5, 77], np.uint64)
+    windows = np.array([a, b, a, b, a, c, a, b, a, b], np.uint64)
+    one, turned, again = repeated_passages.run_digests(windows, np.array([0, 1, 6]), np.array([4, 4, 4]))
+    assert one == again and one != turned
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_passages_that_repeat_in_themselves(spark, order):
+    rows = [(1, "a b c a b", ""), (5, "a b c a b c a", ""), (9, "b c a b c a b", "")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows[::order], 3), SCHEMA)
+    found = repeated_passages.without_repeats(docs, 5).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == kept_by_hand(rows, 5)
+
+
 def test_cut_keeps_columns_and_untouched_texts(spark):
     long = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(1, f"{long}\n x", "a"), (2, f"y  {long} z", None), (3, None, "c")], "doc_id long, text string, source string")
@@ -102,8 +118,6 @@ def test_empty_tables(spark):
 
 
 def test_retrieval_finds_every_item_above_the_threshold():
-    import numpy as np
-
     rng = random.Random(5)
     words = [f"w{i}" for i in range(80)]
     index = decontaminate.ItemIndex(list(range(50)), [" ".join(rng.choices(words, k=12)) for _ in range(50)])
