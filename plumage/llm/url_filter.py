@@ -40,8 +40,8 @@ bets-now.example/odds freebets.example/en/win sport-bets.example/ betting-tips.e
 cheap-meds.example/buy pills-online.example/en/order diet-pills.example/ buy-pills.example/shop cheap-watches.example/
 ads-server.example/click trackads.example/pixel ad-track.example/banner banner-ads.example/en/t tracking.example/ads
 win-money.example/now win-prizes.example/claim free-money.example/ free-prizes.example/en/win jackpot-wins.example/
-www.casino-bonus.example/en/12.html m.casino-win.example/en/4000 blog.free-casino.example/fr/77 www.ads-online.example/de/5
-m.adult-chat.example/en/310 www.adult-videos.example/fr/9 blog.winning-bets.example/es/4 m.cheap-pills.example/en/88/
+www.casino-bonus.example/en/12.html blog.free-casino.example/fr/77 www.ads-online.example/de/5
+m.adult-chat.example/en/310 www.adult-videos.example/fr/9 blog.winning-bets.example/es/4
 poker-free.example/chips payday-loans.example/fast cheap-loans.example/apply xxx-videos.example/ adult-dating.example/
 """
 ORDINARY = """

@@ -171,3 +171,15 @@ def test_url_rules_and_learned_verdicts(spark):
     pages = spark.createDataFrame([(i, u[0], "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
     found = url_filter.judge(pages, queries.URL_RULES, url_filter.fit(url_filter.labelled_urls(spark)))
     assert [tuple(r)[1:] for r in found.orderBy("page_id").collect()] == [u[1:] for u in urls]
+
+
+def test_learned_verdicts_on_hosts_outside_the_examples(spark, tables):
+    def names(urls):
+        host = url_filter.host_and_path(F.col("url"))[0]
+        return {r[0] for r in urls.select(F.regexp_extract(host, r"([^.]+)\.example(?:[.]|$)", 1)).distinct().collect()} - {""}
+
+    examples, pages = url_filter.labelled_urls(spark), spark.read.parquet(f"{tables}/pages.parquet")
+    assert not names(examples) & names(pages)
+    found = url_filter.judge(pages, [], url_filter.fit(examples)).select("verdict", F.regexp_like("host", F.lit("casino|pills|bets")).alias("unwanted"))
+    right = found.groupBy("unwanted").agg(F.avg((F.col("unwanted") == (F.col("verdict") == "block")).cast("int"))).collect()
+    assert len(right) == 2 and all(share > 0.85 for _, share in right)
