@@ -79,7 +79,11 @@ def _species_counts(lines: DataFrame, first: int, last: int, markers) -> DataFra
         (F.col("i") + first).cast("int").alias("position"),
         count_class(trim_control(F.col("tok")), markers).alias("cls"),
     ).groupBy("position").pivot("cls", classes).count()
-    return counted.select("position", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in classes])
+    # Positions that no line reaches have a row of zeros.
+    positions = lines.sparkSession.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    return positions.join(F.broadcast(counted), "position", "left").select(
+        "position", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in classes]
+    )
 
 
 def _with_species_names(counts: DataFrame, dictionary: DataFrame) -> DataFrame:

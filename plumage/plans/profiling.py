@@ -70,9 +70,11 @@ c AS (
     count(*) FILTER (WHERE cls = 'invalid') AS invalid
   FROM tok GROUP BY pos
 )
-SELECT c.position, d.name AS species, present, absent, question, x, invalid,
+SELECT p.position, d.name AS species, coalesce(present, 0) AS present, coalesce(absent, 0) AS absent,
+  coalesce(question, 0) AS question, coalesce(x, 0) AS x, coalesce(invalid, 0) AS invalid,
   CASE WHEN present + absent > 0 THEN present / (present + absent) END AS positive_share
-FROM c LEFT JOIN field_dictionary d ON d.position = c.position
+FROM (SELECT CAST(unnest(range({SPECIES_FIRST}, {SPECIES_LAST + 1})) AS INTEGER) AS position) p
+LEFT JOIN c ON c.position = p.position LEFT JOIN field_dictionary d ON d.position = p.position
 """
 
 

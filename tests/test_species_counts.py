@@ -39,3 +39,13 @@ def test_quick_survey_counts_every_line_of_many_files(spark, tables, tmp_path):
     read_table(spark, tables, FIELD_DICTIONARY).write.parquet(str(tmp_path / "many" / "field_dictionary.parquet"))
     exact = R.species_prevalence(spark.read.parquet(folder), read_table(spark, tables, FIELD_DICTIONARY)).collect()
     assert sorted(plans.approx_species_prevalence(spark, str(tmp_path / "many")).collect()) == sorted(exact)
+
+
+def test_positions_that_no_line_reaches_have_zeros(spark, tables):
+    dictionary = read_table(spark, tables, FIELD_DICTIONARY)
+    lines = spark.createDataFrame([(1, ",".join(["L1", *["0"] * 18, "2", "?"]))], "line_id long, line string")
+    for found in (R.species_prevalence(lines, dictionary), R.approx_species_prevalence(lines, dictionary, 1.0)):
+        rows = {r["position"]: r for r in found.collect()}
+        assert sorted(rows) == list(range(19, 953)) and all(r["species"] for r in rows.values())
+        assert (rows[19]["present"], rows[20]["question"]) == (1, 1)
+        assert tuple(rows[21])[2:] == (0, 0, 0, 0, 0, None)
