@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.llm import compression_quality, decontaminate, domain_scores, language_id, piece_lengths
-from plumage.llm import repeated_passages, sentence_pieces, similar_documents, url_filter, vector_search
+from plumage.llm import repeated_passages, sentence_pieces, similar_documents, source_divergence, top_scores, url_filter, vector_search
 from plumage.llm.batches import at_most_each
 from plumage.sources.tables import read_table
 
@@ -117,3 +117,15 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 90 % of their word triples."""
     return similar_documents.similar_groups(read_table(spark, tables_dir, "documents", "doc_id", "text"), size=3, percent=90)
+
+
+def highest_integer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest scores of every fiftieth vector, with components in steps of 1/256."""
+    weights = F.transform("embedding", lambda x: F.floor(256 * F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x.cast("double"))))
+    rows = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding").select(F.col("vec_id").alias("id"), weights.alias("weights"))
+    return top_scores.highest_scores(rows, "id % 50 = 0", 5).withColumnRenamed("id", "vec_id")
+
+
+def source_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's wording differs from the other sources of its language, and in which terms."""
+    return source_divergence.divergence(read_table(spark, tables_dir, "documents", "lang", "source", "text"))
