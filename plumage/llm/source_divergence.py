@@ -6,11 +6,11 @@ words, in billionths.  Two sources differ by the sum over the terms of
 characteristic terms are those that it uses more than its language does, by the
 same measure.
 
-Terms are runs of letters and non-ASCII characters, with A-Z lower-cased.  Their
-texts stay where they are found: only 64-bit digests are counted and joined.
-For the digests of common terms, the first and the last text in order are
-compared; if they differ, two terms share a digest, and those terms get new ones
-before all is counted again.  Texts are joined back only for the terms reported.
+Terms are runs of letters and non-ASCII characters, with A-Z lower-cased.  Only
+their 64-bit digests are counted and joined; a task sends each text on once.  For
+the digests of common terms, the first and the last text in order are compared.
+If they differ, two terms share a digest: such terms get other digests, and all
+is counted again.  Texts are joined back only for the terms reported.
 
 Null text, language and source count as empty.  Every source that occurs is
 compared, even one without terms.  Each row is a document, repeated or not.
@@ -32,7 +32,9 @@ from plumage.sources.workspace import new_folder
 
 # A-Z to a-z, all other ASCII characters but letters to spaces.
 TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
-MAX_COUNTED = 200_000
+# Terms counted before they are sent on, and terms whose texts a task remembers to have sent.
+MAX_COUNTED = 500_000
+MAX_NAMED = 1_000_000
 BILLION = 1_000_000_000
 
 
@@ -40,17 +42,34 @@ def terms(text: str | None) -> list[bytes]:
     return text.encode().translate(TERM_BYTES).split() if text else []
 
 
-def term_counts(docs: DataFrame, digest_bits: int) -> DataFrame:
-    """``lang``, ``source``, ``digest``, ``term``, ``n`` (how often) and ``docs`` (in how many), summed within tasks only."""
-    kept_bits = np.uint64(2**digest_bits - 1)
+def term_digests(texts: list[bytes], bits: int, shared: list[np.ndarray]) -> np.ndarray:
+    """Digests of ``bits`` bits; those listed in ``shared``, one array for each attempt, are replaced by longer ones."""
+    found = digests(texts)
+    kept = (found & np.uint64(2**bits - 1)).view(np.int64)
+    for attempt, taken in enumerate(shared, 1):
+        at = np.flatnonzero(np.isin(kept, taken))
+        kept[at] = digests([b"%d %s" % (attempt, texts[i]) for i in at.tolist()]).view(np.int64)
+    return kept
+
+
+def term_counts(docs: DataFrame, digest_bits: int, shared: list[np.ndarray]) -> DataFrame:
+    """``lang``, ``source``, ``digest``, ``n`` (how often) and ``docs`` (in how many), summed within tasks only.
+
+    ``term`` is the text where a task sends it for the first time, else null.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+        named: set[bytes] = set()
 
         def flush() -> Iterator[pa.RecordBatch]:
             for (lang, source), (n, in_docs) in found.items():
                 texts = list(n)
-                yield record_batch("lang source digest term n docs", [lang] * len(n), [source] * len(n), (digests(texts) & kept_bits).view(np.int64), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n.values(), pa.int64()), pa.array([in_docs[t] for t in texts], pa.int64()))
+                new = pa.array([None if t in named else t for t in texts], pa.binary()).cast(pa.string())
+                named.update(texts)
+                yield record_batch("lang source digest term n docs", [lang] * len(n), [source] * len(n), term_digests(texts, digest_bits, shared), new, pa.array(n.values(), pa.int64()), pa.array([in_docs[t] for t in texts], pa.int64()))
+                if len(named) > MAX_NAMED:
+                    named.clear()
             found.clear()
 
         for part in text_slices(batches):
@@ -79,18 +98,19 @@ def common_terms(docs: DataFrame, least_docs: int, digest_bits: int) -> tuple[Da
     The counts have ``lang``, ``source``, ``digest``, ``n`` and ``all_n`` (in the
     whole language).
     """
-    partial = written(term_counts(docs, digest_bits), "term-counts")
+    shared: list[np.ndarray] = []
     while True:
+        partial = written(term_counts(docs, digest_bits, shared), "term-counts")
         counts = partial.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
         counts = written(counts, "source-terms")
         common = counts.groupBy("lang", "digest").agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs")
-        names = partial.select("digest", "term").join(common.select("digest").distinct(), "digest", "left_semi")
+        names = partial.where("term IS NOT NULL").select("digest", "term").join(common.select("digest").distinct(), "digest", "left_semi")
         names = written(names.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-texts")
-        shared = names.where("term <> last").select(F.col("digest").alias("shared"))
-        if shared.isEmpty():
+        # Of a billion terms, hardly one shares its 64-bit digest with another.
+        taken = names.where("term <> last").select("digest").toArrow().column("digest").to_numpy()
+        if not len(taken):
             return written(counts.join(common, ["lang", "digest"]).drop("docs"), "common-terms"), names.drop("last")
-        anew = F.when(F.col("shared").isNotNull(), F.xxhash64("term", "digest")).otherwise(F.col("digest"))
-        partial = written(partial.join(shared, F.col("digest") == F.col("shared"), "left").withColumn("digest", anew).drop("shared"), "term-counts")
+        shared.append(taken)
 
 
 def share(n: Column | str, total: str = "total", size: str = "size") -> Column:
