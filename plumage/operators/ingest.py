@@ -8,7 +8,10 @@ replaying a batch after a failure, never duplicates rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from types import MappingProxyType
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.functions.text import field_count, is_decimal, trim_control
@@ -22,8 +25,8 @@ FACT_COLUMNS = (
 QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "received_at", "reason")
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    last = max(p for p, _ in FACT_FIELDS)
+def _parsed(lines: DataFrame, extra: Mapping[str, Column], last_position: int) -> DataFrame:
+    last = max(last_position, *(p for p, _ in FACT_FIELDS))
     data = lines.where(is_data_line("line", HEADER_TOKEN)).select(
         "line_id", "source_file", "line_no", "received_at", field_count("line").alias("n_fields"), "line"
     )
@@ -31,6 +34,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return out.select(
         "line_id", "source_file", "line_no", "received_at", "n_fields",
         *[trim_control(F.get("_fields", p)).alias(n) for p, n in FACT_FIELDS],
+        *[column.alias(name) for name, column in extra.items()],
     )
 
 
@@ -53,16 +57,19 @@ def _observation_date():
     return F.date_add(first, F.when(valid, day).cast("int") - 1)
 
 
-def parse_checklist_facts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_checklist_facts(
+    lines: DataFrame, extra: Mapping[str, Column] = MappingProxyType({}), last_position: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """(facts, quarantine) from raw checklist lines.
 
     A data line is kept when its field count, after dropping trailing empty
     fields, is that of a complete record (953, 1016 or 1657) and its
     latitude, longitude, year and day are numbers.  Others are quarantined
     with reason 'field_count' or 'bad_number'.  Numbers that name no date
-    leave ``obs_date`` NULL.
+    leave ``obs_date`` NULL.  ``extra`` adds columns to the facts, computed from
+    ``_fields``, the line's fields up to ``last_position``.
     """
-    p = _parsed(lines)
+    p = _parsed(lines, extra, last_position)
     count_ok = F.col("n_fields").isin(*COMPLETE_FIELD_COUNTS)
     numbers_ok = _numbers_ok()
     reason = F.when(~count_ok, "field_count").when(~numbers_ok, "bad_number")
@@ -72,6 +79,7 @@ def parse_checklist_facts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         _observation_date().alias("obs_date"),
         "observer_id", "count_type", F.col("n_fields").cast("int").alias("n_fields"),
         (~F.col("source_file").contains("/unlabeled/")).alias("labeled"),
+        *extra,
     )
     quarantine = p.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return facts, quarantine
