@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumage.functions.text import strip_trailing_empty
 from plumage.operators.prepare import is_header
 from plumage.spec import CHECKLIST_FIELDS, CORE_FIELDS, EXTENDED_FIELDS
 
@@ -46,8 +47,8 @@ def block_records(block_lines: DataFrame) -> DataFrame:
     )
 
 
-def _fixed_width(line: Column, n: int) -> Column:
-    """Exactly ``n`` comma-separated fields of ``line``, padded with empty fields.
+def _fixed_width(line: Column, n: int, filler: str = "") -> Column:
+    """Exactly ``n`` comma-separated fields of ``line``, padded with ``filler``.
 
     Empty fields beyond the last are left off; a value there fails the job
     rather than being lost.
@@ -58,9 +59,9 @@ def _fixed_width(line: Column, n: int) -> Column:
     """
     commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
     parts = F.split(line, ",", -1)
-    padded = F.concat(parts, F.array_repeat(F.lit(""), F.greatest(F.lit(0), F.lit(n) - F.size(parts))))
+    padded = F.concat(parts, F.array_repeat(F.lit(filler), F.greatest(F.lit(0), F.lit(n) - F.size(parts))))
     return (
-        F.when(line.isNull(), F.lit("," * (n - 1)))
+        F.when(line.isNull(), F.lit(",".join([filler] * n)))
         .when(commas == n - 1, line)
         .when(F.array_join(F.slice(padded, n + 1, F.greatest(F.lit(1), F.size(padded))), "") != "", F.raise_error(F.concat(F.lit(f"more than {n} fields: "), F.left(line, F.lit(80)))))
         .otherwise(F.array_join(F.slice(padded, 1, n), ","))
@@ -72,16 +73,19 @@ class ConflictingCovariates(ValueError):
 
 
 def distinct_covariates(records: DataFrame, block: str) -> DataFrame:
-    """One line per key of a covariate block; exact repeats collapse."""
-    return records.where(F.col("block") == block).select("k0", "k1", "line").distinct()
+    """One line per key of a covariate block; exact repeats collapse.
+
+    The grouping leaves the lines dealt out by key, as the join wants them.
+    """
+    return records.where(F.col("block") == block).groupBy("k0", "k1").agg(F.first("line").alias("line"))
 
 
 def check_conflicts(records: DataFrame) -> None:
     conflicts = (
         records.where(F.col("block") != "checklists")
-        .select("block", "k0", "k1", "line").distinct()
-        .groupBy("block", "k0", "k1").count()
-        .where(F.col("count") > 1)
+        .select("block", "k0", "k1", F.md5("line").alias("text"))
+        .groupBy("block", "k0", "k1").agg(F.min("text").alias("one"), F.max("text").alias("other"))
+        .where("one <> other")
         .limit(5)
         .collect()
     )
@@ -92,20 +96,27 @@ def check_conflicts(records: DataFrame) -> None:
 
 def join_covariates(block_lines: DataFrame, check: bool = True) -> DataFrame:
     """One 1,657-field record per checklist line, with flags for each covariate side."""
+    return joined_records(block_lines, check).drop("line_id")
+
+
+def joined_records(block_lines: DataFrame, check: bool = True, filler: str = "") -> DataFrame:
+    """``join_covariates`` with the checklist line's ``line_id`` in front.
+
+    ``filler`` stands for every field that a line lacks; if it isn't empty, empty
+    fields at a line's end count as lacking.
+    """
     records = block_records(block_lines)
     if check:
         check_conflicts(records)
-    checklists = records.where(F.col("block") == "checklists").select("k0", "k1", F.col("line").alias("c"))
+    checklists = records.where(F.col("block") == "checklists").select("line_id", "k0", "k1", F.col("line").alias("c"))
     core = distinct_covariates(records, "core-covariates").withColumnRenamed("line", "core")
     ext = distinct_covariates(records, "extended-covariates").withColumnRenamed("line", "ext")
     joined = checklists.join(core, ["k0", "k1"], "left").join(ext, ["k0", "k1"], "left")
-    line = F.concat_ws(
-        ",",
-        _fixed_width(F.col("c"), CHECKLIST_FIELDS),
-        _fixed_width(F.col("core"), CORE_FIELDS),
-        _fixed_width(F.col("ext"), EXTENDED_FIELDS),
-    )
+    given = [strip_trailing_empty(c) if filler else F.col(c) for c in ("c", "core", "ext")]
+    widths = (CHECKLIST_FIELDS, CORE_FIELDS, EXTENDED_FIELDS)
+    line = F.concat_ws(",", *[_fixed_width(side, width, filler) for side, width in zip(given, widths)])
     return joined.select(
+        "line_id",
         F.col("k0").alias("sampling_event_id"),
         F.col("k1").alias("loc_id"),
         F.col("core").isNotNull().alias("has_core"),

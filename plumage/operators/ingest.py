@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.text import field_count, is_decimal, trim_control
 from plumage.operators.prepare import is_data_line, with_fields
+from plumage.sources.workspace import path_exists
 from plumage.spec import COMPLETE_FIELD_COUNTS, FACT_FIELDS, HEADER_TOKEN
 
 FACT_COLUMNS = (
@@ -85,13 +86,6 @@ def parse_checklist_facts(
     return facts, quarantine
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # Partition column of the landed tables: the UTC month the line arrived, as
 # the month's first day.  A daily load touches one or two partitions.
 ARRIVAL_PARTITION = "received_month"
@@ -107,7 +101,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "line
     """
     arrived = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
     rows = rows.withColumn(ARRIVAL_PARTITION, F.trunc(arrived, "month"))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         months = rows.select(ARRIVAL_PARTITION).distinct()
         existing = spark.read.schema(rows.schema).parquet(path).join(months, ARRIVAL_PARTITION, "left_semi").select(key)
         rows = rows.join(existing, key, "left_anti")

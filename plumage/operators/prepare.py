@@ -68,7 +68,7 @@ def drop_header_rows(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Dat
 
 
 def tokenize(
-    lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=(), keep_blank: bool = False
+    lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=(), keep_blank: bool = False, carry=()
 ) -> DataFrame:
     """Data lines with the target and feature fields pulled out by position.
 
@@ -76,7 +76,8 @@ def tokenize(
     past the last position read), ``target_raw`` and one raw column per
     feature, NULL when the line ends earlier.  Header and blank lines are left
     out.  ``extra_targets`` adds ``raw_t<p>`` for more target positions.
-    With ``keep_blank`` blank lines stay, flagged by ``blank``.
+    With ``keep_blank`` blank lines stay, flagged by ``blank``.  ``carry`` names
+    more fields to keep as stored, as (position, name) pairs.
     """
     last = max([spec.last_position, *extra_targets])
     cols = [c for c in lines.columns if c != "line"]
@@ -93,6 +94,7 @@ def tokenize(
         F.get("_fields", spec.target).alias("target_raw"),
         *[F.get("_fields", p).alias(f"raw_{name}") for p, name in spec.features],
         *[F.get("_fields", t).alias(f"raw_t{t}") for t in extra_targets],
+        *[F.get("_fields", p).alias(name) for p, name in carry],
     )
 
 
@@ -106,7 +108,7 @@ def _imputed(raw: str, markers) -> tuple[str, str]:
 
 
 def classify_lines(
-    lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=(), keep_blank: bool = False
+    lines: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=(), keep_blank: bool = False, carry=()
 ) -> DataFrame:
     """One row per data line with everything the trainer decides about it.
 
@@ -120,7 +122,7 @@ def classify_lines(
     ``reason``, ``position`` and ``value`` give the first problem that keeps
     the trainer from using the line (see ``validate_lines``).
     """
-    return classify_tokens(tokenize(lines, spec, extra_targets, keep_blank), spec, extra_targets)
+    return classify_tokens(tokenize(lines, spec, extra_targets, keep_blank, carry), spec, extra_targets)
 
 
 def classify_tokens(tok: DataFrame, spec: FeatureSpec = FeatureSpec(), extra_targets=()) -> DataFrame:

@@ -20,9 +20,11 @@ from plumage.operators import prepare as P
 from plumage.operators import profiling as R
 from plumage.operators import sampling as S
 from plumage.operators import scoring as C
+from plumage.operators.covariates import joined_records
 from plumage.plans import training as T
 from plumage.plans.prepare import write_examples
 from plumage.sources.tables import (
+    BLOCK_LINES,
     FIELD_DICTIONARY,
     PRESENCE_LINES,
     checklist_lines,
@@ -35,6 +37,8 @@ from plumage.spec import DEFAULT_TARGET, FeatureSpec
 # Rows per written result file; larger outputs are spread over more files.
 ROWS_PER_RESULT_FILE = 5_000_000
 
+ARRIVED_LINE = ("line_id", "source_file", "line_no", "received_at", "line")
+
 
 def category_check(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Adds ``category_ok``: every categorical feature is an integer code within its arity."""
@@ -65,11 +69,11 @@ def unlabeled_candidates(lines: DataFrame, spec: FeatureSpec) -> tuple[DataFrame
         F.when(F.col("reason") == "bad_feature", F.col("bad_position")).alias("position"),
     )
     good = c.where(F.col("reason").isNull()).select(
-        "line_id", "sampling_event_id", F.array(*[F.col(n) for n in spec.names]).alias("features")
+        "line_id", "received_at", "sampling_event_id", F.array(*[F.col(n) for n in spec.names]).alias("features")
     )
-    # Repeated lines of one checklist carry the same features; keep the first.
+    # Lines of one checklist may differ; the first to arrive counts.
     per_id = good.groupBy("sampling_event_id").agg(
-        F.min_by("features", "line_id").alias("features")
+        F.min_by("features", F.struct("received_at", "line_id")).alias("features")
     )
     return per_id, quarantine
 
@@ -86,13 +90,17 @@ def predict_unlabeled_with(
     """Predictions for every valid unlabeled checklist id, using saved models."""
     spec = FeatureSpec(target)
     ensemble = E.Ensemble.load(models_folder)
-    rows, quarantine = unlabeled_candidates(checklist_lines(spark, tables_dir), spec)
+    rows, quarantine = unlabeled_candidates(checklist_lines(spark, tables_dir, *ARRIVED_LINE), spec)
     quarantine.write.mode("errorifexists").parquet(quarantine_folder or new_folder(spark, "unlabeled-quarantine"))
     return predict_ids(ensemble, rows, spec)
 
 
-def predict_unlabeled(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
-    """Train and save the ensemble, then load it and predict the unlabeled checklists."""
+def predict_unlabeled(
+    spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET, models_folder: str | None = None
+) -> DataFrame:
+    """Load saved models and predict the unlabeled checklists; without ``models_folder``, train and save them first."""
+    if models_folder:
+        return predict_unlabeled_with(spark, tables_dir, models_folder, target)
     trained = T.train(spark, tables_dir, target)
     return predict_unlabeled_with(
         spark, tables_dir, trained.models_folder, target, f"{trained.folder}/unlabeled-quarantine"
@@ -233,7 +241,7 @@ def accuracy_by_arrival_month(spark: SparkSession, tables_dir: str, target: int
     checklists that arrive late, or in particular months, are predicted worse.
     """
     trained = T.train(spark, tables_dir, target, save=False)
-    lines = checklist_lines(spark, tables_dir, "line_id", "source_file", "line_no", "received_at", "line")
+    lines = checklist_lines(spark, tables_dir, *ARRIVED_LINE)
     rows, _ = unlabeled_candidates(lines, trained.spec)
     preds = predict_ids(trained.ensemble, rows, trained.spec)
     arrival = (
@@ -256,3 +264,33 @@ def accuracy_by_arrival_month(spark: SparkSession, tables_dir: str, target: int
         )
         .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")))
     )
+
+
+def predict_delivery(block_lines: DataFrame, models_folder: str, target: int = DEFAULT_TARGET, quarantine_folder: str | None = None) -> DataFrame:
+    """Predict presence for checklists delivered as separate block files, with models saved earlier.
+
+    Fields and covariate lines that are missing count as 0.  Lines that can't be
+    used go to a quarantine with a reason.  ``label`` is known where the target is.
+    """
+    spark, spec = block_lines.sparkSession, FeatureSpec(target)
+    ensemble = E.Ensemble.load(models_folder)
+    records = joined_records(block_lines, filler=spec.markers[0]).select("line_id", "line")
+    reason = F.when(~F.col("features_ok"), "bad_feature").when(~F.col("category_ok"), "category_out_of_range")
+    c = category_check(P.classify_lines(records, spec), spec).withColumn("reason", reason)
+    bad = c.where(F.col("reason").isNotNull()).select("line_id", "sampling_event_id", "reason", F.when(F.col("reason") == "bad_feature", F.col("bad_position")).alias("position"))
+    bad.write.mode("errorifexists").parquet(quarantine_folder or new_folder(spark, "delivery-quarantine"))
+    label = F.when(F.col("target_state") == "integer", F.col("label")).alias("label")
+    good = c.where(F.col("reason").isNull()).select("line_id", "sampling_event_id", label, F.array(*spec.names).alias("features"))
+    scored = ensemble.transform(M.with_vectors(good, spec))
+    return scored.select("line_id", "sampling_event_id", "label", "positive_votes", F.col("prediction").cast("int").alias("prediction"))
+
+
+def predict_new_delivery(
+    spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET, models_folder: str | None = None
+) -> DataFrame:
+    """Predict the checklists in ``block_lines`` with the models in ``models_folder``.
+
+    Without such a folder, the models are first trained on ``checklist_lines``.
+    """
+    models_folder = models_folder or T.train(spark, tables_dir, target).models_folder
+    return predict_delivery(read_table(spark, tables_dir, BLOCK_LINES), models_folder, target)

@@ -5,8 +5,9 @@ The ``*_SQL`` constants state the same results as DuckDB queries.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumage.operators import ingest as I
 from plumage.operators import profiling as R
@@ -73,21 +74,17 @@ GROUP BY line
 
 
 def merge_checklists_latest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Upsert the facts into a keyed table one arrival year at a time; return the final table."""
-    facts, _ = I.parse_checklist_facts(_lines(spark, tables_dir))
+    """Merge the lines into a table keyed by checklist; return the merged table.
+
+    ``<folder>/facts`` keeps every line once, so a delivery may be merged again.
+    The keyed table is written anew under ``<folder>/latest`` for each delivery;
+    readers of an earlier one are not disturbed.
+    """
     folder = (folder or new_folder(spark, "checklists-latest")).rstrip("/")
-    year = F.year(R.utc_date(F.col("received_at")))
-    years = sorted(r[0] for r in facts.select(year.alias("y")).distinct().collect())
-    table = None
-    for i, y in enumerate(years):
-        batch = facts.where(year == y)
-        table = I.merge_latest(table, batch)
-        path = f"{folder}/version={i}"
-        table.write.mode("errorifexists").parquet(path)
-        table = spark.read.parquet(path)
-    if table is None:
-        table = I.merge_latest(None, facts)
-    return table.select(*I.MERGED_COLUMNS)
+    facts, _ = I.parse_checklist_facts(_lines(spark, tables_dir))
+    path = f"{folder}/latest/{uuid.uuid4().hex}"
+    I.merge_latest(None, I.append_new(spark, facts, f"{folder}/facts")).write.parquet(path)
+    return spark.read.parquet(path).select(*I.MERGED_COLUMNS)
 
 
 MERGE_CHECKLISTS_LATEST_SQL = f"""

@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumage.functions.text import id_hash
 from plumage.operators import ensemble as E
 from plumage.operators import evaluate as V
 from plumage.operators import models as M
 from plumage.operators import prepare as P
 from plumage.operators import sampling as S
 from plumage.plans.prepare import write_examples
-from plumage.sources.tables import checklist_lines
+from plumage.sources.tables import checklist_lines, read_text_lines
 from plumage.sources.workspace import new_folder
 from plumage.spec import DEFAULT_TARGET, FeatureSpec
 
@@ -39,23 +41,21 @@ def training_table(
 EXAMPLE_COLUMNS = ("line_id", "sampling_event_id", "label", "features", "is_train", "bucket")
 
 
-def line_status_table(
-    spark: SparkSession, tables_dir: str, spec: FeatureSpec = FeatureSpec(), folder: str | None = None
-) -> DataFrame:
+def line_status_table(lines: DataFrame, spec: FeatureSpec = FeatureSpec(), folder: str | None = None) -> DataFrame:
     """Every non-header line with its outcome, written once and read back.
 
     One scan of the raw text yields both the training examples (``usable``)
     and the quarantine (``reason`` set), so the trainer never splits the
     records twice.
     """
-    c = P.classify_lines(checklist_lines(spark, tables_dir), spec, keep_blank=True)
+    c = P.classify_lines(lines, spec, keep_blank=True)
     usable = F.col("reason").isNull() & (F.col("target_state") == "integer")
     status = c.select(
         *P.LINE_KEYS, "reason", "position", "value", "sampling_event_id", "label",
         usable.alias("usable"),
         F.array(*[F.col(n) for n in spec.names]).alias("features"),
     )
-    return write_examples(spark, S.with_bucket(S.with_split(status)), folder)
+    return write_examples(lines.sparkSession, S.with_bucket(S.with_split(status)), folder)
 
 
 @contextmanager
@@ -187,15 +187,12 @@ def predict_random_forest_hard_vote(
 class TrainedEnsemble:
     """Result of one training run: the written examples and the fitted ensemble."""
 
-    def __init__(self, spec, table, ensemble, folder):
+    def __init__(self, spec, table, ensemble, folder, models_folder=None):
         self.spec = spec
         self.table = table
         self.ensemble = ensemble
         self.folder = folder
-
-    @property
-    def models_folder(self) -> str:
-        return f"{self.folder}/models"
+        self.models_folder = models_folder or f"{folder}/models"
 
     @property
     def quarantine_folder(self) -> str:
@@ -221,9 +218,17 @@ def train(
     ``folder`` receives ``examples/``, ``quarantine/`` and ``models/<model>/``;
     by default a fresh folder under the checkpoint folder.
     """
-    spec = FeatureSpec(target)
+    return train_on_lines(checklist_lines(spark, tables_dir), target, folder, save=save)
+
+
+def train_on_lines(
+    lines: DataFrame, target: int = DEFAULT_TARGET, folder: str | None = None, models_folder: str | None = None,
+    save: bool = True,
+) -> TrainedEnsemble:
+    """``train`` on any lines with their keys; ``models_folder`` may name another place for the models."""
+    spark, spec = lines.sparkSession, FeatureSpec(target)
     folder = (folder or new_folder(spark, f"ensemble-t{target}")).rstrip("/")
-    status = line_status_table(spark, tables_dir, spec, f"{folder}/lines")
+    status = line_status_table(lines, spec, f"{folder}/lines")
     quarantine = status.where(F.col("reason").isNotNull()).select(*P.LINE_KEYS, "reason", "position", "value")
     table = status.where(F.col("usable")).select(*EXAMPLE_COLUMNS)
     # The quarantine report does not feed the models, so it is written
@@ -231,7 +236,7 @@ def train(
     with ThreadPoolExecutor(max_workers=1) as side:
         pending = side.submit(quarantine.write.mode("errorifexists").parquet, f"{folder}/quarantine")
         ensemble = E.Ensemble(fit_models(table, spec))
-        trained = TrainedEnsemble(spec, table, ensemble, folder)
+        trained = TrainedEnsemble(spec, table, ensemble, folder, models_folder)
         if save:
             ensemble.save(trained.models_folder)
         pending.result()
@@ -362,3 +367,46 @@ def feature_importances(spark: SparkSession, tables_dir: str, target: int = DEFA
     total = sum(scaled) or 1.0
     rows += [("logistic_regression", i, n, v / total) for i, (n, v) in enumerate(zip(spec.names, scaled))]
     return spark.createDataFrame(rows, "model string, slot int, feature string, importance double")
+
+
+def train_from_files(spark: SparkSession, path: str, models_folder: str, target: int = DEFAULT_TARGET) -> DataFrame:
+    """Train on plain text files and save the four models under ``models_folder``.
+
+    ``path`` is one file or a folder.  One row: lines read, usable examples,
+    training rows, validation rows, correct ones and the accuracy.
+    """
+    lines = read_text_lines(spark, path)
+    trained = train_on_lines(lines, target, models_folder=models_folder.rstrip("/"))
+    found = V.accuracy(trained.validation()).first()
+    examples = trained.table.count()
+    row = (lines.count(), examples, examples - found["rows"], *found)
+    return spark.createDataFrame([row], "lines bigint, examples bigint, training_rows bigint, rows bigint, correct bigint, accuracy double")
+
+
+PLACE_FOLDS = 5
+LOC_ID = 1
+
+
+def validate_on_unseen_places(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
+    """Accuracy of the vote in five rounds, each on the places that the other four never saw.
+
+    A place's fold comes from a hash of its id, so no place is on both sides and
+    every example is predicted once.
+    """
+    spec = FeatureSpec(target)
+    usable = P.usable_examples(P.classify_lines(checklist_lines(spark, tables_dir), spec, carry=((LOC_ID, "loc_id"),)), spec)
+    fold = (id_hash("place:42:", F.coalesce("loc_id", F.lit(""))) % PLACE_FOLDS).cast("int")
+    examples = usable.select("line_id", "sampling_event_id", "label", "loc_id", fold.alias("fold"), F.array(*spec.names).alias("features"))
+    table = write_examples(spark, S.with_bucket(examples), None)
+    parts = []
+    with cached(_vectors(table, spec)) as shared:
+        for number in range(PLACE_FOLDS):
+            ensemble = E.Ensemble(E.fit_ensemble(shared.withColumn("is_train", F.col("fold") != number), spec))
+            parts.append(ensemble.transform(_vectors(table.where(F.col("fold") == number), spec)).select("fold", "loc_id", "label", "prediction"))
+    scored = reduce(DataFrame.union, parts).groupBy("fold").agg(
+        F.count_distinct("loc_id").alias("places"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1.0).alias("positives"), F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
+    )
+    folds = spark.range(PLACE_FOLDS).select(F.col("id").cast("int").alias("fold"))
+    counts = folds.join(scored, "fold", "left").na.fill(0)
+    return counts.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")))

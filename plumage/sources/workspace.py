@@ -32,6 +32,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Move a finished folder to ``path`` in one step, so readers never see half of it."""
+    files, target = _file_system(spark, path)
+    files.mkdirs(target.getParent())
+    if not files.rename(_file_system(spark, written)[1], target):
+        raise RuntimeError(f"cannot move {written} to {path}")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/plumage/{name}-{uuid.uuid4().hex[:12]}"

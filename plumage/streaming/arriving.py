@@ -2,9 +2,9 @@
 
 The saved models are loaded once when the stream starts and applied as JVM
 transforms inside each micro-batch.  A checklist id is emitted the first time
-one of its lines arrives: ``dropDuplicates`` keeps the ids already seen in
-the stream's state store, so a copy arriving days later emits nothing, and
-the state survives restarts with the checkpoint.
+one of its lines arrives, with the earliest line of that batch: the ids already
+seen are kept in the stream's state store, so a copy arriving days later emits
+nothing, and the state survives restarts with the checkpoint.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from plumage.sources.tables import CHECKLIST_LINES, read_table
 from plumage.sources.workspace import new_folder
 from plumage.spec import DEFAULT_TARGET, FeatureSpec
 from plumage.streaming.ingest_stream import LINE_COLUMNS, run_to_end
-from plumage.streaming.replay import land_window, replay
+from plumage.streaming.first_rows import first_of_each
+from plumage.streaming.replay import replay
 
 
 def arriving_predictions(stream: DataFrame, ensemble: E.Ensemble, spec: FeatureSpec) -> DataFrame:
@@ -29,9 +30,9 @@ def arriving_predictions(stream: DataFrame, ensemble: E.Ensemble, spec: FeatureS
     unlabeled = stream.where(F.col("source_file").contains("/unlabeled/"))
     c = category_check(P.classify_lines(unlabeled, spec), spec)
     good = c.where(F.col("long_enough") & F.col("features_ok") & F.col("category_ok")).select(
-        "sampling_event_id", F.array(*[F.col(n) for n in spec.names]).alias("features")
+        "sampling_event_id", "received_at", "line_id", F.array(*[F.col(n) for n in spec.names]).alias("features")
     )
-    first = good.dropDuplicates(["sampling_event_id"])
+    first = first_of_each(good, "sampling_event_id", ["received_at", "line_id"])
     scored = ensemble.transform(M.with_vectors(first, spec))
     return scored.select("sampling_event_id", F.col("prediction").cast("int").alias("prediction"))
 
@@ -61,11 +62,9 @@ def stream_predict_arriving(
     folder = (folder or new_folder(spark, "stream-predict")).rstrip("/")
     lines = read_table(spark, tables_dir, CHECKLIST_LINES, *LINE_COLUMNS)
     landing = f"{folder}/landing"
-    half = max(1, windows // 2)
-    bounds = replay(lines, "received_at", landing, windows, upto=half)
+    replay(lines, "received_at", landing, windows, upto=max(1, windows // 2))
     args = (spark, landing, lines.schema, ensemble, spec, f"{folder}/predictions", f"{folder}/checkpoint")
     run_to_end(start_predictions(*args))
-    for w in bounds[half:]:
-        land_window(lines, "received_at", w, landing)
+    replay(lines, "received_at", landing, windows)
     run_to_end(start_predictions(*args))
     return spark.read.parquet(f"{folder}/predictions")

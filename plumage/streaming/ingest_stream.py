@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumage.operators.ingest import parse_checklist_facts
 from plumage.sources.tables import CHECKLIST_LINES, read_table
 from plumage.sources.workspace import new_folder
-from plumage.streaming.replay import land_window, replay
+from plumage.streaming.replay import replay
 
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "received_at", "line")
 
@@ -46,16 +46,15 @@ def stream_ingest_checklist_lines(
 ) -> DataFrame:
     """Replay the checklist table through the stream, stopping and restarting half way.
 
-    Returns the typed table the stream wrote.
+    Returns the typed table the stream wrote.  Called again with the same
+    ``folder``, it adds only lines that the table lacks.
     """
     folder = (folder or new_folder(spark, "stream-ingest")).rstrip("/")
     lines = read_table(spark, tables_dir, CHECKLIST_LINES, *LINE_COLUMNS)
     landing = f"{folder}/landing"
-    half = windows // 2
-    bounds = replay(lines, "received_at", landing, windows, upto=max(1, half))
+    replay(lines, "received_at", landing, windows, upto=max(1, windows // 2))
     args = (spark, landing, lines.schema, f"{folder}/facts", f"{folder}/quarantine", f"{folder}/checkpoints")
     run_to_end(start_ingest(*args))
-    for w in bounds[max(1, half):]:
-        land_window(lines, "received_at", w, landing)
+    replay(lines, "received_at", landing, windows)
     run_to_end(start_ingest(*args))
     return spark.read.parquet(f"{folder}/facts")

@@ -9,13 +9,15 @@ lines at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.operators.scoring import result_rows, score_parsed_results
 from plumage.sources.tables import PRESENCE_LINES, SUBMISSION_LINES, read_table
 from plumage.sources.workspace import new_folder
 from plumage.streaming.ingest_stream import run_to_end
-from plumage.streaming.replay import land_window, replay
+from plumage.streaming.replay import replay
 
 
 def start_receiving(spark, landing, schema, received, checkpoint, files_per_batch=8):
@@ -27,8 +29,14 @@ def start_receiving(spark, landing, schema, received, checkpoint, files_per_batc
     ]
 
 
-def refresh_leaderboard(spark: SparkSession, received: str, presence: DataFrame, out: str) -> DataFrame:
-    board = score_parsed_results(spark.read.parquet(received), presence)
+def refresh_leaderboard(spark: SparkSession, landing: str, received: str, presence: DataFrame, boards: str) -> DataFrame:
+    """Score everything received and write it as a new snapshot under ``boards``.
+
+    Submissions without any result row are known from the landed lines.
+    """
+    names = spark.read.parquet(landing).select("submission").distinct()
+    board = score_parsed_results(spark.read.parquet(received), presence, names)
+    out = f"{boards}/{uuid.uuid4().hex}"
     board.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
@@ -41,12 +49,10 @@ def stream_score_submissions(
     subs = read_table(spark, tables_dir, SUBMISSION_LINES)
     presence = read_table(spark, tables_dir, PRESENCE_LINES)
     landing, received = f"{folder}/landing", f"{folder}/received"
-    half = max(1, windows // 2)
-    bounds = replay(subs, "submitted_at", landing, windows, upto=half)
+    replay(subs, "submitted_at", landing, windows, upto=max(1, windows // 2))
     args = (spark, landing, subs.schema, received, f"{folder}/checkpoint")
     run_to_end(start_receiving(*args))
-    refresh_leaderboard(spark, received, presence, f"{folder}/leaderboard/version=0")
-    for w in bounds[half:]:
-        land_window(subs, "submitted_at", w, landing)
+    refresh_leaderboard(spark, landing, received, presence, f"{folder}/leaderboard")
+    replay(subs, "submitted_at", landing, windows)
     run_to_end(start_receiving(*args))
-    return refresh_leaderboard(spark, received, presence, f"{folder}/leaderboard/version=1")
+    return refresh_leaderboard(spark, landing, received, presence, f"{folder}/leaderboard")
