@@ -15,12 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
+from plumage.sources.workspace import new_folder
 
 BLOCK = 1 << 13
 # Partial blocks that one task adds up at a time.
 FAN_IN = 256
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to a new folder and read back."""
+    path = new_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def corpus_counts(rows: DataFrame, slots: int, add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
     """The sum over all rows of what ``add(batch, counts)`` adds to a ``counts`` array of ``slots`` numbers."""
 

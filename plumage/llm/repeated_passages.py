@@ -20,6 +20,7 @@ document for the comparison, and each of them is returned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
+from plumage.llm.count_tables import written
+from plumage.llm.membership import filter_of
 from plumage.llm.word_digests import OTHER_STEP, STEP, digests, mix, sequence_digests, split_words
 
-SLICE = 8 << 20
+# Text whose super-k-mers are compared before they travel.
+SLICE = 4 << 20
+# Buckets of each partition, which are compared one at a time, and windows sorted at once.
+BUCKETS_EACH = 8
+MAX_SORTED = 2_000_000
+# Added to the documents for a while, so it must differ from their own columns.
+RANGES = "_removed_ranges_of_words"
 NONE = np.iinfo(np.int64).max
 INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 
@@ -86,6 +95,47 @@ def run_digests(windows: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> n
     return mix((sums[begin + counts] - sums[begin]) * inverses[begin] + counts.astype(np.uint64)).view(np.int64)
 
 
+def bucket_holders(blocks: list[tuple[bytes, bytes]], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests and lengths of a bucket's super-k-mers, and each window's first document if it has several.
+
+    A bucket with very many windows is gone through several times, each time for
+    the windows whose digests leave another remainder.
+    """
+    expand = zstandard.ZstdDecompressor().decompress
+    passes = 1 + sum(int(np.frombuffer(expand(numbers), np.int64).reshape(3, -1)[0].sum()) for _, numbers in blocks) // MAX_SORTED
+    all_runs, all_counts, holders = [], [], []
+    for turn in range(passes):
+        parts, start = [], 0
+        for text, numbers in blocks:
+            counts, least, most = np.frombuffer(expand(numbers), np.int64).reshape(3, -1)
+            found = digests(expand(text).split())
+            begin = np.cumsum(counts + window - 1) - counts - window + 1
+            at = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            one, two = (sequence_digests(found, window, step) for step in (STEP, OTHER_STEP))
+            if not turn:
+                all_runs.append(run_digests(one, begin, counts))
+                all_counts.append(counts)
+                holders.append(np.full(len(at), NONE))
+            mine = np.flatnonzero(one[at] % np.uint64(passes) == turn) if passes > 1 else np.arange(len(at))
+            row = np.repeat(np.arange(len(counts)), counts)[mine]
+            parts.append((one[at[mine]], two[at[mine]], least[row], most[row], mine + start))
+            start += len(at)
+        if not turn:
+            holder = np.concatenate(holders)
+            holders.clear()
+        one, two, least, most, place = map(np.concatenate, zip(*parts))
+        del parts
+        if not len(one):
+            continue
+        order = np.lexsort((two, one))
+        one, two = one[order], two[order]
+        first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])))
+        lowest = np.minimum.reduceat(least[order], first)
+        lowest[lowest == np.maximum.reduceat(most[order], first)] = NONE  # in one document only
+        holder[place[order]] = np.repeat(lowest, np.diff(np.append(first, len(order))))
+    return np.concatenate(all_runs), np.concatenate(all_counts), holder
+
+
 def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """``run``, ``windows`` and ``holders`` of super-k-mers with windows in more than one document.
 
@@ -118,45 +168,36 @@ def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             yield record_batch("bucket words numbers", *map(pa.array, zip(*out)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
-        parts = []
-        for batch in batches:
-            for text, numbers in zip(batch.column("words"), batch.column("numbers")):
-                counts, least, most = np.frombuffer(expand(numbers.as_py()), np.int64).reshape(3, -1)
-                found = digests(expand(text.as_py()).split())
-                begin = np.cumsum(counts + window - 1) - counts - window + 1
-                at = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                one, two = (sequence_digests(found, window, step) for step in (STEP, OTHER_STEP))
-                parts.append((one[at], two[at], np.repeat(least, counts), np.repeat(most, counts), run_digests(one, begin, counts), counts))
-        if not parts:
-            return
-        one, two, least, most, runs, counts = map(np.concatenate, zip(*parts))
-        del parts
-        order = np.argsort(one)
-        one, two = one[order], two[order]
-        first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])))
-        lowest = np.minimum.reduceat(least[order], first)
-        lowest[lowest == np.maximum.reduceat(most[order], first)] = NONE  # in one document only
-        holder = np.empty(len(order), np.int64)
-        holder[order] = np.repeat(lowest, np.diff(np.append(first, len(order))))
-        ends = np.cumsum(counts)
-        _, distinct = np.unique(runs, return_index=True)
-        shared = distinct[np.minimum.reduceat(holder, ends - counts)[distinct] < NONE]
-        for some in np.array_split(shared, len(shared) // 20_000 + 1):
-            yield record_batch("run windows holders", pa.array(runs[some]), pa.array(counts[some]), pa.array([holder[e - n : e].tobytes() for e, n in zip(ends[some], counts[some])], pa.binary()))
+        rows = ((bucket, (text, numbers)) for batch in batches for bucket, text, numbers in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "numbers"))))
+        for _, blocks in groupby(rows, lambda row: row[0]):
+            runs, counts, holder = bucket_holders([block for _, block in blocks], window)
+            ends = np.cumsum(counts)
+            _, distinct = np.unique(runs, return_index=True)
+            shared = distinct[np.minimum.reduceat(holder, ends - counts)[distinct] < NONE]
+            for some in np.array_split(shared, len(shared) // 20_000 + 1):
+                yield record_batch("run windows holders", pa.array(runs[some]), pa.array(counts[some]), pa.array([holder[e - n : e].tobytes() for e, n in zip(ends[some], counts[some])], pa.binary()))
 
     packed = docs.mapInArrow(pack, "bucket long, words binary, numbers binary")
-    return packed.repartition(buckets, "bucket").mapInArrow(compare, "run long, windows long, holders binary")
+    dealt = packed.repartition(buckets // BUCKETS_EACH, "bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(compare, "run long, windows long, holders binary")
 
 
 def removed_ranges(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """``doc_id`` and ``ranges``: ``begin`` and ``end`` of the runs of words to remove."""
 
+    holders = written(first_holders(docs, window, buckets), "passage-holders")
+    shared = docs.sparkSession.sparkContext.broadcast(filter_of(holders, "run"))
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where the super-k-mers with shared windows stand."""
         for part in text_slices(batches, max_bytes=SLICE):
             _, found, rows = super_kmers(part.column("text").to_pylist(), window)
-            if len(rows):
-                yield record_batch("run windows doc_id at", run_digests(sequence_digests(found, window), rows[:, 2], rows[:, 3]), rows[:, 3], part.column("doc_id").to_numpy()[rows[:, 0]], rows[:, 1].astype(np.int32))
+            if not len(rows):
+                continue
+            runs = run_digests(sequence_digests(found, window), rows[:, 2], rows[:, 3])
+            may = shared.value.may_hold(runs)
+            rows = rows[may]
+            yield record_batch("run windows doc_id at", runs[may], rows[:, 3], part.column("doc_id").to_numpy()[rows[:, 0]], rows[:, 1].astype(np.int32))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,9 +213,10 @@ def removed_ranges(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             yield record_batch("doc_id begin end", ids[row[first]], place[first].astype(np.int32), (place[last] + window).astype(np.int32))
 
     placed = docs.mapInArrow(places, "run long, windows long, doc_id long, at int")
-    met = placed.join(first_holders(docs, window, buckets), ["run", "windows"]).select("windows", "doc_id", "at", "holders")
+    met = placed.join(holders, ["run", "windows"]).select("windows", "doc_id", "at", "holders")
     ranges = met.mapInArrow(cut, "doc_id long, begin int, end int")
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    # Written, so that Spark knows their size when it joins them to the texts.
+    return written(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "passage-ranges")
 
 
 def left_words(words: list[bytes], ranges: list[dict[str, int]]) -> list[bytes]:
@@ -186,11 +228,11 @@ def left_words(words: list[bytes], ranges: list[dict[str, int]]) -> list[bytes]:
 
 
 def with_ranges(docs: DataFrame, window: int) -> DataFrame:
-    """``docs`` with what is to be removed from each in the column ``removed_ranges``."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``docs`` with what is to be removed from each in the column ``RANGES``."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_EACH
     compared = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    ranges = removed_ranges(compared, window, buckets).toDF("removed_from", "removed_ranges")
-    return docs.join(ranges, docs["doc_id"] == ranges["removed_from"], "left").drop(ranges["removed_from"])
+    ranges = removed_ranges(compared, window, buckets).toDF("_removed_from", RANGES)
+    return docs.join(ranges, docs["doc_id"] == ranges["_removed_from"], "left").drop(ranges["_removed_from"])
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -199,7 +241,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = []
-            for text, ranges in zip(part.column("text").to_pylist(), part.column("removed_ranges").to_pylist()):
+            for text, ranges in zip(part.column("text").to_pylist(), part.column(RANGES).to_pylist()):
                 words = split_words(text)
                 left = left_words(words, ranges) if ranges else words
                 rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
@@ -219,8 +261,8 @@ def cut_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            texts = [b" ".join(left_words(split_words(text), ranges)).decode() if ranges else text for text, ranges in zip(part.column("text").to_pylist(), part.column("removed_ranges").to_pylist())]
+            texts = [b" ".join(left_words(split_words(text), ranges)).decode() if ranges else text for text, ranges in zip(part.column("text").to_pylist(), part.column(RANGES).to_pylist())]
             place = part.schema.get_field_index("text")
-            yield part.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["removed_ranges"])
+            yield part.set_column(place, "text", pa.array(texts, pa.string())).drop_columns([RANGES])
 
     return with_ranges(docs, window).mapInArrow(cut, docs.schema)

@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
+from plumage.llm.count_tables import written
 from plumage.llm.word_digests import digests
-from plumage.sources.workspace import new_folder
 
 # A-Z to a-z, all other ASCII characters but letters to spaces.
 TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -86,12 +86,6 @@ def term_counts(docs: DataFrame, digest_bits: int, shared: list[np.ndarray]) ->
     return docs.mapInArrow(count, "lang string, source string, digest long, term string, n long, docs long")
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
-    path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def common_terms(docs: DataFrame, least_docs: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
     """Counts of the terms found in ``least_docs`` documents of a language, and the terms' texts by digest.
 
