@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
 from plumage.llm.components import components
-from plumage.llm.count_tables import corpus_counts
+from plumage.llm.count_tables import corpus_counts, written
+from plumage.llm.membership import filter_of
 from plumage.llm.word_digests import OTHER_STEP, STEP, digests, mix, sequence_digests
-from plumage.sources.workspace import new_folder
 
 COUNT_SLOTS = 1 << 20
 
@@ -86,24 +86,21 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n long, same long, same2 long, head long, prefix array<long>")
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
-    path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
-def shingle_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    """``doc`` and ``members`` (packed n-gram digests) of the ``chosen`` documents."""
+def shingle_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """``doc`` and ``members`` (packed n-gram digests) of the documents in ``pairs``, and of a few others."""
+    chosen = docs.sparkSession.sparkContext.broadcast(filter_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
+            part = part.filter(pa.array(chosen.value.may_hold(part.column("doc_id").to_numpy())))
             yield record_batch("doc members", part.column("doc_id"), pa.array([shingles(t, size).tobytes() for t in part.column("text").to_pylist()], pa.binary()))
 
-    return docs.join(chosen.select(F.col("doc").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text").mapInArrow(pack, "doc long, members binary")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(pack, "doc long, members binary")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``docs`` whose whole sets are similar enough."""
+    sets = shingle_sets(docs, pairs, size)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,10 +140,9 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return sized_alike(a, b, percent) & (room >= needed(a, b, percent))
 
     in_groups = members.where("doc <> group")
-    touched = shared.select("group").distinct().join(members, "group").select("doc")
-    sets = written(shingle_sets(texts, touched.union(in_groups.select("doc")).union(in_groups.select("group")), size), "shingle-sets")
     to_first = shared.where("group <> first.group").where(may_match("", "first.")).select(F.col("group").alias("a"), F.col("first.group").alias("b"))
-    links = written(similar(to_first.union(in_groups.select("doc", "group")).distinct(), sets, percent), "links")
+    first_pairs = written(to_first.union(in_groups.select("doc", "group")).distinct(), "pairs")
+    links = written(similar(first_pairs, texts, size, percent), "links")
     part_of = components(links)
 
     # What is left: members of different components, in one group or in groups with a common n-gram.
@@ -162,7 +158,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     one = placed.select("group", "part", F.col("doc").alias("a"))
     two = placed.select(F.col("group").alias("o_group"), F.col("part").alias("o_part"), F.col("doc").alias("b"))
     rest = cell_pairs.union(within).distinct().join(one, ["group", "part"]).join(two, ["o_group", "o_part"]).select("a", "b")
-    more = written(similar(rest, sets, percent), "links-across")
+    more = written(similar(written(rest, "pairs-across"), texts, size, percent), "links-across")
     final = part_of if more.isEmpty() else components(part_of.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     by_set = distinct.join(final, distinct["doc"] == final["node"], "left").select(*keys, F.coalesce("component", "doc").alias("component"))

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import zstandard
 
 from plumage.llm import decontaminate, repeated_passages, similar_documents
 from plumage.llm.components import components
@@ -71,12 +72,26 @@ def test_passages_that_repeat_in_themselves(spark, order):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == kept_by_hand(rows, 5)
 
 
+def test_large_buckets_are_compared_in_turns(monkeypatch):
+    rng = random.Random(1)
+    blocks = []
+    for _ in range(3):
+        counts = np.array([rng.randint(1, 5) for _ in range(40)])
+        words = " ".join(rng.choice("ab") for _ in range(counts.sum() + 3 * len(counts)))
+        least = np.array([rng.randint(1, 9) for _ in counts])
+        numbers = np.stack([counts, least, least + rng.randint(0, 1)]).astype(np.int64)
+        blocks.append(tuple(zstandard.ZstdCompressor().compress(x) for x in (words.encode(), numbers.tobytes())))
+    whole = repeated_passages.bucket_holders(blocks, 4)
+    monkeypatch.setattr(repeated_passages, "MAX_SORTED", 50)
+    assert all((a == b).all() for a, b in zip(whole, repeated_passages.bucket_holders(blocks, 4)))
+
+
 def test_cut_keeps_columns_and_untouched_texts(spark):
     long = " ".join(f"w{i}" for i in range(20))
-    docs = spark.createDataFrame([(1, f"{long}\n x", "a"), (2, f"y  {long} z", None), (3, None, "c")], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(1, f"{long}\n x", "a"), (2, f"y  {long} z", None), (3, None, "c")], "doc_id long, text string, removed_ranges string")
     found = {r.doc_id: r for r in repeated_passages.cut_repeats(docs).collect()}
     assert found[1].text == f"{long}\n x" and found[2].text == "y z" and found[3].text is None
-    assert found[3].source == "c"
+    assert found[3].removed_ranges == "c"
 
 
 def groups_by_hand(rows, size, percent):
