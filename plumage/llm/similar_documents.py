@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,34 +87,36 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n long, same long, same2 long, head long, prefix array<long>")
 
 
-def shingle_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """``doc`` and ``members`` (packed n-gram digests) of the documents in ``pairs``, and of a few others."""
+def packed_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc`` and ``packed`` (its text, a third as large as its n-grams) of the documents in ``pairs``, and of a few others."""
     chosen = docs.sparkSession.sparkContext.broadcast(filter_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=5).compress
         for part in text_slices(batches):
             part = part.filter(pa.array(chosen.value.may_hold(part.column("doc_id").to_numpy())))
-            yield record_batch("doc members", part.column("doc_id"), pa.array([shingles(t, size).tobytes() for t in part.column("text").to_pylist()], pa.binary()))
+            yield record_batch("doc packed", part.column("doc_id"), pa.array([squeeze(t.encode()) for t in part.column("text").to_pylist()], pa.binary()))
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(pack, "doc long, members binary")
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(pack, "doc long, packed binary")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of ``docs`` whose whole sets are similar enough."""
-    sets = shingle_sets(docs, pairs, size)
+    texts = packed_texts(docs, pairs)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             keep = []
             for one, two in zip(batch.column("one"), batch.column("two")):
-                one, two = (np.frombuffer(x.as_py(), np.uint64) for x in (one, two))
+                one, two = (shingles(expand(x.as_py()).decode(), size) for x in (one, two))
                 both = np.sort(np.concatenate([one, two]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield record_batch("a b", batch.column("a"), batch.column("b")).filter(pa.array(keep, pa.bool_()))
 
-    with_one = pairs.join(sets.select(F.col("doc").alias("a"), F.col("members").alias("one")), "a")
-    return with_one.join(sets.select(F.col("doc").alias("b"), F.col("members").alias("two")), "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
+    with_one = pairs.join(texts.select(F.col("doc").alias("a"), F.col("packed").alias("one")), "a")
+    return with_one.join(texts.select(F.col("doc").alias("b"), F.col("packed").alias("two")), "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
