@@ -299,17 +299,15 @@ def load_models(spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARG
     trained = train(spark, tables_dir, target)
     loaded = E.Ensemble.load(trained.models_folder)
     val = validation_rows(trained.table, trained.spec).select("line_id", M.PLAIN, M.NOMINAL)
-    before = trained.ensemble.transform(val)
-    after = loaded.transform(val)
-    parts = []
-    for n in M.MODEL_NAMES:
-        b = before.select("line_id", F.col(M.prediction_col(n)).alias("before"))
-        a = after.select("line_id", F.col(M.prediction_col(n)).alias("after"))
-        parts.append(b.join(a, "line_id").select(F.lit(n).alias("model"), "line_id", "before", "after"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    before = {n: f"before_{n}" for n in M.MODEL_NAMES}
+    fitted = trained.ensemble.transform(val).select(
+        "line_id", M.PLAIN, M.NOMINAL, *[F.col(M.prediction_col(n)).alias(c) for n, c in before.items()]
+    )
+    rows = [
+        F.struct(F.lit(n).alias("model"), F.col("line_id"), F.col(c).alias("before"), F.col(M.prediction_col(n)).alias("after"))
+        for n, c in before.items()
+    ]
+    return loaded.transform(fitted).select(F.inline(F.array(*rows)))
 
 
 def single_tree_accuracy(
