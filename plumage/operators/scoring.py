@@ -321,8 +321,9 @@ def latest_submission_per_team(submissions: DataFrame, leaderboard: DataFrame) -
         .select("team", F.col("pick.submission").alias("submission"), F.col("pick.submitted_at").alias("submitted_at"))
     )
     scored = latest.join(leaderboard.select("submission", "accuracy"), "submission", "left")
-    # One row per team: ranking them in a single ordered window is cheap.
-    w = Window.orderBy(F.col("accuracy").desc_nulls_last())
-    return scored.select(
-        "team", "submission", "submitted_at", "accuracy", F.dense_rank().over(w).cast("int").alias("rank")
+    # Only the distinct accuracies are put in order; teams then look up their place.
+    place = F.row_number().over(Window.orderBy(F.col("reached").desc_nulls_last()))
+    places = scored.select(F.col("accuracy").alias("reached")).distinct().withColumn("rank", place)
+    return scored.join(places, F.col("accuracy").eqNullSafe(F.col("reached"))).select(
+        "team", "submission", "submitted_at", "accuracy", F.col("rank").cast("int").alias("rank")
     )
