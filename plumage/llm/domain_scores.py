@@ -1,19 +1,18 @@
 """Cross-entropy difference between a target domain and the whole corpus.
 
-Two bigram models, one of the target texts and one of all texts, share their
-vocabulary and smoothing.  A text's score is its mean loss per token under the
-target model minus that under the background model: the lower, the more the
-text is like the target.
-
-The vocabulary holds every word of the corpus, however rare; only words that
-the corpus lacks count as unknown.  Words and word pairs are counted exactly and
-stay in tables on the cluster, which grow with the corpus.  Only words that make
-up ``WORD_SHARE`` of the corpus and pairs that make up ``PAIR_SHARE`` of it, a
-bounded number, are sent to every task; a text's other words and pairs meet
-their counts in a join, which therefore has no hot keys.
-
-A common word is named by a small number, a rare one by a digest, which is
-negative.  So is the digest that names a pair with a rare word in it.
+Two bigram models, one of the target texts and one of all texts, share one
+closed vocabulary and their smoothing.  A text's score is its mean loss per token
+under the target model minus that under the background model: the lower, the
+more the text is like the target.
+
+A word that makes up ``WORD_SHARE`` of the corpus is one token.  Any other word
+is spelled in tokens of two UTF-8 bytes, so no text holds anything unknown, and
+rare words still count by what they are made of.  The vocabulary has at most
+``PIECES + 1 / WORD_SHARE`` tokens, however large the corpus; the pairs of
+tokens, counted exactly over all texts, grow with it and stay in a table on the
+cluster.  Only pairs that make up ``PAIR_SHARE`` of the corpus, a bounded number,
+are sent to every task; a text's other pairs meet their counts in a join, which
+therefore has no hot keys.
 
 Null and empty texts have no tokens and score 0.  Repeated rows are scored each.
 """
@@ -24,108 +23,96 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.llm.batches import record_batch, text_slices
-from plumage.llm.word_digests import sequence_digests
-from plumage.sources.workspace import new_folder
+from plumage.llm.count_tables import corpus_counts, written
 
 WORDS = re.compile(r"\w+|[^\w\s]")
-WORD_SHARE = 1e-6
+WORD_SHARE = 1e-5
 PAIR_SHARE = 2.5e-7
-# Share of the pair counts in a probability; the rest is the word's own share.
+# Tokens of two bytes; they come before the words' numbers.
+PIECES = 1 << 16
+# Share of the pair counts in a probability; the rest is the token's own share.
 PAIR_WEIGHT = 0.7
+# Distinct words, and pairs, that a task adds up before they are shuffled.
 MAX_COUNTED = 100_000
-# Text whose pairs are counted together before they are shuffled.
-COUNTED_BYTES = 32 << 20
-
-
-# Marks digests, which makes them negative.
-DIGEST = np.int64(-(2**63))
-# Spark's seed for xxhash64.
-SEED = 42
+COUNTED_PAIRS = 8_000_000
 
 
-class WordIds(dict[str, int]):
-    """Numbers of the common words; any other word has its digest, as ``word_digest`` gives it."""
-
-    def __missing__(self, word: str) -> int:
-        return (xxhash.xxh64_intdigest(word.encode(), SEED) | 1 << 63) - (1 << 64)
-
-
-def word_digest(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseOR(F.lit(int(DIGEST)))
+def spell(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The two-byte tokens of all words, end to end, and how many each word has; an odd last byte is followed by a zero."""
+    found = [word.encode() for word in words]
+    padded = [word + b"\0" if len(word) % 2 else word for word in found]
+    return np.frombuffer(b"".join(padded), ">u2").astype(np.int64), np.fromiter(map(len, padded), np.int64, len(padded)) // 2
 
 
 @dataclass
 class Vocabulary:
-    """Common words' numbers from 1, their digests and counts in both domains, and the size of both; 0 is a word never seen."""
+    """The common words' numbers, every token's count in both domains, and the size of both."""
 
-    ids: WordIds
-    digests: np.ndarray
+    ids: dict[str, int]
     target: np.ndarray
     background: np.ndarray
-    # All tokens of the domain and one for each distinct word and the unknown one.
-    target_size: int
-    background_size: int
+
+    def __post_init__(self) -> None:
+        # All tokens of the domain, one for each distinct token, and one for those that the corpus lacks.
+        seen = np.count_nonzero(self.background) + 1
+        self.target_size, self.background_size = (int(counts.sum()) + seen for counts in (self.target, self.background))
 
     def pairs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of all tokens laid end to end: the text, the word, and the pair with the word before (0 for a text's first)."""
-        number = self.ids.__getitem__
-        found = [np.fromiter(map(number, WORDS.findall((text or "").lower())), np.int64) for text in texts]
-        text_of, ids = np.repeat(np.arange(len(texts)), [len(words) for words in found]), np.concatenate(found)
-        pairs = np.zeros(len(ids), np.int64)
-        follows = np.flatnonzero(text_of[1:] == text_of[:-1]) + 1
-        before, word = ids[follows - 1], ids[follows]
-        pairs[follows] = before * len(self.target) + word
-        rare = follows[(before < 0) | (word < 0)]
-        pairs[rare] = sequence_digests(ids.view(np.uint64), 2)[rare - 1].view(np.int64) | DIGEST
+        """Of all tokens laid end to end: the text, the token, and the pair with the token before (-1 for a text's first)."""
+        found = [WORDS.findall((text or "").lower()) for text in texts]
+        text_of = np.repeat(np.arange(len(texts)), [len(words) for words in found])
+        words = list(chain.from_iterable(found))
+        ids = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
+        rare = np.flatnonzero(ids < 0)
+        pieces, lengths = spell([words[i] for i in rare.tolist()])
+        times = np.ones(len(ids), np.int64)
+        times[rare] = lengths
+        text_of, ids = np.repeat(text_of, times), np.repeat(ids, times)
+        ids[ids < 0] = pieces
+        pairs = np.full(len(ids), -1)
+        pairs[1:] = np.where(text_of[1:] == text_of[:-1], ids[:-1] * len(self.target) + ids[1:], -1)
         return text_of, ids, pairs
 
-    def digests_of(self, ids: np.ndarray) -> np.ndarray:
-        return np.where(ids < 0, ids, self.digests[np.maximum(ids, 0)])
-
     def own_shares(self) -> list[np.ndarray]:
-        """Each common word's smoothed share of the target and of the background."""
+        """Each token's smoothed share of the target and of the background."""
         return [(self.target + 1.0) / self.target_size, (self.background + 1.0) / self.background_size]
 
     def gains(self, pairs: np.ndarray, in_target: np.ndarray, in_background: np.ndarray) -> list[np.ndarray]:
-        """By how much the counts of these pairs of common words lower a token's loss, in both models."""
-        before, word = np.divmod(pairs, len(self.target))
+        """By how much these pairs' counts lower a token's loss, in both models."""
+        before, token = np.divmod(pairs, len(self.target))
         found = []
         for seen, counts, own in zip((in_target, in_background), (self.target, self.background), self.own_shares()):
             paired = PAIR_WEIGHT * seen / np.maximum(1, counts[before])
-            found.append(np.log1p(paired / ((1 - PAIR_WEIGHT) * own[word])))
+            found.append(np.log1p(paired / ((1 - PAIR_WEIGHT) * own[token])).astype(np.float32))
         return found
 
 
 @dataclass
 class DomainModels:
-    """Both models: the common words, the gains of all other words and pairs as a table, and those of the frequent pairs."""
+    """Both models: the tokens, the gains of the pairs as a table, and those of the frequent pairs."""
 
     vocabulary: Vocabulary
     gains: DataFrame
     frequent: list[np.ndarray]
 
 
-def find_vocabulary(texts: DataFrame, word_share: float) -> tuple[Vocabulary, DataFrame]:
-    """The words of ``text`` with at least ``word_share`` of all tokens, and a table of all words.
-
-    The table has ``digest``, ``n`` (count in all rows), ``t`` (in those with
-    ``is_target``) and ``common``.
-    """
+def find_vocabulary(texts: DataFrame, word_share: float) -> Vocabulary:
+    """The words of ``text`` with at least ``word_share`` of all words, and the pieces of the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         target: Counter[str] = Counter()
 
         def flush() -> pa.RecordBatch:
-            found = record_batch("word n t", pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64()), pa.array([target[w] for w in counts], pa.int64()))
+            found = record_batch("text n t", pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64()), pa.array([target[w] for w in counts], pa.int64()))
             counts.clear()
             target.clear()
             return found
@@ -140,70 +127,55 @@ def find_vocabulary(texts: DataFrame, word_share: float) -> tuple[Vocabulary, Da
                 yield flush()
         yield flush()
 
-    path = new_folder(texts.sparkSession, "word-counts")
-    texts.mapInArrow(count, "word string, n long, t long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).write.parquet(path)
-    counted = texts.sparkSession.read.parquet(path)
-    total = counted.agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.sum("t").alias("t")).first()
-    common = F.col("n") >= word_share * (total["n"] or 0)
-    words = counted.select("word", word_digest(F.col("word")).alias("digest"), "n", "t", common.alias("common"))
-    rows = sorted(words.where("common").collect())
-    digests, background, target = (np.array([0] + [r[c] for r in rows], np.int64) for c in ("digest", "n", "t"))
-    sizes = [(total[c] or 0) + total["words"] + 1 for c in ("t", "n")]
-    return Vocabulary(WordIds((r["word"], i) for i, r in enumerate(rows, 1)), digests, target, background, *sizes), words.drop("word")
+    def add_pieces(part: pa.RecordBatch, counts: np.ndarray) -> None:
+        pieces, lengths = spell(part.column("text").to_pylist())
+        for row, column in zip(counts.reshape(2, PIECES), "tn"):
+            np.add.at(row, pieces, np.repeat(part.column(column).to_numpy(), lengths))
+
+    counted = written(texts.mapInArrow(count, "text string, n long, t long").groupBy("text").agg(F.sum("n").alias("n"), F.sum("t").alias("t")), "word-counts")
+    common = F.col("n") >= word_share * (counted.agg(F.sum("n")).first()[0] or 0)
+    rows = sorted(counted.where(common).collect())
+    pieces = corpus_counts(counted.where(~common), 2 * PIECES, add_pieces).reshape(2, PIECES)
+    target, background = (np.concatenate([own, np.array([r[c] for r in rows], np.int64)]) for own, c in zip(pieces, "tn"))
+    return Vocabulary({r["text"]: i for i, r in enumerate(rows, PIECES)}, target, background)
 
 
 def fit(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> DomainModels:
     """Models of the rows of ``text`` with ``is_target`` and of all rows.
 
-    ``word_share`` and ``pair_share`` set which words and pairs every task gets;
-    they change no score.
+    ``word_share`` sets which words are tokens of their own.  ``pair_share`` sets
+    which pairs every task gets; it changes no score.
     """
-    spark = texts.sparkSession
     texts = texts.select("text", "is_target")
-    vocabulary, words = find_vocabulary(texts, word_share)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    vocabulary = find_vocabulary(texts, word_share)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def summed(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(pairs), return_counts=True)
+        return record_batch("pair n t", found >> 1, n, n * (found & 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=COUNTED_BYTES):
-            text_of, ids, pairs = shared.value.pairs(part.column("text").to_pylist())
+        waiting: list[np.ndarray] = []
+        for part in text_slices(batches):
+            text_of, _, pairs = shared.value.pairs(part.column("text").to_pylist())
             is_target = np.array([bool(x) for x in part.column("is_target").to_pylist()], np.int64)[text_of]
-            found, n = np.unique((pairs * 2 + is_target)[pairs > 0], return_counts=True)
-            nothing = np.zeros(len(found), np.int64)
-            yield record_batch("pair before word n t", found >> 1, nothing, nothing, n, n * (found & 1))
-            rare = np.flatnonzero(pairs < 0)
-            before, word = (shared.value.digests_of(ids[at]) for at in (rare - 1, rare))
-            yield record_batch("pair before word n t", pairs[rare], before, word, np.ones(len(rare), np.int64), is_target[rare])
+            waiting.append((pairs * 2 + is_target)[pairs >= 0])
+            if sum(map(len, waiting)) > COUNTED_PAIRS:
+                yield summed(waiting)
+                waiting = []
+        if waiting:
+            yield summed(waiting)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n, t = (batch.column(c).to_numpy() for c in ("pair", "n", "t"))
-            gains = [np.zeros(len(pairs), np.float32) for _ in range(2)]
-            common = pairs > 0
-            for gain, found in zip(gains, shared.value.gains(pairs[common], t[common], n[common])):
-                gain[common] = found
-            yield record_batch("pair before word n t target_gain background_gain", *batch.columns, *gains)
-
-    path = new_folder(spark, "pair-gains")
-    schema = "pair long, before long, word long, n long, t long"
-    counted = texts.mapInArrow(count, schema).groupBy("pair", "before", "word").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-    counted.mapInArrow(weigh, f"{schema}, target_gain float, background_gain float").write.parquet(path)
-    pairs = spark.read.parquet(path)
-    least = F.col("n") >= pair_share * float(vocabulary.background_size)
-    columns = ["pair", "target_gain", "background_gain"]
-    common = pairs.where("pair > 0")
-    frequent = common.where(least).select(columns).toArrow().sort_by("pair")
-
-    def gain(count: str, size: int) -> Column:
-        own = (F.col(f"word_{count}") + 1) / F.lit(float(size))
-        return F.log1p(PAIR_WEIGHT * F.col(count) / F.greatest(F.col(f"before_{count}"), F.lit(1)) / ((1 - PAIR_WEIGHT) * own)).cast("float")
-
-    counts = words.select("digest", "n", "t")
-    met = pairs.where("pair < 0").join(counts.toDF("before", "before_n", "before_t"), "before").join(counts.toDF("word", "word_n", "word_t"), "word")
-    rare_pairs = met.select("pair", gain("t", vocabulary.target_size).alias("target_gain"), gain("n", vocabulary.background_size).alias("background_gain"))
-    # A rare word's own count lowers its loss against that of a word never seen.
-    rare_words = words.where("NOT common").select(F.col("digest").alias("pair"), *(F.log1p(c).cast("float").alias(g) for c, g in zip("tn", columns[1:])))
-    gains = common.where(~least).select(columns).unionByName(rare_pairs).unionByName(rare_words)
-    return DomainModels(vocabulary, gains, [c.to_numpy() for c in frequent.columns])
+            pairs, n, t = (column.to_numpy() for column in batch.columns)
+            yield record_batch("pair n target_gain background_gain", pairs, n, *shared.value.gains(pairs, t, n))
+
+    counted = texts.mapInArrow(count, "pair long, n long, t long").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    pairs = written(counted.mapInArrow(weigh, "pair long, n long, target_gain float, background_gain float"), "pair-gains")
+    is_frequent = F.col("n") >= pair_share * float(vocabulary.background_size)
+    frequent = pairs.where(is_frequent).drop("n").toArrow().sort_by("pair")
+    return DomainModels(vocabulary, pairs.where(~is_frequent).drop("n"), [c.to_numpy() for c in frequent.columns])
 
 
 def score(docs: DataFrame, models: DomainModels) -> DataFrame:
@@ -221,16 +193,15 @@ def score(docs: DataFrame, models: DomainModels) -> DataFrame:
             hit = frequent[place] == pairs if len(frequent) else np.zeros(len(pairs), bool)
             sums = []
             for loss, gain in zip(own, gains):
-                losses = loss[np.maximum(ids, 0)] - np.where(pairs != 0, np.log(1 - PAIR_WEIGHT), 0)
+                losses = loss[ids] - np.where(pairs >= 0, np.log(1 - PAIR_WEIGHT), 0)
                 losses[hit] -= gain[place[hit]]
                 sums.append(np.bincount(text_of, losses, count))
             n_tokens = np.bincount(text_of, minlength=count)
-            # One row for each text, under a key above those of all pairs, and one for each word and pair still to be looked up.
-            yield record_batch("pair row doc_id n_tokens target background", len(own[0]) ** 2 + rows, rows, part.column("doc_id"), n_tokens, *sums)
-            rare, rest = ids < 0, (pairs != 0) & ~hit
-            wanted, rows = np.concatenate([ids[rare], pairs[rest]]), rows[np.concatenate([text_of[rare], text_of[rest]])]
-            nothing = np.zeros(len(wanted))
-            yield record_batch("pair row doc_id n_tokens target background", wanted, rows, pa.nulls(len(wanted), pa.int64()), nothing.astype(np.int64), nothing, nothing)
+            # One row for each text, under a key of its own below those of all pairs, and one for each pair still to be looked up.
+            yield record_batch("pair row doc_id n_tokens target background", -1 - rows, rows, part.column("doc_id"), n_tokens, *sums)
+            rest = (pairs >= 0) & ~hit
+            wanted, nothing = pairs[rest], np.zeros(np.count_nonzero(rest))
+            yield record_batch("pair row doc_id n_tokens target background", wanted, rows[text_of[rest]], pa.nulls(len(wanted), pa.int64()), nothing.astype(np.int64), nothing, nothing)
 
     columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text")).withColumn("row", F.monotonically_increasing_id())
     found = columns.mapInArrow(run, "pair long, row long, doc_id long, n_tokens long, target double, background double")

@@ -91,30 +91,37 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.predict(docs, model).collect()} == {1: "und", 2: "und", 3: "de"}
 
 
-def domain_scores_by_hand(rows):
-    texts = {i: domain_scores.WORDS.findall((text or "").lower()) for i, text, _ in rows}
-    known = {w for words in texts.values() for w in words}
+def domain_scores_by_hand(rows, word_share):
+    words = {i: domain_scores.WORDS.findall((text or "").lower()) for i, text, _ in rows}
+    counts = Counter(w for found in words.values() for w in found)
+
+    def tokens(word):
+        spelled = word.encode()
+        return [word] if counts[word] >= word_share * counts.total() else [spelled[k : k + 2] for k in range(0, len(spelled), 2)]
+
+    texts = {i: [t for w in found for t in tokens(w)] for i, found in words.items()}
+    known = {t for found in texts.values() for t in found}
     losses = {i: [] for i in texts}
     for chosen in ([i for i, _, is_target in rows if is_target], list(texts)):
-        own = Counter(w for i in chosen for w in texts[i])
+        own = Counter(t for i in chosen for t in texts[i])
         pairs = Counter(p for i in chosen for p in zip(texts[i], texts[i][1:]))
-        share = {w: (own[w] + 1) / (own.total() + len(known) + 1) for w in known}
-        for i, words in texts.items():
-            found = [share[w] for w in words[:1]]
-            found += [0.7 * pairs[v, w] / max(1, own[v]) + 0.3 * share[w] for v, w in zip(words, words[1:])]
-            losses[i].append(-sum(map(math.log, found)) / max(1, len(words)))
+        share = {t: (own[t] + 1) / (own.total() + len(known) + 1) for t in known}
+        for i, found in texts.items():
+            shares = [share[t] for t in found[:1]]
+            shares += [0.7 * pairs[v, t] / max(1, own[v]) + 0.3 * share[t] for v, t in zip(found, found[1:])]
+            losses[i].append(-sum(map(math.log, shares)) / max(1, len(found)))
     return {i: (len(texts[i]), *losses[i]) for i in texts}
 
 
-@pytest.mark.parametrize("word_share,pair_share", [(1e-5, 1e-6), (0.01, 0.02), (0.01, 1.0)])
+@pytest.mark.parametrize("word_share,pair_share", [(1e-5, 1e-6), (0.01, 0.02), (0.01, 1.0), (0.05, 0.01)])
 def test_domain_scores_match_plain_counts(spark, word_share, pair_share):
     rng = random.Random(4)
     words = {True: ["sea", "ship", "wave", "tide"], False: ["tax", "form", "law", "ship"]}
-    rows = [(i, " ".join([*rng.choices(words[i % 2 == 1], k=30), f"rare{i % 9}", "Sea"]), i % 2 == 1) for i in range(60)]
+    rows = [(i, " ".join([*rng.choices(words[i % 2 == 1], k=30), f"räre{i % 9}", "Sea \x00"]), i % 2 == 1) for i in range(60)]
     rows += [(97, "", True), (98, "sea", None), (99, None, False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
     found = {r.doc_id: r for r in domain_scores.score(docs, domain_scores.fit(docs, word_share, pair_share)).collect()}
-    for i, (n, target, background) in domain_scores_by_hand(rows).items():
+    for i, (n, target, background) in domain_scores_by_hand(rows, word_share).items():
         assert found[i].n_tokens == n
         assert (found[i].target_loss, found[i].background_loss) == pytest.approx((target, background), abs=1e-5)
     assert found[99].score == 0 and max(found[i].score for i in range(1, 60, 2)) < min(found[i].score for i in range(0, 60, 2))
@@ -123,13 +130,10 @@ def test_domain_scores_match_plain_counts(spark, word_share, pair_share):
 def test_domain_scores_tell_rare_words_apart(spark):
     rows = [(i, "common words " * 500, False) for i in range(200)] + [(900, "narwhal", True), (901, "invoice", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
-    models = domain_scores.fit(docs, 1e-5)
-    new = spark.createDataFrame([(1, "narwhal"), (2, "invoice"), (3, "unheard"), (4, "invoice narwhal")], "doc_id long, text string")
-    found = {r.doc_id: r for r in domain_scores.score(new, models).collect()}
-    assert found[1].target_loss == pytest.approx(-math.log(2 / 6), abs=1e-5)
-    assert found[2].target_loss == found[3].target_loss == pytest.approx(-math.log(1 / 6), abs=1e-5)
-    assert found[4].target_loss == pytest.approx(-math.log(1 / 6 * 0.3 * 2 / 6) / 2, abs=1e-5)
-    assert found[2].background_loss < found[3].background_loss
+    new = spark.createDataFrame([(1, "narwhal"), (2, "invoice"), (3, "unheard")], "doc_id long, text string")
+    found = {r.doc_id: r for r in domain_scores.score(new, domain_scores.fit(docs)).collect()}
+    assert found[1].n_tokens == 4 and found[1].score < found[2].score
+    assert found[1].target_loss < found[3].target_loss
 
 
 def test_domain_scores_of_new_and_of_no_documents(spark):
@@ -137,7 +141,7 @@ def test_domain_scores_of_new_and_of_no_documents(spark):
     models = domain_scores.fit(nothing)
     assert domain_scores.score(nothing, models).count() == 0
     docs = spark.createDataFrame([(1, "never seen words"), (1, "never seen words")], "doc_id long, text string")
-    assert [(r.doc_id, r.n_tokens, r.score) for r in domain_scores.score(docs, models).collect()] == [(1, 3, 0.0)] * 2
+    assert [(r.doc_id, r.n_tokens, r.score) for r in domain_scores.score(docs, models).collect()] == [(1, 8, 0.0)] * 2
 
 
 def test_nearest_vectors_recall_and_order(spark):
