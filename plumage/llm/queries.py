@@ -20,6 +20,8 @@ from plumage.sources.tables import read_table
 PIECE_MODEL = "piece_bpe_32k.model"
 # Labelled rows read to fit a classifier, for each class.
 FITTED_ROWS = 3000
+# Ids sent to every task, 16 bytes each; more are joined by a shuffle.
+SENT_IDS = 4_000_000
 URL_RULES = [
     url_filter.Rule("org", "/", "allow"),
     url_filter.Rule("example.org", "/es/", "block"),
@@ -62,8 +64,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document is like the well-rated ones than like the whole corpus."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    good = read_table(spark, tables_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id").distinct()
-    texts = docs.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    good = read_table(spark, tables_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    texts = docs.join(F.broadcast(good) if good.count() <= SENT_IDS else good, "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     return domain_scores.score(docs, domain_scores.fit(texts))
 
 
