@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumage.functions.text import remove_whitespace, split_fields
+from plumage.functions.text import is_decimal, remove_whitespace, split_fields
+from plumage.operators.ensemble import vote_class
 
 
 def _team(submission: Column) -> Column:
@@ -312,18 +313,38 @@ def score_lockstep(submissions: DataFrame, presence: DataFrame) -> DataFrame:
     )
 
 
+def latest_submissions(submissions: DataFrame) -> DataFrame:
+    """Each team's submission with the latest file; of several, the one with the larger name."""
+    times = submissions.groupBy("submission").agg(F.max("submitted_at").alias("submitted_at"))
+    latest = times.groupBy(_team(F.col("submission")).alias("team")).agg(F.max(F.struct("submitted_at", "submission")).alias("pick"))
+    return latest.select("team", F.col("pick.submission").alias("submission"), F.col("pick.submitted_at").alias("submitted_at"))
+
+
 def latest_submission_per_team(submissions: DataFrame, leaderboard: DataFrame) -> DataFrame:
     """Each team's latest submission with its score, densely ranked by accuracy."""
-    times = submissions.groupBy("submission").agg(F.max("submitted_at").alias("submitted_at"))
-    latest = (
-        times.groupBy(_team(F.col("submission")).alias("team"))
-        .agg(F.max(F.struct("submitted_at", "submission")).alias("pick"))
-        .select("team", F.col("pick.submission").alias("submission"), F.col("pick.submitted_at").alias("submitted_at"))
-    )
-    scored = latest.join(leaderboard.select("submission", "accuracy"), "submission", "left")
+    scored = latest_submissions(submissions).join(leaderboard.select("submission", "accuracy"), "submission", "left")
     # Only the distinct accuracies are put in order; teams then look up their place.
     place = F.row_number().over(Window.orderBy(F.col("reached").desc_nulls_last()))
     places = scored.select(F.col("accuracy").alias("reached")).distinct().withColumn("rank", place)
     return scored.join(places, F.col("accuracy").eqNullSafe(F.col("reached"))).select(
         "team", "submission", "submitted_at", "accuracy", F.col("rank").cast("int").alias("rank")
     )
+
+
+def blend_latest_submissions(submissions: DataFrame, presence: DataFrame) -> DataFrame:
+    """One vote per team and truth id, from the team's latest submission.
+
+    A team votes 1 or 0 when all its values for the id are numbers equal to that,
+    so ``1`` and ``1.0`` are one vote.  Other values, or values that disagree, are no
+    vote.  A tie predicts 1, an id without votes 0.
+    """
+    number = F.when(is_decimal(F.col("value")), F.col("value").cast("double"))
+    chosen = latest_submissions(submissions).select("team", "submission")
+    values = _two_field(result_rows(submissions)).join(chosen, "submission").select("id", "team", F.when(number.isin(0.0, 1.0), number.cast("int")).alias("vote"))
+    agreed = (F.count("vote") == F.count(F.lit(1))) & (F.min("vote") == F.max("vote"))
+    per_team = values.groupBy("id", "team").agg(F.when(agreed, F.min("vote")).alias("vote"))
+    per_id = per_team.groupBy("id").agg(F.count("vote").alias("votes"), F.sum("vote").alias("positive_votes"))
+    counts = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("votes", "positive_votes")]
+    blended = _two_field(truth_rows(presence)).select("id").distinct().join(per_id, "id", "left").select("id", *counts)
+    mean = F.coalesce(F.try_divide(F.col("positive_votes"), F.col("votes")), F.lit(0.0))
+    return blended.withColumn("prediction", vote_class(mean).cast("int"))

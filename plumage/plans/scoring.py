@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.operators import scoring as C
+from plumage.plans.duck import DECIMAL_RE
+from plumage.plans.inference import write_predictions
 from plumage.sources.tables import PRESENCE_LINES, SUBMISSION_LINES, read_table
+from plumage.sources.workspace import new_folder
 
 # Submission scored by the single-submission job unless another is named.
 DEFAULT_SUBMISSION = "team_heron/v1"
@@ -196,3 +199,34 @@ SELECT l.team, l.submission, l.submitted_at, b.accuracy,
   CAST(dense_rank() OVER (ORDER BY b.accuracy DESC NULLS LAST) AS INTEGER) AS rank
 FROM latest l LEFT JOIN board b USING (submission)
 """
+
+
+def blend_latest_submissions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Combine all teams' latest submissions by vote and write them as a result file, by default to a new folder.
+
+    The written votes are read back, so the result file and the returned rows agree.
+    """
+    folder = folder or new_folder(spark, "blend")
+    C.blend_latest_submissions(*_inputs(spark, tables_dir)).write.parquet(f"{folder}/votes")
+    blended = spark.read.parquet(f"{folder}/votes")
+    write_predictions(blended.withColumnRenamed("id", "sampling_event_id"), f"{folder}/results")
+    return blended
+
+
+BLEND_LATEST_SUBMISSIONS_SQL = f"""
+WITH {_PARSED},
+times AS (SELECT submission, max(submitted_at) AS submitted_at FROM submission_lines GROUP BY ALL),
+latest AS (SELECT arg_max(submission, (submitted_at, submission)) AS submission FROM times GROUP BY split_part(submission, '/', 1)),
+given AS (
+  SELECT submission, id, CASE WHEN regexp_matches(value, {DECIMAL_RE}) THEN CAST(value AS DOUBLE) END AS value
+  FROM rows JOIN latest USING (submission) WHERE kind = 'result' AND n_fields = 2
+),
+team_votes AS (
+  SELECT id, CASE WHEN bool_and(coalesce(value = 1, false)) THEN 1 WHEN bool_and(coalesce(value = 0, false)) THEN 0 END AS vote
+  FROM given GROUP BY submission, id
+),
+counted AS (SELECT id, count(vote) AS votes, coalesce(sum(vote), 0) AS positive_votes FROM team_votes GROUP BY id)
+SELECT id, CAST(coalesce(votes, 0) AS INTEGER) AS votes, CAST(coalesce(positive_votes, 0) AS INTEGER) AS positive_votes,
+  CASE WHEN coalesce(votes, 0) > 0 AND 2 * positive_votes >= votes THEN 1 ELSE 0 END AS prediction
+FROM (SELECT DISTINCT id FROM rows WHERE kind = 'truth' AND n_fields = 2) LEFT JOIN counted USING (id)
+"""

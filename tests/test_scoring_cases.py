@@ -93,3 +93,16 @@ def test_submission_with_only_a_header_is_on_the_leaderboard(spark):
     s, t = files(spark, [], ["S1,1", "S2,0"])
     row = C.score_all_submissions(s, t).first()
     assert (row["submission"], row["pairs"], row["accuracy"], row["bad_rows"], row["missing"]) == ("team_a/v1", 0, None, 0, 2)
+
+
+def test_blend_of_latest_submissions(spark):
+    def lines(team, version, day, *values):
+        rows = ["id,value", *values]
+        return [(f"{team}/{version}", f"{team}/{version}/a.csv", i, f"2015-01-0{day}", line) for i, line in enumerate(rows)]
+
+    given = lines("a", "v1", 1, "S1,0", "S4,1") + lines("a", "v2", 2, "S1,1.0", "S2,0", "S3,1", "S3,0", "S9,1")
+    given += lines("b", "v1", 1, "S1,1", "S1,1.0", "S2, 1", "S3,yes", "S5,0") + lines("c", "v1", 1, "S1,0", "S2,1,1", "S5,2")
+    submissions = spark.createDataFrame(given, "submission string, file_name string, line_no int, submitted_at string, line string")
+    truth = files(spark, [], ["S1,1", "S1,0", "S2,0", "S3,0", "S4,1", "S5,1"])[1]
+    found = C.blend_latest_submissions(submissions, truth).orderBy("id").collect()
+    assert [tuple(r) for r in found] == [("S1", 3, 2, 1), ("S2", 2, 1, 1), ("S3", 0, 0, 0), ("S4", 0, 0, 0), ("S5", 1, 0, 0)]

@@ -14,6 +14,7 @@ CASES = [
     (plans.score_predictions, plans.SCORE_PREDICTIONS_SQL),
     (plans.score_lockstep, plans.SCORE_LOCKSTEP_SQL),
     (plans.latest_submission_per_team, plans.LATEST_SUBMISSION_PER_TEAM_SQL),
+    (plans.blend_latest_submissions, plans.BLEND_LATEST_SUBMISSIONS_SQL),
 ]
 
 
