@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from plumage.plans import checklists, covariates, inference, ingest, prepare, profiling, scoring, training
+from plumage.plans import checklists, comparisons, covariates, experiments, inference, ingest, prepare, profiling, scoring, training
 from plumage.session import get_session
 from plumage.streaming import arriving, ingest_stream, leaderboard, weekly
 
-MODULES = (checklists, weekly, prepare, training, inference, scoring, profiling, ingest, covariates, ingest_stream, arriving, leaderboard)
+MODULES = (checklists, comparisons, experiments, weekly, prepare, training, inference, scoring, profiling, ingest, covariates, ingest_stream, arriving, leaderboard)
 
 
 def find_job(name: str):

@@ -103,7 +103,11 @@ def nearest(seekers: DataFrame, donors: DataFrame) -> DataFrame:
 def fill_place_covariates(lines: DataFrame) -> DataFrame:
     """Each place's covariates: its own, or those of the nearest place that has them."""
     checkpoint_root(lines.sparkSession)
-    known = places(lines).checkpoint()
+    return filled_covariates(places(lines).checkpoint())
+
+
+def filled_covariates(known: DataFrame) -> DataFrame:
+    """``fill_place_covariates`` for what ``places`` found."""
     each = F.inline(F.array(*[F.struct(F.lit(name).alias("covariate"), F.col(name).alias("value")) for _, name in COVARIATES]))
     rows = known.select("loc_id", "spot", each)
     own = rows.where("value IS NOT NULL")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plumage.operators import ensemble as E
 from plumage.operators import evaluate as V
 from plumage.operators import models as M
+from plumage.operators import places as L
 from plumage.operators import prepare as P
 from plumage.operators import profiling as R
 from plumage.operators import sampling as S
@@ -31,7 +32,7 @@ from plumage.sources.tables import (
     read_table,
     read_text_lines,
 )
-from plumage.sources.workspace import new_folder
+from plumage.sources.workspace import checkpoint_root, new_folder
 from plumage.spec import DEFAULT_TARGET, FeatureSpec
 
 # Rows per written result file; larger outputs are spread over more files.
@@ -294,3 +295,49 @@ def predict_new_delivery(
     """
     models_folder = models_folder or T.train(spark, tables_dir, target).models_folder
     return predict_delivery(read_table(spark, tables_dir, BLOCK_LINES), models_folder, target)
+
+
+WEEKS = 52
+# The outing that a forecast is made for: one person, one hour, one kilometre.
+STANDARD_OUTING = {"effort_hrs": 1.0, "effort_distance_km": 1.0, "effort_area_ha": 0.0, "number_observers": 1.0}
+
+
+def place_weeks(lines: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
+    """(rows to predict, places left out): a standard outing at every place in every week.
+
+    A week stands for its middle day.  Covariates come from the place or the
+    nearest one that has them, else they are 0.  Places without coordinates, or
+    with a region code that the models don't know, are left out with a reason.
+    """
+    checkpoint_root(lines.sparkSession)
+    known = L.places(lines).checkpoint()
+    names = [name for _, name in L.COVARIATES]
+    values = L.filled_covariates(known).groupBy("loc_id").agg(
+        *[F.coalesce(F.max(F.when(F.col("covariate") == name, F.col("value"))), F.lit(0.0)).alias(name) for name in names]
+    )
+    spots = known.select("loc_id", "spot.latitude", "spot.longitude").join(values, "loc_id")
+    # Month and day follow from the week, so only the regions are in question here.
+    regions = FeatureSpec(spec.target, spec.features, {name: arity for name, arity in spec.arities.items() if name in names})
+    reason = F.when(F.col("latitude").isNull(), "no_coordinates").when(~F.col("category_ok"), "category_out_of_range")
+    judged = category_check(spots, regions).withColumn("reason", reason).checkpoint()
+    weeks = judged.where("reason IS NULL").withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(WEEKS))))
+    day = 7 * F.col("week") - 3
+    month = F.month(F.date_add(F.lit("2001-01-01").cast("date"), day - 1))
+    dated = weeks.withColumns({"day": day.cast("double"), "month": month.cast("double")} | {name: F.lit(value) for name, value in STANDARD_OUTING.items()})
+    return dated.select("loc_id", "week", F.array(*spec.names).alias("features")), judged.where("reason IS NOT NULL").select("loc_id", "reason")
+
+
+def forecast_presence(
+    spark: SparkSession, tables_dir: str, target: int = DEFAULT_TARGET, models_folder: str | None = None, left_out_folder: str | None = None
+) -> DataFrame:
+    """Whether the species will be reported at each place in each week of the year, for planning outings.
+
+    Uses the models in ``models_folder``, or trains them first.  Places that
+    can't be predicted are written to ``left_out_folder`` with the reason.
+    """
+    spec = FeatureSpec(target)
+    ensemble = E.Ensemble.load(models_folder) if models_folder else T.train(spark, tables_dir, target, save=False).ensemble
+    rows, left_out = place_weeks(checklist_lines(spark, tables_dir, *ARRIVED_LINE), spec)
+    left_out.write.mode("errorifexists").parquet(left_out_folder or new_folder(spark, "places-left-out"))
+    scored = ensemble.transform(M.with_vectors(rows, spec))
+    return scored.select("loc_id", "week", "positive_votes", F.col("prediction").cast("int").alias("prediction"))
