@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.text import field_count, is_decimal, trim_control
 from plumage.operators.prepare import is_data_line, with_fields
-from plumage.sources.workspace import path_exists
+from plumage.sources.workspace import new_folder, path_exists
 from plumage.spec import COMPLETE_FIELD_COUNTS, FACT_FIELDS, HEADER_TOKEN
 
 FACT_COLUMNS = (
@@ -70,11 +70,18 @@ def parse_checklist_facts(
     leave ``obs_date`` NULL.  ``extra`` adds columns to the facts, computed from
     ``_fields``, the line's fields up to ``last_position``.
     """
-    p = _parsed(lines, extra, last_position)
+    return split_judged(_judged(lines, extra, last_position), extra)
+
+
+def _judged(lines: DataFrame, extra: Mapping[str, Column] = MappingProxyType({}), last_position: int = 0) -> DataFrame:
+    """Every data line's parsed fields, with the ``reason`` why it can't be used."""
     count_ok = F.col("n_fields").isin(*COMPLETE_FIELD_COUNTS)
-    numbers_ok = _numbers_ok()
-    reason = F.when(~count_ok, "field_count").when(~numbers_ok, "bad_number")
-    p = p.withColumn("reason", reason)
+    reason = F.when(~count_ok, "field_count").when(~_numbers_ok(), "bad_number")
+    return _parsed(lines, extra, last_position).withColumn("reason", reason)
+
+
+def split_judged(p: DataFrame, extra=()) -> tuple[DataFrame, DataFrame]:
+    """(facts, quarantine) of judged lines."""
     facts = p.where(F.col("reason").isNull()).select(
         "line_id", "source_file", "received_at", "sampling_event_id", "loc_id",
         _observation_date().alias("obs_date"),
@@ -123,8 +130,14 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Load lines into the typed table and the quarantine table, idempotently."""
-    facts, bad = parse_checklist_facts(lines)
+    """Load lines into the typed table and the quarantine table, idempotently.
+
+    The raw lines are parsed once; their few parsed fields are written and read
+    for both tables.
+    """
+    folder = new_folder(spark, "parsed-lines")
+    _judged(lines).write.parquet(folder)
+    facts, bad = split_judged(spark.read.parquet(folder))
     return append_new(spark, facts, table), append_new(spark, bad, quarantine)
 
 

@@ -8,7 +8,7 @@ position, whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumage.functions.text import (
@@ -68,22 +68,21 @@ def label_balance(lines: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFr
 
 def _species_counts(lines: DataFrame, first: int, last: int, markers) -> DataFrame:
     data = lines.where(is_data_line("line"))
-    fields = split_fields("line", last + 2)
-    tokens = data.select(
-        F.posexplode(F.slice(fields, first + 1, last - first + 1)).alias("i", "tok")
-    )
-    classes = ["present", "absent", "question", "x", "invalid"]
-    # Each token is classified once; the first aggregate counts (position,
-    # class) pairs map-side, the pivot then folds five rows into one.
-    counted = tokens.select(
+    fields = F.slice(split_fields("line", last + 2), first + 1, last - first + 1)
+    # Nearly all counts are 0.  They are left out before anything is classified and follow from how many
+    # lines reach a position; for that, a NULL marks the end of each line.
+    tokens = data.select(F.posexplode(F.concat(fields, F.array(F.lit(None).cast("string")))).alias("i", "tok"))
+    counted = tokens.where("tok IS NULL OR tok <> '0'").select(
         (F.col("i") + first).cast("int").alias("position"),
-        count_class(trim_control(F.col("tok")), markers).alias("cls"),
-    ).groupBy("position").pivot("cls", classes).count()
+        F.when(F.col("tok").isNull(), "ended").otherwise(count_class(trim_control(F.col("tok")), markers)).alias("cls"),
+    ).groupBy("position").pivot("cls", ["present", "question", "x", "invalid", "ended"]).count()
     # Positions that no line reaches have a row of zeros.
-    positions = lines.sparkSession.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    return positions.join(F.broadcast(counted), "position", "left").select(
-        "position", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in classes]
-    )
+    positions = lines.sparkSession.range(first, last + 2, numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    found = positions.join(F.broadcast(counted), "position", "left").na.fill(0)
+    beyond = Window.orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, -1)
+    other = F.col("present") + F.col("question") + F.col("x") + F.col("invalid")
+    absent = F.coalesce(F.sum("ended").over(beyond), F.lit(0)) - other
+    return found.select("position", "present", absent.alias("absent"), "question", "x", "invalid").where(F.col("position") <= last)
 
 
 def _with_species_names(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -112,20 +111,17 @@ def approx_species_prevalence(
     first: int = SPECIES_FIRST,
     last: int = SPECIES_LAST,
     markers=("?", "X"),
-    presampled: bool = False,
 ) -> DataFrame:
     """``species_prevalence`` estimated from a hash sample of the lines.
 
     A line is kept when a seeded hash of its ``line_id`` falls below the
     fraction, so the estimate does not depend on line order or partitioning.
     Counts are scaled back by the fraction; a count ``c`` has a relative
-    standard error of about ``1 / sqrt(c * fraction)``.  With ``presampled``
-    the lines are already a sample holding that fraction of the table (for
-    instance whole files chosen by hash) and are only scaled.
+    standard error of about ``1 / sqrt(c * fraction)``.
     """
     if not 0 < sample_fraction <= 1:
         raise ValueError("sample_fraction must be in (0, 1]")
-    if sample_fraction < 1 and not presampled:
+    if sample_fraction < 1:
         u = F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(2**31)) / F.lit(float(2**31))
         lines = lines.where(u < sample_fraction)
     counts = _species_counts(lines, first, last, markers)

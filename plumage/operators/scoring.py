@@ -108,12 +108,11 @@ def check_id_alignment(submissions: DataFrame, presence: DataFrame) -> DataFrame
     submissions that hold it, and the rest of the (small) list of submission
     names is exploded, so no submission-by-truth product is formed.
     """
-    all_subs = F.col("all_submissions")
     names = submissions.agg(F.collect_set("submission").alias("all_submissions"))
     r = _two_field(result_rows(submissions)).groupBy("submission", "id").agg(
         F.count(F.lit(1)).alias("count")
     )
-    t = _two_field(truth_rows(presence)).groupBy("id").agg(F.count(F.lit(1)).alias("count")).withColumn("all_submissions", names.scalar())
+    t = _two_field(truth_rows(presence)).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
     extra = r.join(t.select("id"), "id", "left_anti").select(
         "submission", "id", F.lit("extra").alias("problem"), "count"
     )
@@ -123,16 +122,17 @@ def check_id_alignment(submissions: DataFrame, presence: DataFrame) -> DataFrame
     holders = r.groupBy("id").agg(F.collect_set("submission").alias("holders"))
     missing = (
         t.join(holders, "id", "left")
+        .withColumn("all_submissions", names.scalar())
         .select(
             "id",
-            F.explode(F.array_except(all_subs, F.coalesce("holders", F.array().cast("array<string>")))).alias(
-                "submission"
-            ),
+            F.explode(
+                F.array_except("all_submissions", F.coalesce("holders", F.array().cast("array<string>")))
+            ).alias("submission"),
         )
         .select("submission", "id", F.lit("missing").alias("problem"), F.lit(0).cast("bigint").alias("count"))
     )
-    truth_dup = t.where(F.col("count") >= 2).select(
-        F.explode(all_subs).alias("submission"), "id", F.lit("truth_duplicate").alias("problem"), "count"
+    truth_dup = t.where(F.col("count") >= 2).withColumn("all_submissions", names.scalar()).select(
+        F.explode("all_submissions").alias("submission"), "id", F.lit("truth_duplicate").alias("problem"), "count"
     )
     return extra.unionByName(duplicate).unionByName(missing).unionByName(truth_dup)
 
