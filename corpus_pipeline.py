@@ -4,6 +4,9 @@ Each stage takes (spark, docs, tables_dir) and returns the documents it keeps,
 with the columns it got; the last one returns them encoded.  Between stages the
 documents are written as Parquet and read again, so a lost executor costs no
 more than the stage at work.
+
+Null and empty texts are judged by quality alone and end as no tokens.  Rows
+that repeat both an id and its text all stay or all go.
 """
 
 from __future__ import annotations
@@ -22,9 +25,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its runs of five words."""
+    """Keep the first document of each group that shares 80 % of its runs of five words.
+
+    Documents without an id, which no group can name, stay.
+    """
     groups = similar_documents.similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+    return docs.join(first.where("NOT first").select("doc_id"), "doc_id", "left_anti")
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
