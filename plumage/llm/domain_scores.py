@@ -14,6 +14,9 @@ cluster.  Only pairs that make up ``PAIR_SHARE`` of the corpus, a bounded number
 are sent to every task; a text's other pairs meet their counts in a join, which
 therefore has no hot keys.
 
+Texts are cut into tokens once; the pairs are counted, and the texts scored, from
+the tokens' numbers.
+
 Null and empty texts have no tokens and score 0.  Repeated rows are scored each.
 """
 
@@ -27,8 +30,10 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from plumage.llm.batches import record_batch, text_slices
 from plumage.llm.count_tables import corpus_counts, written
@@ -65,8 +70,8 @@ class Vocabulary:
         seen = np.count_nonzero(self.background) + 1
         self.target_size, self.background_size = (int(counts.sum()) + seen for counts in (self.target, self.background))
 
-    def pairs(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of all tokens laid end to end: the text, the token, and the pair with the token before (-1 for a text's first)."""
+    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Of all tokens laid end to end: the text and the token."""
         found = [WORDS.findall((text or "").lower()) for text in texts]
         text_of = np.repeat(np.arange(len(texts)), [len(words) for words in found])
         words = list(chain.from_iterable(found))
@@ -77,6 +82,12 @@ class Vocabulary:
         times[rare] = lengths
         text_of, ids = np.repeat(text_of, times), np.repeat(ids, times)
         ids[ids < 0] = pieces
+        return text_of, ids
+
+    def pairs(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of texts packed by ``tokenised``, all tokens laid end to end: the text, the token, and the pair with the token before (-1 for a text's first)."""
+        text_of = np.repeat(np.arange(len(tokens)), pc.binary_length(tokens).to_numpy(zero_copy_only=False) // 4)
+        ids = np.frombuffer(b"".join(tokens.to_pylist()), np.int32).astype(np.int64)
         pairs = np.full(len(ids), -1)
         pairs[1:] = np.where(text_of[1:] == text_of[:-1], ids[:-1] * len(self.target) + ids[1:], -1)
         return text_of, ids, pairs
@@ -97,9 +108,13 @@ class Vocabulary:
 
 @dataclass
 class DomainModels:
-    """Both models: the tokens, the gains of the pairs as a table, and those of the frequent pairs."""
+    """Both models: the tokens, the gains of the pairs as a table, and those of the frequent pairs.
+
+    ``texts`` are those that the models were fitted on, as ``tokenised`` gives them.
+    """
 
     vocabulary: Vocabulary
+    texts: DataFrame
     gains: DataFrame
     frequent: list[np.ndarray]
 
@@ -140,14 +155,31 @@ def find_vocabulary(texts: DataFrame, word_share: float) -> Vocabulary:
     return Vocabulary({r["text"]: i for i, r in enumerate(rows, PIECES)}, target, background)
 
 
+def tokenised(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with the numbers of the text's tokens, packed in ``tokens``, in place of ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            text_of, ids = shared.value.tokens(part.column("text").to_pylist())
+            ends = np.cumsum(np.bincount(text_of, minlength=part.num_rows) * 4)
+            packed = ids.astype(np.int32).tobytes()
+            tokens = pa.array([packed[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary())
+            yield part.drop_columns(["text"]).append_column("tokens", tokens)
+
+    kept = docs.drop("text").schema
+    return docs.select(*kept.names, "text").mapInArrow(pack, StructType([*kept, StructField("tokens", BinaryType())]))
+
+
 def fit(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> DomainModels:
-    """Models of the rows of ``text`` with ``is_target`` and of all rows.
+    """Models of the rows of ``text`` with ``is_target`` and of all rows, which have a ``doc_id``.
 
     ``word_share`` sets which words are tokens of their own.  ``pair_share`` sets
     which pairs every task gets; it changes no score.
     """
-    texts = texts.select("text", "is_target")
-    vocabulary = find_vocabulary(texts, word_share)
+    texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "is_target")
+    vocabulary = find_vocabulary(texts.select("text", "is_target"), word_share)
+    packed = written(tokenised(texts, vocabulary), "tokens")
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def summed(pairs: list[np.ndarray]) -> pa.RecordBatch:
@@ -156,8 +188,8 @@ def fit(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PA
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for part in text_slices(batches):
-            text_of, _, pairs = shared.value.pairs(part.column("text").to_pylist())
+        for part in text_slices(batches, "tokens"):
+            text_of, _, pairs = shared.value.pairs(part.column("tokens"))
             is_target = np.array([bool(x) for x in part.column("is_target").to_pylist()], np.int64)[text_of]
             waiting.append((pairs * 2 + is_target)[pairs >= 0])
             if sum(map(len, waiting)) > COUNTED_PAIRS:
@@ -171,23 +203,29 @@ def fit(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PA
             pairs, n, t = (column.to_numpy() for column in batch.columns)
             yield record_batch("pair n target_gain background_gain", pairs, n, *shared.value.gains(pairs, t, n))
 
-    counted = texts.mapInArrow(count, "pair long, n long, t long").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    counted = packed.select("tokens", "is_target").mapInArrow(count, "pair long, n long, t long").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
     pairs = written(counted.mapInArrow(weigh, "pair long, n long, target_gain float, background_gain float"), "pair-gains")
     is_frequent = F.col("n") >= pair_share * float(vocabulary.background_size)
     frequent = pairs.where(is_frequent).drop("n").toArrow().sort_by("pair")
-    return DomainModels(vocabulary, pairs.where(~is_frequent).drop("n"), [c.to_numpy() for c in frequent.columns])
+    return DomainModels(vocabulary, packed, pairs.where(~is_frequent).drop("n"), [c.to_numpy() for c in frequent.columns])
 
 
 def score(docs: DataFrame, models: DomainModels) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` for every row."""
+    columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
+    return score_tokens(tokenised(columns, models.vocabulary), models)
+
+
+def score_tokens(docs: DataFrame, models: DomainModels) -> DataFrame:
+    """``score`` for texts that are ``tokenised``."""
     shared = docs.sparkSession.sparkContext.broadcast((models.vocabulary, models.frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (frequent, *gains) = shared.value
         own = [-np.log(share) for share in vocabulary.own_shares()]
-        for part in text_slices(batches):
+        for part in text_slices(batches, "tokens"):
             rows, count = part.column("row").to_numpy(), part.num_rows
-            text_of, ids, pairs = vocabulary.pairs(part.column("text").to_pylist())
+            text_of, ids, pairs = vocabulary.pairs(part.column("tokens"))
             place = np.searchsorted(frequent, pairs)
             place[place == len(frequent)] = 0
             hit = frequent[place] == pairs if len(frequent) else np.zeros(len(pairs), bool)
@@ -203,8 +241,8 @@ def score(docs: DataFrame, models: DomainModels) -> DataFrame:
             wanted, nothing = pairs[rest], np.zeros(np.count_nonzero(rest))
             yield record_batch("pair row doc_id n_tokens target background", wanted, rows[text_of[rest]], pa.nulls(len(wanted), pa.int64()), nothing.astype(np.int64), nothing, nothing)
 
-    columns = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text")).withColumn("row", F.monotonically_increasing_id())
-    found = columns.mapInArrow(run, "pair long, row long, doc_id long, n_tokens long, target double, background double")
+    numbered = docs.select("doc_id", "tokens", F.monotonically_increasing_id().alias("row"))
+    found = numbered.mapInArrow(run, "pair long, row long, doc_id long, n_tokens long, target double, background double")
 
     def loss(model: str):
         gain = F.coalesce(F.col(f"{model}_gain").cast("double"), F.lit(0.0))

@@ -65,8 +65,9 @@ def domain_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document is like the well-rated ones than like the whole corpus."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
     good = read_table(spark, tables_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    texts = docs.join(F.broadcast(good) if good.count() <= SENT_IDS else good, "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    return domain_scores.score(docs, domain_scores.fit(texts))
+    texts = docs.join(F.broadcast(good) if good.count() <= SENT_IDS else good, "doc_id", "left").select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    models = domain_scores.fit(texts)
+    return domain_scores.score_tokens(models.texts, models)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
