@@ -37,8 +37,9 @@ def arriving_predictions(stream: DataFrame, ensemble: E.Ensemble, spec: FeatureS
     return scored.select("sampling_event_id", F.col("prediction").cast("int").alias("prediction"))
 
 
-def start_predictions(spark, landing, schema, ensemble, spec, out, checkpoint, files_per_batch=8):
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def start_predictions(spark, landing, schema, ensemble, spec, out, checkpoint):
+    """Start the stream.  A batch takes all files that have landed: lines of one arrival window may stand in any of its files."""
+    src = spark.readStream.schema(schema).parquet(landing)
     preds = arriving_predictions(src.select(*LINE_COLUMNS), ensemble, spec)
     return [
         preds.writeStream.format("parquet").outputMode("append")

@@ -41,8 +41,9 @@ def dated_checklists(lines: DataFrame, target: int, delay_days: int) -> DataFram
     return first.select("sampling_event_id", "line_id", week.alias("week_start"), reported.alias("reported"), F.coalesce(F.col("arrived") > last, F.lit(False)).alias("late"))
 
 
-def start_weekly(spark: SparkSession, landing: str, schema, checklists: str, checkpoint: str, target: int, delay_days: int, files_per_batch: int = 8):
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def start_weekly(spark: SparkSession, landing: str, schema, checklists: str, checkpoint: str, target: int, delay_days: int):
+    """Start the stream.  A batch takes all files that have landed: lines of one arrival window may stand in any of its files."""
+    src = spark.readStream.schema(schema).parquet(landing)
     dated = dated_checklists(src.select(*LINE_COLUMNS), target, delay_days)
     sink = dated.writeStream.format("parquet").partitionBy("late").outputMode("append")
     return [sink.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(checklists)]

@@ -2,11 +2,14 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from plumage.operators import ingest as I
 from plumage.plans import ingest as ingest_plans
 from plumage.plans import scoring as scoring_plans
-from plumage.streaming import ingest_stream, leaderboard
+from plumage.streaming import ingest_stream, leaderboard, weekly
 from oracle import assert_same
+from records import lines_df, record
 
 
 def test_stream_ingest_equals_batch_ingest(spark, tables):
@@ -38,3 +41,17 @@ def test_stream_predictions_equal_batch_predictions(spark, tables):
     b = sorted(tuple(r) for r in stream.collect())
     assert a == b
     assert len({r[0] for r in b}) == len(b)
+
+
+def test_first_line_counts_from_any_file_of_a_window(spark, tmp_path):
+    # Made-up lines of two checklists, one of them without an id; each later file holds earlier lines.
+    files = 10
+    texts = [record({0: event, 6: "9", 26: "0"}) for _ in range(files) for event in ("S1", "")]
+    lines = lines_df(spark, texts).withColumn("received_at", F.timestamp_seconds(F.lit(1_330_000_000) - F.col("line_id")))
+    landing, checklists = str(tmp_path / "landing"), str(tmp_path / "checklists")
+    for n in range(files):
+        lines.where(F.floor((F.col("line_id") - 1) / 2) == n).coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):  # the second start finds nothing new
+        ingest_stream.run_to_end(weekly.start_weekly(spark, landing, lines.schema, checklists, str(tmp_path / "checkpoint"), 26, 30))
+    got = spark.read.parquet(checklists).select("sampling_event_id", "line_id").collect()
+    assert sorted(map(tuple, got)) == [("", 2 * files), ("S1", 2 * files - 1)]
