@@ -60,17 +60,17 @@ def _outputs(est, name: str):
     return est
 
 
-# Training settings, not model parameters: the trees are 9-10 levels deep, so
-# each row's current node is cached (and checkpointed every 10 iterations)
-# instead of shipping the growing trees to the executors at every level.
-DEEP_TREE_SETTINGS = {"cacheNodeIds": True, "checkpointInterval": 10}
+# A training setting, not a model parameter: a forest grows ten trees at once, so
+# each row's nodes are cached (and checkpointed every 10 iterations) instead of
+# looked up in every tree at every level.  For one tree at a time, as in the
+# decision tree and in boosting, looking the node up is cheaper.
+FOREST_SETTINGS = {"cacheNodeIds": True, "checkpointInterval": 10}
 
 
 def decision_tree() -> DecisionTreeClassifier:
     """Binary Gini tree, depth 9, 4000 bins, categories from the vector metadata."""
     est = DecisionTreeClassifier(
         featuresCol=NOMINAL, labelCol="label", impurity="gini", maxDepth=9, maxBins=4000, seed=4000,
-        **DEEP_TREE_SETTINGS,
         maxMemoryInMB=1024,
     )
     return _outputs(est, "decision_tree")
@@ -89,7 +89,7 @@ def random_forest() -> RandomForestClassifier:
         bootstrap=True,
         subsamplingRate=1.0,
         seed=4000,
-        **DEEP_TREE_SETTINGS,
+        **FOREST_SETTINGS,
     )
     return _outputs(est, "random_forest")
 
@@ -107,7 +107,6 @@ def gradient_boosting() -> GBTClassifier:
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
         seed=4000,
-        **DEEP_TREE_SETTINGS,
     )
     return _outputs(est, "gradient_boosting")
 

@@ -25,6 +25,10 @@ def test_parameters_follow_the_trainer(spark):
     assert (lr.getFitIntercept(), lr.getRegParam(), lr.getFamily(), lr.getLink()) == (False, 0.0, "binomial", "logit")
 
 
+def test_nodes_are_cached_only_for_many_trees_at_once(spark):
+    assert [est.getCacheNodeIds() for est in (M.decision_tree(), M.random_forest(), M.gradient_boosting())] == [False, True, False]
+
+
 def test_only_the_tree_sees_categories(spark, trained):
     df = T.validation_rows(trained.table, trained.spec)
     nominal = df.schema[M.NOMINAL].metadata["ml_attr"]["attrs"]["nominal"]
