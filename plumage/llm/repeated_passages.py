@@ -33,8 +33,8 @@ from plumage.llm.count_tables import written
 from plumage.llm.membership import filter_of
 from plumage.llm.word_digests import OTHER_STEP, STEP, digests, mix, sequence_digests, split_words
 
-# Text whose super-k-mers are compared before they travel.
-SLICE = 4 << 20
+# Text whose super-k-mers are compared before they travel, and text cut into words at once.
+SLICE, PIECE = 4 << 20, 1 << 19
 # Buckets of each partition, which are compared one at a time, and windows sorted at once.
 BUCKETS_EACH = 8
 MAX_SORTED = 2_000_000
@@ -95,6 +95,45 @@ def run_digests(windows: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> n
     return mix((sums[begin + counts] - sums[begin]) * inverses[begin] + counts.astype(np.uint64)).view(np.int64)
 
 
+def distinct_runs(runs: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct run stands with its smallest id, that id and its largest one."""
+    order = np.lexsort((least, runs))
+    first = np.flatnonzero(np.append(True, runs[order][1:] != runs[order][:-1]))
+    one = order[first]
+    return one, least[one], np.maximum.reduceat(most[order], first)
+
+
+def packed_super_kmers(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """``bucket``, ``words`` and ``numbers``: the distinct super-k-mers of each slice of text, packed by bucket.
+
+    Only a small piece of a slice is held as single words at a time.
+    """
+    squeeze = zstandard.ZstdCompressor(level=5).compress
+    for part in text_slices(batches, max_bytes=SLICE):
+        found_in, texts = [], []
+        for piece in text_slices(iter([part]), max_bytes=PIECE):
+            words, found, rows = super_kmers(piece.column("text").to_pylist(), window)
+            if not len(rows):
+                continue
+            ids = piece.column("doc_id").to_numpy()[rows[:, 0]]
+            runs = run_digests(sequence_digests(found, window), rows[:, 2], rows[:, 3])
+            one, least, most = distinct_runs(runs, ids, ids)
+            found_in.append((runs[one], least, most, rows[one, 3], rows[one, 4]))
+            texts += [b" ".join(words[b : b + n]) for b, n in zip(rows[one, 2].tolist(), (rows[one, 3] + window - 1).tolist())]
+            del words, found, rows
+        if not texts:
+            continue
+        runs, least, most, counts, smallest = map(np.concatenate, zip(*found_in))
+        one, least, most = distinct_runs(runs, least, most)
+        bucket = (smallest[one].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+        by_bucket = np.argsort(bucket, kind="stable")
+        out = []
+        for group in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
+            numbers = np.stack([counts[one[group]], least[group], most[group]]).astype(np.int64)
+            out.append((int(bucket[group[0]]), squeeze(b" ".join([texts[i] for i in one[group].tolist()])), squeeze(numbers.tobytes())))
+        yield record_batch("bucket words numbers", *map(pa.array, zip(*out)))
+
+
 def bucket_holders(blocks: list[tuple[bytes, bytes]], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digests and lengths of a bucket's super-k-mers, and each window's first document if it has several.
 
@@ -144,28 +183,7 @@ def first_holders(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=5).compress
-        for part in text_slices(batches, max_bytes=SLICE):
-            ids = part.column("doc_id").to_numpy()
-            words, found, rows = super_kmers(part.column("text").to_pylist(), window)
-            if not len(rows):
-                continue
-            runs, holders = run_digests(sequence_digests(found, window), rows[:, 2], rows[:, 3]), ids[rows[:, 0]]
-            order = np.lexsort((holders, runs))
-            new = np.append(True, runs[order][1:] != runs[order][:-1])
-            first = np.flatnonzero(new)
-            one = order[first]
-            least, most = holders[one], np.maximum.reduceat(holders[order], first)
-            bucket = (rows[one, 4].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
-            by_bucket = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[by_bucket])) + 1
-            out = []
-            for group in np.split(by_bucket, cuts):
-                chosen = rows[one[group]]
-                text = b" ".join([b" ".join(words[b : b + n]) for b, n in zip(chosen[:, 2].tolist(), (chosen[:, 3] + window - 1).tolist())])
-                numbers = np.stack([chosen[:, 3], least[group], most[group]]).astype(np.int64)
-                out.append((int(bucket[group[0]]), squeeze(text), squeeze(numbers.tobytes())))
-            yield record_batch("bucket words numbers", *map(pa.array, zip(*out)))
+        return packed_super_kmers(batches, window, buckets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((bucket, (text, numbers)) for batch in batches for bucket, text, numbers in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "numbers"))))
@@ -190,7 +208,7 @@ def removed_ranges(docs: DataFrame, window: int, buckets: int) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where the super-k-mers with shared windows stand."""
-        for part in text_slices(batches, max_bytes=SLICE):
+        for part in text_slices(batches, max_bytes=PIECE):
             _, found, rows = super_kmers(part.column("text").to_pylist(), window)
             if not len(rows):
                 continue

@@ -5,8 +5,10 @@ All texts are made up for the tests.
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -178,3 +180,16 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
     )
     assert one.keys() == several.keys() and any(score < 0.95 for score, _, _ in one.values())
     assert all(several[k] == pytest.approx(v) for k, v in one.items())
+
+
+def test_packing_passages_holds_little_of_a_slice_as_words():
+    texts = [" ".join(f"w{(i * 7919 + j * j) % 100_003}" for j in range(4000)) for i in range(75)]
+    batch = pa.record_batch({"doc_id": pa.array(range(150), pa.int64()), "text": texts * 2})
+    tracemalloc.start()
+    packed = list(repeated_passages.packed_super_kmers(iter([batch]), 13, 96))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 11 * batch.nbytes
+    # Both copies stand in one slice but far apart; their passages travel once, with both ids.
+    numbers = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(n), np.int64).reshape(3, -1) for n in packed[0].column("numbers").to_pylist()], 1)
+    assert len(packed) == 1 and (numbers[2] - numbers[1] >= 75).all()
